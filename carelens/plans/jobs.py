@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.plans import curation as cur
+from carelens.plans import facts as fr
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
-from carelens.sources.sinks import refresh_table, write_table
+from carelens.sources.sinks import path_exists, refresh_table, write_table
 from carelens.sources.tables import Extracts, read_table
 
 
@@ -204,3 +205,104 @@ def state_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Hospital rows per (state, curated rating)."""
     return (curated_hospitals(spark, root).groupBy("state", "rating")
             .agg(F.count(F.lit(1)).alias("hospitals")))
+
+
+# Fact reports --------------------------------------------------------------
+
+def _raw(spark: SparkSession, root: str):
+    ex = Extracts(spark, root)
+    return ex.effective_care, ex.readmissions
+
+
+def facts_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return cur.facts_with_state(*_raw(spark, root))
+
+
+def orphan_provider_facts(spark: SparkSession, root: str) -> DataFrame:
+    return fr.orphan_provider_facts(curated_facts(spark, root),
+                                    Extracts(spark, root).hospital_general)
+
+
+def unlisted_measures(spark: SparkSession, root: str) -> DataFrame:
+    return fr.unlisted_measures(curated_facts(spark, root), Extracts(spark, root).measure_dates)
+
+
+def repeated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    return fr.repeated_fact_rows(*_raw(spark, root))
+
+
+def hospital_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    return fr.hospital_duplicate_ids(Extracts(spark, root).hospital_general)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return fr.late_arrival_report(*_raw(spark, root))
+
+
+def provider_measure_counts(spark: SparkSession, root: str) -> DataFrame:
+    return fr.provider_measure_counts(*_raw(spark, root))
+
+
+def facts_with_hospital(spark: SparkSession, root: str) -> DataFrame:
+    return fr.facts_with_hospital(curated_facts(spark, root), curated_hospitals(spark, root))
+
+
+def facts_with_measure_name(spark: SparkSession, root: str) -> DataFrame:
+    return fr.facts_with_measure_name(curated_facts(spark, root), curated_measures(spark, root))
+
+
+def state_measure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return fr.state_measure_profile(facts_by_state(spark, root))
+
+
+def measure_coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return fr.measure_coverage_by_state(facts_by_state(spark, root))
+
+
+def measure_profile(spark: SparkSession, root: str) -> DataFrame:
+    return fr.measure_profile(curated_facts(spark, root))
+
+
+def measure_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return fr.measure_bounds(curated_facts(spark, root))
+
+
+def readmission_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return fr.readmission_outliers(curate_readmissions(spark, root))
+
+
+def measure_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return fr.measure_pair_correlation(curated_facts(spark, root))
+
+
+def approx_measure_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return fr.approx_measure_coverage(curated_facts(spark, root))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return fr.approx_score_quantiles(curated_facts(spark, root))
+
+
+def approx_final_score_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return fr.approx_final_score_deciles(scorecard(spark, root))
+
+
+def approx_heavy_reporters(spark: SparkSession, root: str) -> DataFrame:
+    return fr.approx_heavy_reporters(*_raw(spark, root))
+
+
+def trimmed_measure_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return fr.trimmed_measure_bounds(curated_facts(spark, root))
+
+
+def apply_fact_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Merge a batch of raw fact rows into the keyed fact table at ``table_path``."""
+    current = read_table(spark, table_path) if path_exists(spark, table_path) else None
+    refresh_table(fr.merge_facts(current, batch), table_path)
+
+
+def latest_fact_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert all raw fact rows of a release into a keyed fact table and read it."""
+    path = f"{_out(spark, out_dir, 'keyed-facts')}/latest_facts"
+    apply_fact_batch(spark, path, fr.keyed_fact_rows(*_raw(spark, root)))
+    return fr.latest_fact_view(read_table(spark, path))

@@ -284,3 +284,136 @@ FROM (SELECT h.final_score AS x, CAST(s.score AS DOUBLE) AS y
 STATE_RATING_DISTRIBUTION_SQL = _with("""
 SELECT state, rating, count(*) AS hospitals FROM hospitals GROUP BY state, rating""",
                                       CURATED_SQL)
+
+
+# Fact reports ---------------------------------------------------------------
+
+def _columns(table: str) -> str:
+    from carelens.schemas import RAW_COLUMNS
+    return ", ".join(RAW_COLUMNS[table])
+
+
+_RAW_FACTS = """
+raw AS (
+  SELECT 'effective_care' AS source, provider_id, measure_id, score, received_at,
+         measure_start_date, measure_end_date FROM effective_care
+  UNION ALL
+  SELECT 'readmissions' AS source, provider_id, measure_id, score, received_at,
+         measure_start_date, measure_end_date FROM readmissions)"""
+
+_STATE_FACTS = f"""
+state_facts AS (
+  SELECT * FROM (
+    SELECT provider_id, measure_id, state, {_parse(_labels('score'))} AS score FROM effective_care
+    UNION ALL
+    SELECT provider_id, measure_id, state, {_parse('score')} AS score FROM readmissions)
+  WHERE score IS NOT NULL)"""
+
+ORPHAN_PROVIDER_FACTS_SQL = _with("""
+SELECT provider_id, count(*) AS fact_rows FROM facts
+WHERE provider_id NOT IN (SELECT provider_id FROM hospital_general WHERE provider_id IS NOT NULL)
+GROUP BY provider_id""", CURATED_SQL)
+
+UNLISTED_MEASURES_SQL = _with("""
+SELECT measure_id, count(*) AS fact_rows FROM facts
+WHERE measure_id NOT IN (SELECT measure_id FROM measure_dates WHERE measure_id IS NOT NULL)
+GROUP BY measure_id""", CURATED_SQL)
+
+REPEATED_FACT_ROWS_SQL = f"""
+SELECT 'effective_care' AS source, provider_id, measure_id, score, received_at, count(*) AS copies
+FROM effective_care GROUP BY {_columns('effective_care')} HAVING count(*) >= 2
+UNION ALL
+SELECT 'readmissions' AS source, provider_id, measure_id, score, received_at, count(*) AS copies
+FROM readmissions GROUP BY {_columns('readmissions')} HAVING count(*) >= 2"""
+
+HOSPITAL_DUPLICATE_IDS_SQL = f"""
+SELECT provider_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS variants FROM (
+  SELECT {_columns('hospital_general')}, count(*) AS copies FROM hospital_general
+  GROUP BY {_columns('hospital_general')})
+GROUP BY provider_id HAVING sum(copies) >= 2"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {_RAW_FACTS}
+SELECT source, measure_id, count(*) AS rows,
+       count(CASE WHEN received_at >= TIMESTAMPTZ '2024-11-07 00:00:00+00' THEN 1 END)
+         AS late_rows,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM raw GROUP BY source, measure_id"""
+
+PROVIDER_MEASURE_COUNTS_SQL = f"""
+WITH {_RAW_FACTS}
+SELECT provider_id,
+       count(CASE WHEN source = 'effective_care' THEN 1 END) AS care_rows,
+       count(CASE WHEN source = 'readmissions' THEN 1 END) AS readmission_rows,
+       count(DISTINCT measure_id) AS measures
+FROM raw GROUP BY provider_id"""
+
+FACTS_WITH_HOSPITAL_SQL = _with("""
+SELECT f.provider_id, f.measure_id, f.score, h.name, h.state
+FROM facts f JOIN hospitals h ON f.provider_id = h.provider_id""", CURATED_SQL)
+
+FACTS_WITH_MEASURE_NAME_SQL = _with("""
+SELECT f.provider_id, f.measure_id, f.score, m.name AS measure_name
+FROM facts f JOIN measures m ON f.measure_id = m.measure_id""", CURATED_SQL)
+
+STATE_MEASURE_PROFILE_SQL = f"""
+WITH {_STATE_FACTS}
+SELECT state, measure_id, count(*) AS facts,
+       CAST({_ratio('sum(score)', 'count(score)', 100000)} AS DOUBLE) / 100000.0 AS mean,
+       round(stddev_pop(CAST(score AS DOUBLE)), 5) AS stddev,
+       min(score) AS min_score, max(score) AS max_score
+FROM state_facts GROUP BY state, measure_id"""
+
+MEASURE_COVERAGE_BY_STATE_SQL = f"""
+WITH {_STATE_FACTS}
+SELECT state, measure_id, count(DISTINCT provider_id) AS providers
+FROM state_facts GROUP BY state, measure_id"""
+
+MEASURE_PROFILE_SQL = _with("""
+SELECT measure_id, count(*) AS facts, CAST(sum(score) AS DECIMAL(38,0)) AS total,
+       CAST(sum(CAST(score AS HUGEINT) * CAST(score AS HUGEINT)) AS DECIMAL(38,0))
+         AS total_squares,
+       max(score) AS max_score, min(score) AS min_score
+FROM facts GROUP BY measure_id""", CURATED_SQL)
+
+MEASURE_BOUNDS_SQL = _with("""
+SELECT measure_id, min(score) AS min_score, max(score) AS max_score,
+       CAST(max(score) - min(score) AS DECIMAL(11,0)) AS score_range
+FROM facts GROUP BY measure_id""", CURATED_SQL)
+
+READMISSION_OUTLIERS_SQL = _with("""
+SELECT r.provider_id, r.measure_id, r.score,
+       round((CAST(r.score AS DOUBLE) - s.m) / s.sd, 3) AS z
+FROM (SELECT * FROM readm WHERE score IS NOT NULL) r
+JOIN (SELECT measure_id, avg(CAST(score AS DOUBLE)) AS m,
+             stddev_pop(CAST(score AS DOUBLE)) AS sd
+      FROM readm WHERE score IS NOT NULL GROUP BY measure_id) s
+  ON r.measure_id = s.measure_id
+WHERE s.sd > 0 AND abs(CAST(r.score AS DOUBLE) - s.m) > 3 * s.sd""", CURATED_SQL)
+
+MEASURE_PAIR_CORRELATION_SQL = _with(f"""
+SELECT a.measure_id AS measure_a, b.measure_id AS measure_b, count(*) AS providers,
+       {_corr('a.v', 'b.v')} AS correlation
+FROM means a JOIN means b ON a.provider_id = b.provider_id AND a.measure_id < b.measure_id
+GROUP BY a.measure_id, b.measure_id""", CURATED_SQL + """,
+means AS (SELECT provider_id, measure_id, avg(CAST(score AS DOUBLE)) AS v
+          FROM facts GROUP BY provider_id, measure_id)""")
+
+SCORE_PARSE_QUARANTINE_SQL = f"""
+SELECT 'effective_care' AS source, provider_id, measure_id, score AS raw_score, received_at
+FROM effective_care WHERE ({_parse(_labels('score'))}) IS NULL
+UNION ALL
+SELECT 'readmissions' AS source, provider_id, measure_id, score AS raw_score, received_at
+FROM readmissions WHERE ({_parse('score')}) IS NULL"""
+
+LATEST_FACT_MERGE_SQL = f"""
+WITH {_RAW_FACTS},
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY source, provider_id, measure_id, measure_start_date, measure_end_date
+    ORDER BY received_at DESC, score DESC NULLS LAST) AS pos
+  FROM raw)
+SELECT source, provider_id, measure_id, measure_start_date, measure_end_date, received_at,
+       CASE WHEN source = 'effective_care' THEN {_parse(_labels('score'))}
+            ELSE {_parse('score')} END AS score
+FROM ranked WHERE pos = 1"""

@@ -50,6 +50,22 @@ CASES = [
     ("quality_survey_corr", ref.QUALITY_SURVEY_CORR_SQL, 1.1e-3),
     ("survey_quality_regression", ref.SURVEY_QUALITY_REGRESSION_SQL, 1e-7),
     ("state_rating_distribution", ref.STATE_RATING_DISTRIBUTION_SQL, 0),
+    ("orphan_provider_facts", ref.ORPHAN_PROVIDER_FACTS_SQL, 0),
+    ("unlisted_measures", ref.UNLISTED_MEASURES_SQL, 0),
+    ("repeated_fact_rows", ref.REPEATED_FACT_ROWS_SQL, 0),
+    ("hospital_duplicate_ids", ref.HOSPITAL_DUPLICATE_IDS_SQL, 0),
+    ("late_arrival_report", ref.LATE_ARRIVAL_REPORT_SQL, 0),
+    ("provider_measure_counts", ref.PROVIDER_MEASURE_COUNTS_SQL, 0),
+    ("facts_with_hospital", ref.FACTS_WITH_HOSPITAL_SQL, 0),
+    ("facts_with_measure_name", ref.FACTS_WITH_MEASURE_NAME_SQL, 0),
+    ("state_measure_profile", ref.STATE_MEASURE_PROFILE_SQL, 1.1e-5),
+    ("measure_coverage_by_state", ref.MEASURE_COVERAGE_BY_STATE_SQL, 0),
+    ("measure_profile", ref.MEASURE_PROFILE_SQL, 0),
+    ("measure_bounds", ref.MEASURE_BOUNDS_SQL, 0),
+    ("readmission_outliers", ref.READMISSION_OUTLIERS_SQL, 1.1e-3),
+    ("measure_pair_correlation", ref.MEASURE_PAIR_CORRELATION_SQL, 1e-9),
+    ("score_parse_quarantine", ref.SCORE_PARSE_QUARANTINE_SQL, 0),
+    ("latest_fact_merge", ref.LATEST_FACT_MERGE_SQL, 0),
 ]
 
 
