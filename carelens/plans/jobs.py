@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
+from carelens.plans import pipeline as pl
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
+from carelens.sources.csv import land_extracts
 from carelens.sources.sinks import path_exists, refresh_table, write_table
 from carelens.sources.tables import Extracts, read_table
 
@@ -306,3 +308,28 @@ def latest_fact_merge(spark: SparkSession, root: str, out_dir: str | None = None
     path = f"{_out(spark, out_dir, 'keyed-facts')}/latest_facts"
     apply_fact_batch(spark, path, fr.keyed_fact_rows(*_raw(spark, root)))
     return fr.latest_fact_view(read_table(spark, path))
+
+
+# Whole runs -----------------------------------------------------------------
+
+def build_curated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Curated tables of a release, written (or replaced) under ``out_dir``."""
+    return pl.build_curated(spark, Extracts(spark, root), _out(spark, out_dir, "curated"))
+
+
+def scorecard_end_to_end(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Curated tables, stored scorecard and the four reports of a release."""
+    return pl.scorecard_end_to_end(spark, Extracts(spark, root), _out(spark, out_dir, "run"))
+
+
+def land_and_check(spark: SparkSession, root: str, files: dict[str, str],
+                   landing_root: str) -> DataFrame:
+    """Land CSV extracts (``{table: file}``) and compare them with the release's tables."""
+    landed = land_extracts(spark, files, landing_root)
+    return pl.landing_report(spark, pl.raw_sources(Extracts(spark, root), list(files)), landed)
+
+
+def land_and_register(spark: SparkSession, files: dict[str, str],
+                      landing_root: str) -> DataFrame:
+    """Land CSV extracts and declare a catalog table over each landed folder."""
+    return pl.register_landed(spark, land_extracts(spark, files, landing_root))

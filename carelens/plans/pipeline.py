@@ -1,0 +1,120 @@
+"""Whole runs: raw extracts to curated tables, the stored scorecard and reports.
+
+Every table is written with ``refresh_table`` (staging folder, then a swap),
+so a rerun replaces each table as a whole and a run stopped part-way leaves
+no partly written table behind: running again gives exactly the tables of
+one clean run.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carelens.plans import curation as cur
+from carelens.plans import scorecard as sc
+from carelens.plans import surveys as sv
+from carelens.schemas import RAW_TABLES
+from carelens.sources.csv import multiset_difference, read_raw, register_raw_table, typed_view
+from carelens.sources.sinks import refresh_table
+from carelens.sources.tables import Extracts, read_table
+
+CURATED_TABLES = ("hospitals", "measures", "procedures", "surveys")
+
+
+def _counts(spark: SparkSession, paths: dict[str, str], name: str = "table_name") -> DataFrame:
+    """One row per stored table: its name and the rows read back from it."""
+    parts = [read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count"))
+                                    .select(F.lit(table).alias(name), "row_count")
+             for table, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def curated_plans(extracts: Extracts) -> dict[str, DataFrame]:
+    """The four curated tables of a release, as lazy plans."""
+    return {
+        "hospitals": cur.curate_hospitals(extracts.hospital_general),
+        "measures": cur.curate_measures(extracts.measure_dates),
+        "procedures": cur.curate_procedures(extracts.effective_care, extracts.readmissions),
+        "surveys": cur.curate_surveys(extracts.survey_responses),
+    }
+
+
+def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> DataFrame:
+    """Write the four curated tables under ``out_root``; report rows read back."""
+    root = out_root.rstrip("/")
+    paths = {}
+    for name, plan in curated_plans(extracts).items():
+        paths[name] = refresh_table(plan, f"{root}/{name}")
+    return _counts(spark, paths)
+
+
+def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str) -> DataFrame:
+    """One scheduled run: curated tables, the stored scorecard, the four reports.
+
+    Every output is written under ``out_root``; the result lists each written
+    table with its row count.
+    """
+    root = out_root.rstrip("/")
+    build_curated(spark, extracts, f"{root}/curated").collect()
+    curated = {name: read_table(spark, f"{root}/curated/{name}") for name in CURATED_TABLES}
+    scores_path = refresh_table(
+        sc.hospital_scores(sc.composite_score(curated["procedures"]), curated["hospitals"]),
+        f"{root}/hospital_scores")
+    scores = read_table(spark, scores_path)
+    surveys = sv.survey_scores(curated["surveys"], curated["hospitals"])
+    reports = {
+        "best_hospitals": sc.best_hospitals(scores),
+        "best_states": sc.best_states(sc.state_scores(scores)),
+        "measure_variability": sc.measure_variability(curated["procedures"],
+                                                      curated["measures"]),
+        "top_survey_scores": sv.top_survey_scores(surveys),
+        "rating_survey_corr": sv.rating_survey_corr(surveys),
+        "quality_survey_corr": sv.quality_survey_corr(scores, surveys),
+    }
+    paths = {name: f"{root}/curated/{name}" for name in CURATED_TABLES}
+    paths["hospital_scores"] = scores_path
+    for name, report in reports.items():
+        paths[name] = refresh_table(report, f"{root}/reports/{name}")
+    return _counts(spark, paths)
+
+
+def landing_report(spark: SparkSession, sources: dict[str, DataFrame],
+                   landed: dict[str, str]) -> DataFrame:
+    """Per table: rows read back from its landed folder and multiset mismatches
+    against the source rows (landing times compared as instants)."""
+    parts = []
+    for table, folder in landed.items():
+        back = typed_view(read_raw(spark, folder, table))
+        source = sources[table].select(*back.columns)
+        # One aggregate over landed rows tagged 1 and mismatching rows tagged 2.
+        tagged = (back.select(F.lit(1).alias("_kind"))
+                      .unionByName(multiset_difference(source, back)
+                                   .select(F.lit(2).alias("_kind"))))
+        parts.append(tagged.agg(
+            F.count(F.when(F.col("_kind") == 1, True)).alias("row_count"),
+            F.count(F.when(F.col("_kind") == 2, True)).alias("mismatched_rows"))
+            .select(F.lit(table).alias("table_name"), "row_count", "mismatched_rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def catalog_name(table: str, prefix: str = "raw_") -> str:
+    """Catalog name of a registered raw extract (``raw_effective_care``)."""
+    return f"{prefix}{table}"
+
+
+def register_landed(spark: SparkSession, landed: dict[str, str], prefix: str = "raw_"
+                    ) -> DataFrame:
+    """Declare a catalog table over each landed folder and count through the name."""
+    for table, folder in landed.items():
+        register_raw_table(spark, catalog_name(table, prefix), table, folder)
+    parts = [spark.table(catalog_name(table, prefix)).agg(F.count(F.lit(1)).alias("row_count"))
+                  .select(F.lit(table).alias("table_name"), "row_count")
+             for table in landed]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def raw_sources(extracts: Extracts, tables=RAW_TABLES) -> dict[str, DataFrame]:
+    return {t: extracts.read(t) for t in tables}

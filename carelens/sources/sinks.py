@@ -45,8 +45,9 @@ def _delete_own(spark: SparkSession, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, mode: str = "error",
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a Parquet table at ``path`` and return the path."""
+                partition_by: list[str] | None = None, fmt: str = "parquet",
+                options: dict | None = None) -> str:
+    """Write ``df`` as a table at ``path`` and return the path."""
     spark = df.sparkSession
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
@@ -54,10 +55,10 @@ def write_table(df: DataFrame, path: str, mode: str = "error",
         raise TableExistsError(f"{path} already holds a table; ask for a refresh")
     tag = uuid.uuid4().hex[:12]
     staging = f"{path.rstrip('/')}._staging-{tag}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    writer.save(staging)
     if path_exists(spark, path):
         if mode == "error":
             _delete_own(spark, staging)
