@@ -417,3 +417,9 @@ SELECT source, provider_id, measure_id, measure_start_date, measure_end_date, re
        CASE WHEN source = 'effective_care' THEN {_parse(_labels('score'))}
             ELSE {_parse('score')} END AS score
 FROM ranked WHERE pos = 1"""
+
+ARRIVALS_PER_DAY_SQL = f"""
+WITH {_RAW_FACTS}
+SELECT source, CAST(date_trunc('day', received_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS day_start,
+       count(*) AS rows
+FROM raw GROUP BY 1, 2"""

@@ -117,35 +117,78 @@ def scaled_quality_facts(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET)
                 .where(F.col("score").isNotNull()))
 
 
-def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
-    """Per provider: quality mean over the configured count, pooled penalty, spread.
+def _per_provider(rows: DataFrame, spec: ScoringSpec, weight: str | None) -> DataFrame:
+    """Per-provider exact sums of treated quality units and penalty scores.
 
-    Only providers with at least one quality row and one penalty row appear.
+    ``rows`` carries ``provider_id``, ``_q`` (quality units or NULL) and
+    ``_p`` (penalty score or NULL); ``weight`` names a row-count column when
+    rows stand for several identical facts.
     """
-    used = facts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
-    rows = (used.join(_spec_bounds(facts, spec), "measure_id", "left")
-                .select("provider_id",
-                        F.expr(_treated_units_sql(spec)).alias("_q"),
-                        F.expr(f"CASE WHEN {_in(spec.penalties)} THEN score END").alias("_p")))
-    per_provider = rows.groupBy("provider_id").agg(
-        F.sum("_q").alias("_q_units"),
-        F.count("_q").alias("_q_n"),
-        F.expr(f"stddev_pop(CAST(_q AS DOUBLE) / {float(10 ** spec.places)!r}D)").alias("_q_sd"),
-        F.sum("_p").alias("_p_total"),
-        F.count("_p").alias("_p_n"),
+    w = weight or "1"
+    return rows.groupBy("provider_id").agg(
+        F.expr(f"CAST(sum(CASE WHEN _q IS NOT NULL THEN {w} END) AS DECIMAL(38,0))")
+         .alias("_q_n"),
+        F.expr(f"CAST(sum(_q * {w}) AS DECIMAL(38,0))").alias("_q_units"),
+        F.expr(f"CAST(sum(CAST(_q AS DECIMAL(38,0)) * _q * {w}) AS DECIMAL(38,0))")
+         .alias("_q_squares"),
+        F.expr(f"CAST(sum(_p * {w}) AS DECIMAL(38,0))").alias("_p_total"),
+        F.expr(f"CAST(sum(CASE WHEN _p IS NOT NULL THEN {w} END) AS DECIMAL(38,0))")
+         .alias("_p_n"),
     ).where("_q_n > 0 AND _p_n > 0")
+
+
+def _finish_composite(per_provider: DataFrame, spec: ScoringSpec) -> DataFrame:
+    """Rounded quality mean, penalty, population deviation and final score.
+
+    The deviation is computed from exact integer sums,
+    ``sqrt(n * S2 - S1^2) / n``, so it does not depend on summation order.
+    """
     quality = ratio_units_sql("_q_units", str(spec.divisor), spec.places, 5)
     pen = ratio_units_sql("_p_total", "_p_n", 0, 5)
+    scale = float(10 ** spec.places)
+    spread = (f"round(sqrt(CAST(_q_n * _q_squares - _q_units * _q_units AS DOUBLE)) "
+              f"/ (CAST(_q_n AS DOUBLE) * {scale!r}D), 5)")
     return (per_provider
             .select("provider_id", F.expr(quality).alias("_q5"), F.expr(pen).alias("_p5"),
-                    "_q_sd")
+                    F.expr(spread).alias("stddev"))
             .select("provider_id",
                     F.expr(units_to_double_sql("_q5", 5)).alias("quality_score"),
                     F.expr(units_to_double_sql("_p5", 5)).alias("penalty"),
-                    F.expr("round(_q_sd, 5)").alias("stddev"),
+                    "stddev",
                     F.expr(units_to_double_sql("_q5 - _p5", 5)).alias("final_score")))
 
 
+def _treated_rows(rows: DataFrame, bounds: DataFrame, spec: ScoringSpec,
+                  keep=()) -> DataFrame:
+    return (rows.join(bounds, "measure_id", "left")
+                .select("provider_id", *keep,
+                        F.expr(_treated_units_sql(spec)).alias("_q"),
+                        F.expr(f"CASE WHEN {_in(spec.penalties)} THEN score END").alias("_p")))
+
+
+def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
+    """Per provider: quality mean over the configured count, pooled penalty, spread.
+
+    Only providers with at least one quality row and one penalty row appear.
+    """
+    used = facts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
+    rows = _treated_rows(used, _spec_bounds(facts, spec), spec)
+    return _finish_composite(_per_provider(rows, spec, None), spec)
+
+
+def composite_from_counts(counts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
+                          weight: str = "rows") -> DataFrame:
+    """``composite_score`` from a histogram (provider_id, measure_id, score, rows).
+
+    The histogram is the compact state of a scorecard kept current as facts
+    arrive: it has one row per distinct score of a provider and measure, and
+    rescoring it gives exactly the scores of the facts it counts.
+    """
+    used = counts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
+    rows = _treated_rows(used, _spec_bounds(counts, spec), spec, keep=[weight])
+    return _finish_composite(_per_provider(rows, spec, weight), spec)
+
+
 def hospital_scores(composite: DataFrame, hospitals: DataFrame) -> DataFrame:
     """The scorecard: composite scores with each matching hospital row's attributes."""
     return composite.join(hospitals, "provider_id", "inner").select(*SCORECARD_COLUMNS)
