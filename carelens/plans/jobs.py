@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
+from carelens.plans import models as md
 from carelens.plans import pipeline as pl
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
@@ -333,3 +334,22 @@ def land_and_register(spark: SparkSession, files: dict[str, str],
                       landing_root: str) -> DataFrame:
     """Land CSV extracts and declare a catalog table over each landed folder."""
     return pl.register_landed(spark, land_extracts(spark, files, landing_root))
+
+
+# Models -----------------------------------------------------------------------
+
+def hospital_peer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return md.hospital_peer_clusters(scaled_quality_facts(spark, root),
+                                     curated_hospitals(spark, root))
+
+
+def rating_from_measures_model(spark: SparkSession, root: str) -> DataFrame:
+    facts = curated_facts(spark, root)
+    penalties = facts.where(F.col("measure_id").isin(list(sc.HOSPITAL_PRESET.penalties)))
+    return md.rating_from_measures_model(sc.scaled_quality_facts(facts), penalties,
+                                         curated_hospitals(spark, root))
+
+
+def rank_bootstrap_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return md.rank_bootstrap_intervals(curated_facts(spark, root),
+                                       curated_hospitals(spark, root))

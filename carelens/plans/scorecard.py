@@ -83,12 +83,17 @@ SCORE_COLUMNS = ["quality_score", "penalty", "stddev", "final_score"]
 SCORECARD_COLUMNS = ["provider_id", "name", "state", "rating"] + SCORE_COLUMNS
 
 
-def _spec_bounds(facts: DataFrame, spec: ScoringSpec) -> DataFrame:
-    bounds = group_bounds(facts.where(F.col("measure_id").isin(list(spec.scaled))),
-                          "measure_id")
-    # At most len(spec.scaled) rows: safe to broadcast at any data size.
-    return F.broadcast(bounds.select("measure_id", F.col("min_score").alias("_lo"),
-                                     F.col("max_score").alias("_hi")))
+def _spec_bounds(facts: DataFrame, spec: ScoringSpec, group: list[str] | None = None
+                 ) -> DataFrame:
+    scaled = facts.where(F.col("measure_id").isin(list(spec.scaled)))
+    if not group:
+        bounds = group_bounds(scaled, "measure_id").select(
+            "measure_id", F.col("min_score").alias("_lo"), F.col("max_score").alias("_hi"))
+        # At most len(spec.scaled) rows: safe to broadcast at any data size.
+        return F.broadcast(bounds)
+    # One row per group and scaled measure; adaptive execution decides the join.
+    return (scaled.groupBy(*group, "measure_id")
+                  .agg(F.min("score").alias("_lo"), F.max("score").alias("_hi")))
 
 
 def _in(ids) -> str:
@@ -117,7 +122,8 @@ def scaled_quality_facts(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET)
                 .where(F.col("score").isNotNull()))
 
 
-def _per_provider(rows: DataFrame, spec: ScoringSpec, weight: str | None) -> DataFrame:
+def _per_provider(rows: DataFrame, spec: ScoringSpec, weight: str | None,
+                  group: list[str] | None = None) -> DataFrame:
     """Per-provider exact sums of treated quality units and penalty scores.
 
     ``rows`` carries ``provider_id``, ``_q`` (quality units or NULL) and
@@ -125,7 +131,7 @@ def _per_provider(rows: DataFrame, spec: ScoringSpec, weight: str | None) -> Dat
     rows stand for several identical facts.
     """
     w = weight or "1"
-    return rows.groupBy("provider_id").agg(
+    return rows.groupBy(*(group or []), "provider_id").agg(
         F.expr(f"CAST(sum(CASE WHEN _q IS NOT NULL THEN {w} END) AS DECIMAL(38,0))")
          .alias("_q_n"),
         F.expr(f"CAST(sum(_q * {w}) AS DECIMAL(38,0))").alias("_q_units"),
@@ -137,7 +143,8 @@ def _per_provider(rows: DataFrame, spec: ScoringSpec, weight: str | None) -> Dat
     ).where("_q_n > 0 AND _p_n > 0")
 
 
-def _finish_composite(per_provider: DataFrame, spec: ScoringSpec) -> DataFrame:
+def _finish_composite(per_provider: DataFrame, spec: ScoringSpec,
+                      group: list[str] | None = None) -> DataFrame:
     """Rounded quality mean, penalty, population deviation and final score.
 
     The deviation is computed from exact integer sums,
@@ -148,10 +155,11 @@ def _finish_composite(per_provider: DataFrame, spec: ScoringSpec) -> DataFrame:
     scale = float(10 ** spec.places)
     spread = (f"round(sqrt(CAST(_q_n * _q_squares - _q_units * _q_units AS DOUBLE)) "
               f"/ (CAST(_q_n AS DOUBLE) * {scale!r}D), 5)")
+    group = group or []
     return (per_provider
-            .select("provider_id", F.expr(quality).alias("_q5"), F.expr(pen).alias("_p5"),
-                    F.expr(spread).alias("stddev"))
-            .select("provider_id",
+            .select(*group, "provider_id", F.expr(quality).alias("_q5"),
+                    F.expr(pen).alias("_p5"), F.expr(spread).alias("stddev"))
+            .select(*group, "provider_id",
                     F.expr(units_to_double_sql("_q5", 5)).alias("quality_score"),
                     F.expr(units_to_double_sql("_p5", 5)).alias("penalty"),
                     "stddev",
@@ -159,9 +167,10 @@ def _finish_composite(per_provider: DataFrame, spec: ScoringSpec) -> DataFrame:
 
 
 def _treated_rows(rows: DataFrame, bounds: DataFrame, spec: ScoringSpec,
-                  keep=()) -> DataFrame:
-    return (rows.join(bounds, "measure_id", "left")
-                .select("provider_id", *keep,
+                  keep=(), group: list[str] | None = None) -> DataFrame:
+    group = group or []
+    return (rows.join(bounds, [*group, "measure_id"], "left")
+                .select(*group, "provider_id", *keep,
                         F.expr(_treated_units_sql(spec)).alias("_q"),
                         F.expr(f"CASE WHEN {_in(spec.penalties)} THEN score END").alias("_p")))
 
@@ -177,16 +186,18 @@ def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> Da
 
 
 def composite_from_counts(counts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
-                          weight: str = "rows") -> DataFrame:
+                          weight: str = "rows", group: list[str] | None = None) -> DataFrame:
     """``composite_score`` from a histogram (provider_id, measure_id, score, rows).
 
     The histogram is the compact state of a scorecard kept current as facts
     arrive: it has one row per distinct score of a provider and measure, and
-    rescoring it gives exactly the scores of the facts it counts.
+    rescoring it gives exactly the scores of the facts it counts. ``group``
+    names extra key columns (such as a resampling replicate) scored apart.
     """
     used = counts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
-    rows = _treated_rows(used, _spec_bounds(counts, spec), spec, keep=[weight])
-    return _finish_composite(_per_provider(rows, spec, weight), spec)
+    rows = _treated_rows(used, _spec_bounds(counts, spec, group), spec, keep=[weight],
+                         group=group)
+    return _finish_composite(_per_provider(rows, spec, weight, group), spec, group)
 
 
 def hospital_scores(composite: DataFrame, hospitals: DataFrame) -> DataFrame:
