@@ -91,7 +91,9 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     segments = segments.select(F.col("_part").alias("_spart"),
                                *[F.col(g).alias(k) for g, k in zip(groups, keys)],
                                "_offset", "_first", "group_rows")
-    segments, _ = bounded_broadcast(segments.checkpoint(eager=True))
+    # Segments derive deterministically from the checkpointed rows, so they
+    # need no checkpoint of their own.
+    segments, _ = bounded_broadcast(segments)
     cond = [F.col("_part") == F.col("_spart")] + [
         F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
     joined = tagged.join(segments, cond)

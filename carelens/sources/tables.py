@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelens.schemas import RAW_COLUMNS, raw_schema
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` inside folder ``root``."""
@@ -16,8 +18,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw extract (or any Parquet table) from a folder."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one raw extract (or any Parquet table) from a folder.
+
+    The five raw extracts are read with their declared schema, so no file
+    footer has to be opened to plan a query.
+    """
+    reader = spark.read
+    if name in RAW_COLUMNS:
+        reader = reader.schema(raw_schema(name))
+    return reader.parquet(table_path(root, name))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
