@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.exact import exact_mean_sql, ratio_units_sql, units_to_double_sql
+from carelens.functions.text import (parse_decimal_sql, replace_sentinel_sql,
+                                     rewrite_labels_sql)
+from carelens.operators import filters as flt
+from carelens.operators.joins import join_lookup
+from carelens.operators.scaling import group_bounds, minmax_scale
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
 from carelens.plans import models as md
@@ -21,7 +27,7 @@ from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
 from carelens.sources.sinks import path_exists, refresh_table, write_table
-from carelens.sources.tables import Extracts, read_table
+from carelens.sources.tables import Extracts, read_table, table_scan
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -353,3 +359,125 @@ def rating_from_measures_model(spark: SparkSession, root: str) -> DataFrame:
 def rank_bootstrap_intervals(spark: SparkSession, root: str) -> DataFrame:
     return md.rank_bootstrap_intervals(curated_facts(spark, root),
                                        curated_hospitals(spark, root))
+
+
+# Building blocks ----------------------------------------------------------------
+# Single steps of the scorecard, each runnable on its own over a release.
+
+_SPEC = sc.HOSPITAL_PRESET
+
+
+def extracts_by_name(spark: SparkSession, root: str,
+                     view: str = "carelens_measure_dates") -> DataFrame:
+    """The measure list read through a catalog name instead of a path."""
+    Extracts(spark, root).measure_dates.createOrReplaceTempView(view)
+    return cur.curate_measures(table_scan(spark, view))
+
+
+def survey_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each curated survey row with its total (base plus consistency)."""
+    return flt.derive_column(curated_surveys(spark, root), "total",
+                             "base_score + consistency_score")
+
+
+def quality_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Curated facts of the scorecard's fourteen quality measures."""
+    return flt.filter_in_list(curated_facts(spark, root), "measure_id", _SPEC.quality)
+
+
+def facts_like_pattern(spark: SparkSession, root: str, pattern: str = "OP_5") -> DataFrame:
+    """Curated facts whose measure id matches a LIKE pattern (``OP_5`` also
+    matches ``OPX5``)."""
+    return flt.filter_like(curated_facts(spark, root), "measure_id", pattern)
+
+
+def penalty_column(spark: SparkSession, root: str) -> DataFrame:
+    """Curated facts with a ``penalty_score`` set only on penalty measures."""
+    ids = ", ".join(repr(i) for i in _SPEC.penalties)
+    return curated_facts(spark, root).withColumn(
+        "penalty_score", flt.case_when(f"measure_id IN ({ids})", "score"))
+
+
+def described_variability(spark: SparkSession, root: str) -> DataFrame:
+    """Variability of every listed measure with its description (no limit)."""
+    measures = curated_measures(spark, root).select(
+        "measure_id", F.col("name").alias("description"))
+    return join_lookup(sc.measure_variability_all(curated_facts(spark, root)), measures,
+                       "measure_id")
+
+
+def quality_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: sum of scaled quality scores over the fourteen configured
+    measures, divided by fourteen, rounded to 5 places."""
+    scaled = sc.scaled_quality_facts(curated_facts(spark, root))
+    units = ratio_units_sql("sum(CAST(score * 1000 AS DECIMAL(38,0)))", str(_SPEC.divisor),
+                            3, 5)
+    return scaled.groupBy("provider_id").agg(
+        F.expr(units_to_double_sql(units, 5)).alias("quality_score"))
+
+
+def penalty_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: exact mean of its pooled penalty scores, 5 places."""
+    facts = flt.filter_in_list(curated_facts(spark, root), "measure_id", _SPEC.penalties)
+    return facts.groupBy("provider_id").agg(F.expr(exact_mean_sql("score")).alias("penalty"))
+
+
+def provider_survey_means(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: exact decimal mean of survey totals (no hospital join)."""
+    return sv.provider_survey_means(curated_surveys(spark, root))
+
+
+def quality_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: population deviation of its scaled quality scores, 5 places."""
+    scaled = sc.scaled_quality_facts(curated_facts(spark, root))
+    return scaled.groupBy("provider_id").agg(
+        F.expr("round(stddev_pop(CAST(score AS DOUBLE)), 5)").alias("stddev"))
+
+
+def sorted_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """The whole scorecard in final-score order (a distributed range sort)."""
+    return scorecard(spark, root).orderBy(*sc.hospital_order())
+
+
+def rating_text(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rating text with the unavailable marker rewritten to 0."""
+    return Extracts(spark, root).hospital_general.select(
+        "provider_id", "hospital_overall_rating",
+        F.expr(replace_sentinel_sql("hospital_overall_rating")).alias("rating_text"))
+
+
+def volume_band_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw care scores with volume-band labels rewritten to their codes."""
+    return Extracts(spark, root).effective_care.select(
+        "provider_id", "measure_id", "score",
+        F.expr(rewrite_labels_sql("score")).alias("encoded"))
+
+
+def parsed_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw fact score with its parsed whole-number value (NULL if none)."""
+    raw = cur.raw_facts(*_raw(spark, root), "provider_id", "measure_id", "score")
+    return raw.withColumn("parsed", F.expr(parse_decimal_sql("score")))
+
+
+def integer_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Scorecard rows with the rating as an integer and the scores as doubles."""
+    return scorecard(spark, root).select(
+        "provider_id", F.col("rating").cast("int").alias("rating"),
+        F.col("final_score").cast("double").alias("final_score"))
+
+
+def scaled_measures(spark: SparkSession, root: str, higher: bool = True) -> DataFrame:
+    """Scaled facts of the higher-is-better (or lower-is-better) measures."""
+    ids = _SPEC.higher if higher else _SPEC.lower
+    facts = flt.filter_in_list(curated_facts(spark, root), "measure_id", ids)
+    bounds = group_bounds(facts, "measure_id")
+    return minmax_scale(facts, bounds, "measure_id", "score",
+                        list(_SPEC.higher), list(_SPEC.lower), broadcast_bounds=True)
+
+
+def scaled_higher_measures(spark: SparkSession, root: str) -> DataFrame:
+    return scaled_measures(spark, root, higher=True)
+
+
+def scaled_lower_measures(spark: SparkSession, root: str) -> DataFrame:
+    return scaled_measures(spark, root, higher=False)

@@ -423,3 +423,71 @@ WITH {_RAW_FACTS}
 SELECT source, CAST(date_trunc('day', received_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS day_start,
        count(*) AS rows
 FROM raw GROUP BY 1, 2"""
+
+
+# Building blocks --------------------------------------------------------------
+
+SURVEY_TOTALS_SQL = _with("""
+SELECT provider_id, base_score, consistency_score, base_score + consistency_score AS total
+FROM surveys""", CURATED_SQL)
+
+QUALITY_FACTS_SQL = _with(f"""
+SELECT provider_id, measure_id, score FROM facts WHERE measure_id IN ({_ids(_SPEC.quality)})""",
+                          CURATED_SQL)
+
+FACTS_LIKE_PATTERN_SQL = _with("""
+SELECT provider_id, measure_id, score FROM facts WHERE measure_id LIKE 'OP_5'""", CURATED_SQL)
+
+PENALTY_COLUMN_SQL = _with(f"""
+SELECT provider_id, measure_id, score,
+       CASE WHEN measure_id IN ({_ids(_SPEC.penalties)}) THEN score END AS penalty_score
+FROM facts""", CURATED_SQL)
+
+DESCRIBED_VARIABILITY_SQL = _with(f"""
+SELECT v.measure_id, v.count, v.variability, m.name AS description
+FROM ({_VARIABILITY}) v JOIN measures m ON v.measure_id = m.measure_id""", CURATED_SQL)
+
+QUALITY_MEANS_SQL = _with(f"""
+SELECT provider_id,
+       CAST({_ratio('sum(CAST(score * 1000 AS HUGEINT))', str(_SPEC.divisor), 100)} AS DOUBLE)
+         / 100000.0 AS quality_score
+FROM ({_SCALED_FACTS}) s GROUP BY provider_id""")
+
+PENALTY_MEANS_SQL = _with(f"""
+SELECT provider_id,
+       CAST({_ratio('sum(score)', 'count(score)', 100000)} AS DOUBLE) / 100000.0 AS penalty
+FROM facts WHERE measure_id IN ({_ids(_SPEC.penalties)}) GROUP BY provider_id""", CURATED_SQL)
+
+PROVIDER_SURVEY_MEANS_SQL = _with("SELECT provider_id, score FROM survey_means")
+
+QUALITY_SPREAD_SQL = _with(f"""
+SELECT provider_id, round(stddev_pop(CAST(score AS DOUBLE)), 5) AS stddev
+FROM ({_SCALED_FACTS}) s GROUP BY provider_id""")
+
+SORTED_SCORECARD_SQL = _with(f"SELECT * FROM scorecard ORDER BY {_HOSPITAL_ORDER}")
+
+RATING_TEXT_SQL = """
+SELECT provider_id, hospital_overall_rating,
+       regexp_replace(hospital_overall_rating, '(?s)Not.*', '0') AS rating_text
+FROM hospital_general"""
+
+VOLUME_BAND_CODES_SQL = f"""
+SELECT provider_id, measure_id, score, {_labels('score')} AS encoded FROM effective_care"""
+
+PARSED_SCORES_SQL = f"""
+SELECT 'effective_care' AS source, provider_id, measure_id, score, {_parse('score')} AS parsed
+FROM effective_care
+UNION ALL
+SELECT 'readmissions' AS source, provider_id, measure_id, score, {_parse('score')} AS parsed
+FROM readmissions"""
+
+INTEGER_RATINGS_SQL = _with("""
+SELECT provider_id, CAST(rating AS INTEGER) AS rating, final_score FROM scorecard""")
+
+SCALED_HIGHER_MEASURES_SQL = _with(f"""
+SELECT measure_id, provider_id, score FROM ({_SCALED_FACTS}) s
+WHERE measure_id IN ({_ids(_SPEC.higher)})""")
+
+SCALED_LOWER_MEASURES_SQL = _with(f"""
+SELECT measure_id, provider_id, score FROM ({_SCALED_FACTS}) s
+WHERE measure_id IN ({_ids(_SPEC.lower)})""")

@@ -50,6 +50,7 @@ CASES = [
     ("quality_survey_corr", ref.QUALITY_SURVEY_CORR_SQL, 1.1e-3),
     ("survey_quality_regression", ref.SURVEY_QUALITY_REGRESSION_SQL, 1e-7),
     ("state_rating_distribution", ref.STATE_RATING_DISTRIBUTION_SQL, 0),
+    ("sorted_scorecard", ref.SORTED_SCORECARD_SQL, 0),
     ("orphan_provider_facts", ref.ORPHAN_PROVIDER_FACTS_SQL, 0),
     ("unlisted_measures", ref.UNLISTED_MEASURES_SQL, 0),
     ("repeated_fact_rows", ref.REPEATED_FACT_ROWS_SQL, 0),
@@ -66,6 +67,22 @@ CASES = [
     ("measure_pair_correlation", ref.MEASURE_PAIR_CORRELATION_SQL, 1e-9),
     ("score_parse_quarantine", ref.SCORE_PARSE_QUARANTINE_SQL, 0),
     ("latest_fact_merge", ref.LATEST_FACT_MERGE_SQL, 0),
+    ("extracts_by_name", ref.CURATE_MEASURES_SQL, 0),
+    ("survey_totals", ref.SURVEY_TOTALS_SQL, 0),
+    ("quality_facts", ref.QUALITY_FACTS_SQL, 0),
+    ("facts_like_pattern", ref.FACTS_LIKE_PATTERN_SQL, 0),
+    ("penalty_column", ref.PENALTY_COLUMN_SQL, 0),
+    ("described_variability", ref.DESCRIBED_VARIABILITY_SQL, 1.1e-5),
+    ("quality_means", ref.QUALITY_MEANS_SQL, 0),
+    ("penalty_means", ref.PENALTY_MEANS_SQL, 0),
+    ("provider_survey_means", ref.PROVIDER_SURVEY_MEANS_SQL, 0),
+    ("quality_spread", ref.QUALITY_SPREAD_SQL, 1.1e-5),
+    ("rating_text", ref.RATING_TEXT_SQL, 0),
+    ("volume_band_codes", ref.VOLUME_BAND_CODES_SQL, 0),
+    ("parsed_scores", ref.PARSED_SCORES_SQL, 0),
+    ("integer_ratings", ref.INTEGER_RATINGS_SQL, 0),
+    ("scaled_higher_measures", ref.SCALED_HIGHER_MEASURES_SQL, 0),
+    ("scaled_lower_measures", ref.SCALED_LOWER_MEASURES_SQL, 0),
 ]
 
 
