@@ -85,3 +85,22 @@ def exact_mean(value: str, scale: int = 0, out_scale: int = 5) -> Column:
 
 def exact_mean_of_rounded(value: str, places: int = 5) -> Column:
     return F.expr(exact_mean_of_rounded_sql(value, places))
+
+
+def exact_stddev_pop_sql(value: str, scale: int = 0, places: int = 5,
+                         rounded_double: bool = False) -> str:
+    """Aggregate: population standard deviation from exact integer sums.
+
+    ``sqrt(n * S2 - S1^2) / n`` over the values' integer units: the only
+    rounding is the final square root, so the result does not depend on
+    summation order and lands on the right side of a rounding tie.
+    ``rounded_double`` means ``value`` is a double already rounded to
+    ``scale`` places; otherwise it is a decimal with at most ``scale`` places.
+    """
+    units = (f"CAST(round({value} * {float(10 ** scale)!r}D) AS DECIMAL(38,0))"
+             if rounded_double else units_of_sql(value, scale))
+    n = f"CAST(count({value}) AS DECIMAL(38,0))"
+    spread = f"({n} * sum({units} * {units}) - sum({units}) * sum({units}))"
+    sd = (f"sqrt(CAST({spread} AS DOUBLE)) / "
+          f"(CAST(count({value}) AS DOUBLE) * {float(10 ** scale)!r}D)")
+    return f"round({sd}, {places})"

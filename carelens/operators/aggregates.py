@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.exact import exact_mean_of_rounded_sql, exact_mean_sql
+from carelens.functions.exact import (exact_mean_of_rounded_sql, exact_mean_sql,
+                                      exact_stddev_pop_sql)
 from carelens.functions.stats import pearson_sql
 
 BIG_INT = "decimal(38,0)"
@@ -34,9 +35,13 @@ def range_scaled_stddev(df: DataFrame, by: str, value: str = "score",
 
     NULL for a constant group. The value always lies in 0..0.5.
     """
+    n = f"CAST(count({value}) AS DECIMAL(38,0))"
+    spread = (f"({n} * sum(CAST({value} AS DECIMAL(38,0)) * {value}) "
+              f"- sum({value}) * sum({value}))")
+    # sqrt(n S2 - S1^2) / n is the exact population deviation before the root.
     ratio = (f"round(CASE WHEN max({value}) > min({value}) THEN "
-             f"stddev_pop(CAST({value} AS DOUBLE)) / "
-             f"CAST(max({value}) - min({value}) AS DOUBLE) END, {places})")
+             f"sqrt(CAST({spread} AS DOUBLE)) / (CAST(count({value}) AS DOUBLE) * "
+             f"CAST(max({value}) - min({value}) AS DOUBLE)) END, {places})")
     return df.groupBy(by).agg(F.count(F.lit(1)).alias("count"),
                               F.expr(ratio).alias("variability"))
 
@@ -57,8 +62,9 @@ def mean_and_spread(df: DataFrame, by: list[str], value: str, count_name: str |
     """
     mean = (exact_mean_of_rounded_sql(value, places) if rounded_input
             else exact_mean_sql(value, 0, places))
-    aggs = [F.expr(mean).alias("score"),
-            F.expr(f"round(stddev_pop(CAST({value} AS DOUBLE)), {places})").alias("stddev")]
+    spread = exact_stddev_pop_sql(value, places if rounded_input else 0, places,
+                                  rounded_double=rounded_input)
+    aggs = [F.expr(mean).alias("score"), F.expr(spread).alias("stddev")]
     if count_name:
         aggs.insert(0, F.count(F.lit(1)).alias(count_name))
     return df.groupBy(*by).agg(*aggs)

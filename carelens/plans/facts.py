@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.exact import exact_mean_sql
+from carelens.functions.exact import exact_mean_sql, exact_stddev_pop_sql
 from carelens.operators.aggregates import group_profile
 from carelens.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from carelens.operators.correlation import pairwise_correlation
@@ -90,7 +90,7 @@ def state_measure_profile(facts_by_state: DataFrame) -> DataFrame:
     return facts_by_state.groupBy("state", "measure_id").agg(
         F.count(F.lit(1)).alias("facts"),
         F.expr(exact_mean_sql("score")).alias("mean"),
-        F.expr("round(stddev_pop(CAST(score AS DOUBLE)), 5)").alias("stddev"),
+        F.expr(exact_stddev_pop_sql("score")).alias("stddev"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"))
 
@@ -113,16 +113,26 @@ def measure_bounds(facts: DataFrame) -> DataFrame:
         F.col("score_range").cast("decimal(11,0)").alias("score_range"))
 
 
-def readmission_outliers(readmissions_curated: DataFrame, width: float = 3.0) -> DataFrame:
-    """Rows more than ``width`` population deviations from their measure's mean."""
+def readmission_outliers(readmissions_curated: DataFrame, width: int = 3) -> DataFrame:
+    """Rows more than ``width`` population deviations from their measure's mean.
+
+    With n rows, S1 the sum and S2 the sum of squares of a measure, a score x
+    is an outlier when (n x - S1)^2 > width^2 (n S2 - S1^2); the test runs on
+    exact integers, and z = (n x - S1) / sqrt(n S2 - S1^2).
+    """
+    big = "DECIMAL(38,0)"
     stats = (readmissions_curated.groupBy("measure_id")
-             .agg(F.avg(F.col("score").cast("double")).alias("_m"),
-                  F.stddev_pop(F.col("score").cast("double")).alias("_sd")))
+             .agg(F.expr(f"CAST(count(score) AS {big})").alias("_n"),
+                  F.expr(f"CAST(sum(score) AS {big})").alias("_s1"),
+                  F.expr(f"CAST(sum(CAST(score AS {big}) * score) AS {big})").alias("_s2"))
+             .withColumn("_spread", F.expr("_n * _s2 - _s1 * _s1")))
     stats, _ = bounded_broadcast(stats, MAX_LOOKUP_ROWS)
+    distance = "(_n * score - _s1)"
     return (readmissions_curated.join(stats, "measure_id")
-            .where(f"_sd > 0 AND abs(CAST(score AS DOUBLE) - _m) > {width!r}D * _sd")
+            .where(f"_spread > 0 AND {distance} * {distance} > {width * width} * _spread")
             .select("provider_id", "measure_id", "score",
-                    F.expr("round((CAST(score AS DOUBLE) - _m) / _sd, 3)").alias("z")))
+                    F.expr(f"round(CAST({distance} AS DOUBLE) / sqrt(CAST(_spread AS DOUBLE)), 3)")
+                     .alias("z")))
 
 
 def measure_pair_correlation(facts: DataFrame) -> DataFrame:

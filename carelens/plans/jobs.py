@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.exact import exact_mean_sql, ratio_units_sql, units_to_double_sql
+from carelens.functions.exact import (exact_mean_sql, exact_stddev_pop_sql, ratio_units_sql,
+                                      units_to_double_sql)
 from carelens.functions.text import (parse_decimal_sql, replace_sentinel_sql,
                                      rewrite_labels_sql)
 from carelens.operators import filters as flt
@@ -431,7 +432,7 @@ def quality_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per provider: population deviation of its scaled quality scores, 5 places."""
     scaled = sc.scaled_quality_facts(curated_facts(spark, root))
     return scaled.groupBy("provider_id").agg(
-        F.expr("round(stddev_pop(CAST(score AS DOUBLE)), 5)").alias("stddev"))
+        F.expr(exact_stddev_pop_sql("score", 3)).alias("stddev"))
 
 
 def sorted_scorecard(spark: SparkSession, root: str) -> DataFrame:

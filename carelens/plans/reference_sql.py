@@ -491,3 +491,25 @@ WHERE measure_id IN ({_ids(_SPEC.higher)})""")
 SCALED_LOWER_MEASURES_SQL = _with(f"""
 SELECT measure_id, provider_id, score FROM ({_SCALED_FACTS}) s
 WHERE measure_id IN ({_ids(_SPEC.lower)})""")
+
+
+# Whole runs and landing -------------------------------------------------------
+
+BUILD_CURATED_SQL = _with("""
+SELECT 'hospitals' AS table_name, count(*) AS row_count FROM hospitals
+UNION ALL SELECT 'measures', count(*) FROM measures
+UNION ALL SELECT 'procedures', count(*) FROM facts
+UNION ALL SELECT 'surveys', count(*) FROM surveys""", CURATED_SQL)
+
+RAW_TABLE_REGISTER_SQL = """
+SELECT 'hospital_general' AS table_name, count(*) AS row_count FROM hospital_general
+UNION ALL SELECT 'measure_dates', count(*) FROM measure_dates
+UNION ALL SELECT 'effective_care', count(*) FROM effective_care
+UNION ALL SELECT 'readmissions', count(*) FROM readmissions
+UNION ALL SELECT 'survey_responses', count(*) FROM survey_responses"""
+
+RAW_EXTRACT_LANDING_SQL = f"""
+SELECT table_name, row_count, CAST(0 AS BIGINT) AS mismatched_rows
+FROM ({RAW_TABLE_REGISTER_SQL})"""
+
+CSV_SCAN_SQL = "SELECT * FROM hospital_general"

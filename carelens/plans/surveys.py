@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.exact import ratio_units_sql, units_to_decimal_sql
+from carelens.functions.exact import (exact_stddev_pop_sql, ratio_units_sql,
+                                      units_to_decimal_sql)
 from carelens.functions.stats import (ols_intercept_sql, ols_slope_sql, pair_count_sql,
                                       pearson_sql)
 from carelens.operators.ranking import top_k
@@ -92,7 +93,7 @@ def state_survey_scores(scores: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("hospitals"),
                        F.expr("sum(CAST(score * 10000 AS DECIMAL(38,0)))").alias("_total"),
                        F.count("score").alias("_n"),
-                       F.expr("round(stddev_pop(CAST(score AS DOUBLE)), 5)").alias("stddev"))
+                       F.expr(exact_stddev_pop_sql("score", 4)).alias("stddev"))
                   .select("state", "hospitals",
                           F.expr(_decimal_mean_sql("_total", "_n", 4)).alias("score"),
                           "stddev"))
