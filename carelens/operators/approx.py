@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -73,13 +73,13 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float,
     below the true count. Memory per task is ``k = ceil(1 / error)`` counters.
     """
     k = math.ceil(1 / error)
-    summaries = df.select(F.col(key).cast("string").alias("key")).mapInPandas(
-        _misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias("count"))
-    # The merged summary has at most k rows per partition: a bounded table.
-    everything = Window.partitionBy()
-    with_total = merged.withColumn(
-        "_n", F.sum(F.when(F.col("is_total"), F.col("count"))).over(everything))
-    threshold = F.col("_n") * F.lit(support - error)
-    return (with_total.where(~F.col("is_total") & (F.col("count") > threshold))
-                      .select(F.col("key").alias(key), F.col("count").cast("long").alias(name)))
+    summaries = (df.select(F.col(key).cast("string").alias("key"))
+                   .mapInPandas(_misra_gries(k), _SUMMARY)
+                   .checkpoint(eager=True))
+    # The total row count is one number read from the per-partition totals;
+    # the counters are merged by key in a shuffle, never in one task.
+    total = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0
+    merged = (summaries.where("NOT is_total").groupBy("key")
+                       .agg(F.sum("count").alias("count")))
+    return (merged.where(F.col("count") > F.lit(float(total * (support - error))))
+                  .select(F.col("key").alias(key), F.col("count").cast("long").alias(name)))

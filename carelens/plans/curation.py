@@ -45,11 +45,17 @@ def curate_measures(raw: DataFrame) -> DataFrame:
     return raw.select("measure_id", F.col("measure_name").alias("name"))
 
 
-def curate_fact_source(raw: DataFrame, source: str, keep=()) -> DataFrame:
-    """Typed facts of one source; rows whose score does not parse are dropped."""
-    return (raw.select("provider_id", "measure_id",
-                       curated_score(source).alias("score"), *keep)
-               .where("score IS NOT NULL"))
+def curate_fact_source(raw: DataFrame, source: str, keep=(),
+                       keep_unparsed: bool = False) -> DataFrame:
+    """Typed facts of one source; rows whose score does not parse are dropped.
+
+    With ``keep_unparsed`` those rows stay with a NULL score. Consumers whose
+    aggregates skip NULLs anyway (the scorecard) use this form: the NULL
+    filter would otherwise be pushed below the projection and parse every
+    score twice.
+    """
+    typed = raw.select("provider_id", "measure_id", curated_score(source).alias("score"), *keep)
+    return typed if keep_unparsed else typed.where("score IS NOT NULL")
 
 
 def curate_effective_care(raw: DataFrame) -> DataFrame:
@@ -62,10 +68,12 @@ def curate_readmissions(raw: DataFrame) -> DataFrame:
     return curate_fact_source(raw, "readmissions")
 
 
-def curate_procedures(care: DataFrame, readmissions: DataFrame) -> DataFrame:
+def curate_procedures(care: DataFrame, readmissions: DataFrame,
+                      keep_unparsed: bool = False) -> DataFrame:
     """The long fact table: all curated care rows followed by all readmission rows."""
-    return (curate_effective_care(care)
-            .unionByName(curate_readmissions(readmissions)))
+    return (curate_fact_source(care, "effective_care", keep_unparsed=keep_unparsed)
+            .unionByName(curate_fact_source(readmissions, "readmissions",
+                                            keep_unparsed=keep_unparsed)))
 
 
 def curate_surveys(raw: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def curated_facts(spark: SparkSession, root: str) -> DataFrame:
     return cur.curate_procedures(ex.effective_care, ex.readmissions)
 
 
+def scoring_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Curated facts with unparsable scores kept as NULL, for the scorecard,
+    whose aggregates skip NULLs: each score is parsed once per row."""
+    ex = Extracts(spark, root)
+    return cur.curate_procedures(ex.effective_care, ex.readmissions, keep_unparsed=True)
+
+
 def curated_hospitals(spark: SparkSession, root: str) -> DataFrame:
     return cur.curate_hospitals(Extracts(spark, root).hospital_general)
 
@@ -102,11 +109,11 @@ def score_parse_quarantine(spark: SparkSession, root: str,
 # Scorecard ----------------------------------------------------------------
 
 def scaled_quality_facts(spark: SparkSession, root: str) -> DataFrame:
-    return sc.scaled_quality_facts(curated_facts(spark, root))
+    return sc.scaled_quality_facts(scoring_facts(spark, root))
 
 
 def composite_score(spark: SparkSession, root: str) -> DataFrame:
-    return sc.composite_score(curated_facts(spark, root))
+    return sc.composite_score(scoring_facts(spark, root))
 
 
 def scorecard(spark: SparkSession, root: str) -> DataFrame:
