@@ -39,6 +39,9 @@ def scaled_units_sql(value: str, lo: str, hi: str, higher_is_better: bool,
 
 
 def _in_list(column: str, values) -> str:
+    values = list(values)
+    if not values:
+        return "FALSE"
     return f"{column} IN ({', '.join(repr(v) for v in values)})"
 
 

@@ -401,9 +401,8 @@ def facts_like_pattern(spark: SparkSession, root: str, pattern: str = "OP_5") ->
 
 def penalty_column(spark: SparkSession, root: str) -> DataFrame:
     """Curated facts with a ``penalty_score`` set only on penalty measures."""
-    ids = ", ".join(repr(i) for i in _SPEC.penalties)
     return curated_facts(spark, root).withColumn(
-        "penalty_score", flt.case_when(f"measure_id IN ({ids})", "score"))
+        "penalty_score", flt.case_when(sc.measure_in_sql(_SPEC.penalties), "score"))
 
 
 def described_variability(spark: SparkSession, root: str) -> DataFrame:

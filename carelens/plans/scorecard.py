@@ -96,16 +96,17 @@ def _spec_bounds(facts: DataFrame, spec: ScoringSpec, group: list[str] | None =
                   .agg(F.min("score").alias("_lo"), F.max("score").alias("_hi")))
 
 
-def _in(ids) -> str:
-    return "measure_id IN (" + ", ".join(repr(i) for i in ids) + ")"
+def measure_in_sql(ids) -> str:
+    ids = list(ids)
+    return "measure_id IN (" + ", ".join(repr(i) for i in ids) + ")" if ids else "FALSE"
 
 
 def _treated_units_sql(spec: ScoringSpec) -> str:
     """Units (10**-places) of the treated quality score; NULL for other rows."""
     p = spec.places
-    return (f"CASE WHEN {_in(spec.rates)} THEN {units_of_sql('score', p)} "
-            f"WHEN {_in(spec.higher)} THEN {scaled_units_sql('score', '_lo', '_hi', True, p)} "
-            f"WHEN {_in(spec.lower)} THEN {scaled_units_sql('score', '_lo', '_hi', False, p)} "
+    return (f"CASE WHEN {measure_in_sql(spec.rates)} THEN {units_of_sql('score', p)} "
+            f"WHEN {measure_in_sql(spec.higher)} THEN {scaled_units_sql('score', '_lo', '_hi', True, p)} "
+            f"WHEN {measure_in_sql(spec.lower)} THEN {scaled_units_sql('score', '_lo', '_hi', False, p)} "
             f"END")
 
 
@@ -172,7 +173,7 @@ def _treated_rows(rows: DataFrame, bounds: DataFrame, spec: ScoringSpec,
     return (rows.join(bounds, [*group, "measure_id"], "left")
                 .select(*group, "provider_id", *keep,
                         F.expr(_treated_units_sql(spec)).alias("_q"),
-                        F.expr(f"CASE WHEN {_in(spec.penalties)} THEN score END").alias("_p")))
+                        F.expr(f"CASE WHEN {measure_in_sql(spec.penalties)} THEN score END").alias("_p")))
 
 
 def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
@@ -292,15 +293,15 @@ def measure_coverage(facts: DataFrame, more_than: int = 100) -> DataFrame:
 
 def missing_measures(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
     """Configured quality measures each provider did not report."""
-    quality = f"CASE WHEN {_in(spec.quality)} THEN measure_id END"
+    quality = f"CASE WHEN {measure_in_sql(spec.quality)} THEN measure_id END"
     return facts.groupBy("provider_id").agg(
         F.expr(f"CAST({spec.divisor} - count(DISTINCT {quality}) AS BIGINT)").alias("missing"))
 
 
 def penalty_by_family(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
     """Mortality and readmission penalties per provider, shown apart."""
-    mort = f"CASE WHEN {_in(spec.mortality)} THEN score END"
-    read = f"CASE WHEN {_in(spec.readmission)} THEN score END"
+    mort = f"CASE WHEN {measure_in_sql(spec.mortality)} THEN score END"
+    read = f"CASE WHEN {measure_in_sql(spec.readmission)} THEN score END"
     return (facts.where(F.col("measure_id").isin(list(spec.penalties)))
                  .groupBy("provider_id")
                  .agg(F.expr(exact_mean_sql(mort)).alias("mortality"),
