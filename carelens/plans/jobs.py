@@ -22,7 +22,7 @@ from carelens.operators.scaling import group_bounds, minmax_scale
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
 from carelens.plans import models as md
-from carelens.plans import pipeline as pl
+from carelens.plans import runs as pl
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from carelens.plans import jobs
-from carelens.plans.pipeline import CURATED_TABLES, register_landed
+from carelens.plans.runs import CURATED_TABLES, register_landed
 from carelens.schemas import RAW_COLUMNS
 from carelens.sources.csv import land_extracts, read_raw
 from carelens.sources.sinks import TableExistsError, write_table
