@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.exact import exact_mean_sql, exact_stddev_pop_sql
@@ -189,3 +189,32 @@ def latest_fact_view(keyed: DataFrame) -> DataFrame:
              f"THEN {curated_score_sql('effective_care', 'raw_score')} "
              f"ELSE {curated_score_sql('readmissions', 'raw_score')} END")
     return keyed.select(*MERGE_KEYS, "received_at", F.expr(score).alias("score"))
+
+
+def facts_with_window(care: DataFrame, readmissions: DataFrame) -> DataFrame:
+    """Curated facts with the start and end dates of their reporting window."""
+    from carelens.plans.curation import curate_fact_source
+    keep = [F.expr("CAST(try_to_timestamp(measure_start_date, 'MM/dd/yyyy') AS DATE)")
+             .alias("window_start"),
+            F.expr("CAST(try_to_timestamp(measure_end_date, 'MM/dd/yyyy') AS DATE)")
+             .alias("window_end")]
+    return (curate_fact_source(care, "effective_care", keep=keep)
+            .unionByName(curate_fact_source(readmissions, "readmissions", keep=keep)))
+
+
+def measure_window_trend(facts_by_window: DataFrame) -> DataFrame:
+    """Per measure and reporting window: facts, providers, exact mean score and
+    its change from the measure's previous window.
+
+    The window function runs over the aggregated table (one row per measure
+    and window), never over the facts.
+    """
+    per_window = facts_by_window.groupBy("measure_id", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("facts"),
+        F.count_distinct("provider_id").alias("providers"),
+        F.expr(exact_mean_sql("score")).alias("mean"))
+    earlier = Window.partitionBy("measure_id").orderBy(
+        F.col("window_start").asc_nulls_first(), F.col("window_end").asc_nulls_first())
+    change = F.expr("round(mean - _previous, 5)")
+    return (per_window.withColumn("_previous", F.lag("mean").over(earlier))
+                      .withColumn("change", change).drop("_previous"))

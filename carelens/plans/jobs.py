@@ -488,3 +488,14 @@ def scaled_higher_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def scaled_lower_measures(spark: SparkSession, root: str) -> DataFrame:
     return scaled_measures(spark, root, higher=False)
+
+
+def measure_window_trend(spark: SparkSession, root: str) -> DataFrame:
+    """How each measure's mean score moves from one reporting window to the next."""
+    return fr.measure_window_trend(fr.facts_with_window(*_raw(spark, root)))
+
+
+def state_penalty_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mean mortality and readmission penalties of the hospitals in each state."""
+    return sc.state_penalty_rollup(sc.penalty_by_family(curated_facts(spark, root)),
+                                   curated_hospitals(spark, root))

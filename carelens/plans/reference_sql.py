@@ -222,7 +222,7 @@ SELECT provider_id,
                                         THEN measure_id END) AS BIGINT) AS missing
 FROM facts GROUP BY provider_id""", CURATED_SQL)
 
-PENALTY_BY_FAMILY_SQL = _with(f"""
+_PENALTY_BY_FAMILY = f"""
 SELECT provider_id,
   CAST({_ratio(f"sum(CASE WHEN measure_id IN ({_ids(_SPEC.mortality)}) THEN score END)",
                f"count(CASE WHEN measure_id IN ({_ids(_SPEC.mortality)}) THEN score END)",
@@ -231,8 +231,9 @@ SELECT provider_id,
                f"count(CASE WHEN measure_id IN ({_ids(_SPEC.readmission)}) THEN score END)",
                100000)} AS DOUBLE) / 100000.0 AS readmission,
   count(*) AS facts
-FROM facts WHERE measure_id IN ({_ids(_SPEC.penalties)}) GROUP BY provider_id""",
-                              CURATED_SQL)
+FROM facts WHERE measure_id IN ({_ids(_SPEC.penalties)}) GROUP BY provider_id"""
+
+PENALTY_BY_FAMILY_SQL = _with(_PENALTY_BY_FAMILY, CURATED_SQL)
 
 SCALED_SCORE_HISTOGRAM_SQL = _with(f"""
 SELECT measure_id, CAST(least(greatest(floor(score / 10), 0), 9) AS INTEGER) AS bucket,
@@ -513,3 +514,33 @@ SELECT table_name, row_count, CAST(0 AS BIGINT) AS mismatched_rows
 FROM ({RAW_TABLE_REGISTER_SQL})"""
 
 CSV_SCAN_SQL = "SELECT * FROM hospital_general"
+
+MEASURE_WINDOW_TREND_SQL = f"""
+WITH windowed AS (
+  SELECT * FROM (
+    SELECT provider_id, measure_id, {_parse(_labels('score'))} AS score,
+           CAST(try_strptime(measure_start_date, '%m/%d/%Y') AS DATE) AS window_start,
+           CAST(try_strptime(measure_end_date, '%m/%d/%Y') AS DATE) AS window_end
+    FROM effective_care
+    UNION ALL
+    SELECT provider_id, measure_id, {_parse('score')} AS score,
+           CAST(try_strptime(measure_start_date, '%m/%d/%Y') AS DATE),
+           CAST(try_strptime(measure_end_date, '%m/%d/%Y') AS DATE)
+    FROM readmissions)
+  WHERE score IS NOT NULL),
+per_window AS (
+  SELECT measure_id, window_start, window_end, count(*) AS facts,
+         count(DISTINCT provider_id) AS providers,
+         CAST({_ratio('sum(score)', 'count(score)', 100000)} AS DOUBLE) / 100000.0 AS mean
+  FROM windowed GROUP BY 1, 2, 3)
+SELECT measure_id, window_start, window_end, facts, providers, mean,
+       round(mean - lag(mean) OVER (PARTITION BY measure_id
+             ORDER BY window_start ASC NULLS FIRST, window_end ASC NULLS FIRST), 5) AS change
+FROM per_window"""
+
+STATE_PENALTY_ROLLUP_SQL = _with(f"""
+SELECT h.state, count(*) AS hospitals, {_mean5('p.mortality')} AS mortality,
+       {_mean5('p.readmission')} AS readmission
+FROM ({_PENALTY_BY_FAMILY}) p
+JOIN hospitals h ON p.provider_id = h.provider_id
+GROUP BY h.state""", CURATED_SQL)

@@ -315,3 +315,13 @@ def scaled_score_histogram(scaled: DataFrame, bands: int = 10) -> DataFrame:
     bucket = F.expr(f"CAST(least(greatest(floor(score / {width}), 0), {bands - 1}) AS INT)")
     return (scaled.groupBy("measure_id", bucket.alias("bucket"))
                   .agg(F.count(F.lit(1)).alias("facts")))
+
+
+def state_penalty_rollup(penalties: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Per state: hospital rows with penalty facts and the exact mean of their
+    mortality and readmission penalties, shown apart (NULLs skipped)."""
+    joined = penalties.join(hospitals.select("provider_id", "state"), "provider_id")
+    return joined.groupBy("state").agg(
+        F.count(F.lit(1)).alias("hospitals"),
+        F.expr(exact_mean_of_rounded_sql("mortality", 5)).alias("mortality"),
+        F.expr(exact_mean_of_rounded_sql("readmission", 5)).alias("readmission"))

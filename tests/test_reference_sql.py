@@ -83,6 +83,8 @@ CASES = [
     ("integer_ratings", ref.INTEGER_RATINGS_SQL, 0),
     ("scaled_higher_measures", ref.SCALED_HIGHER_MEASURES_SQL, 0),
     ("scaled_lower_measures", ref.SCALED_LOWER_MEASURES_SQL, 0),
+    ("measure_window_trend", ref.MEASURE_WINDOW_TREND_SQL, 1e-9),
+    ("state_penalty_rollup", ref.STATE_PENALTY_ROLLUP_SQL, 1e-9),
 ]
 
 
