@@ -25,6 +25,11 @@ EXTRACT_CUTOFF = "2024-11-07 00:00:00"
 # groups, so a shuffle join would put each measure into a single task.
 MAX_LOOKUP_ROWS = 100_000
 
+# Largest hospital dimension (three short text columns per row) broadcast to
+# the fact rows; beyond it the join shuffles and adaptive execution splits
+# the partitions of providers that hold a large share of the facts.
+MAX_BROADCAST_HOSPITALS = 2_000_000
+
 MERGE_KEYS = ["source", "provider_id", "measure_id", "measure_start_date", "measure_end_date"]
 
 
@@ -70,10 +75,14 @@ def provider_measure_counts(care: DataFrame, readmissions: DataFrame) -> DataFra
 def facts_with_hospital(facts: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every curated fact with its hospital rows' name and state.
 
-    A shuffle join on the provider key; adaptive execution splits the
-    partition of a provider that holds a large share of the facts.
+    The hospital columns are broadcast when a bounded count shows they fit,
+    so the facts are never shuffled and a hot provider costs nothing extra;
+    otherwise a shuffle join on the provider key, where adaptive execution
+    splits the partition of a provider holding a large share of the facts.
     """
-    return (facts.join(hospitals.select("provider_id", "name", "state"), "provider_id")
+    dimension, _ = bounded_broadcast(hospitals.select("provider_id", "name", "state"),
+                                     MAX_BROADCAST_HOSPITALS)
+    return (facts.join(dimension, "provider_id")
                  .select("provider_id", "measure_id", "score", "name", "state"))
 
 
