@@ -18,7 +18,7 @@ from carelens.operators.trimming import trimmed_bounds
 from carelens.plans.curation import curated_score_sql, raw_facts
 
 # The extract's cut-off: rows received at or after it arrived late.
-EXTRACT_CUTOFF = "2024-11-07 00:00:00"
+EXTRACT_CUTOFF = "2024-11-07T00:00:00Z"
 
 # Largest measure lookup that is broadcast to the fact rows. The lookup has a
 # row per measure and reporting window; the fact side has few, large measure
