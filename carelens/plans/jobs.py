@@ -28,7 +28,7 @@ from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
 from carelens.sources.sinks import path_exists, refresh_table, write_table
-from carelens.sources.tables import Extracts, read_table, table_scan
+from carelens.sources.tables import Extracts, LandedExtracts, read_table, table_scan
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -499,3 +499,15 @@ def state_penalty_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Mean mortality and readmission penalties of the hospitals in each state."""
     return sc.state_penalty_rollup(sc.penalty_by_family(curated_facts(spark, root)),
                                    curated_hospitals(spark, root))
+
+
+def scorecard_from_csv(spark: SparkSession, files: dict[str, str], out_dir: str) -> DataFrame:
+    """Land CSV extracts (``{table: file}``) and run the whole scorecard from them.
+
+    Landed folders, curated tables, the stored scorecard and the reports all
+    go under ``out_dir``; rerunning replaces each of them as a whole.
+    """
+    root = out_dir.rstrip("/")
+    land_extracts(spark, files, f"{root}/landed")
+    return pl.scorecard_end_to_end(spark, LandedExtracts(spark, f"{root}/landed"),
+                                   f"{root}/run")

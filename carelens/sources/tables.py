@@ -68,3 +68,16 @@ class Extracts:
     @property
     def survey_responses(self) -> DataFrame:
         return self.read("survey_responses")
+
+
+class LandedExtracts(Extracts):
+    """The five raw extracts read from landed CSV folders (``<root>/<name>``).
+
+    Columns are bound by position to the fixed all-string schemas and the
+    landing time is parsed back to a timestamp, so every job runs unchanged
+    on landed text.
+    """
+
+    def read(self, name: str) -> DataFrame:
+        from carelens.sources.csv import read_raw, typed_view
+        return typed_view(read_raw(self.spark, f"{self.root.rstrip('/')}/{name}", name))

@@ -56,3 +56,24 @@ def test_surveys(spark, golden):
     assert scores == {"010002": 100.0, "020002": 88.0, "010001": 72.5, "020001": 40.0}
     assert jobs.rating_survey_corr(spark, golden).first().correlation == -0.095
     assert jobs.quality_survey_corr(spark, golden).first().correlation == 0.672
+
+
+def test_scorecard_from_landed_csv_twice(spark, golden):
+    # The made-up release written as CSV extracts with a header line.
+    from carelens.schemas import RAW_TABLES
+    from carelens.sources.csv import WRITE_OPTIONS
+    csv_root = tempfile.mkdtemp(prefix="run-golden-csv-", dir="/tmp")
+    files = {}
+    for table in RAW_TABLES:
+        path = f"{csv_root}/{table}.csv"
+        (spark.read.parquet(f"{golden}/{table}.parquet").coalesce(1).write
+              .options(**WRITE_OPTIONS, header="true",
+                       timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+        files[table] = path
+    out = tempfile.mkdtemp(prefix="run-golden-out-", dir="/tmp")
+    first = sorted(map(tuple, jobs.scorecard_from_csv(spark, files, out).collect()))
+    second = sorted(map(tuple, jobs.scorecard_from_csv(spark, files, out).collect()))
+    assert first == second
+    best = spark.read.parquet(f"{out}/run/reports/best_hospitals").orderBy("rank").collect()
+    assert [(r.rank, r.provider_id, r.final_score) for r in best] == [
+        (1, "010001", 72.90476), (2, "010002", 55.19064), (3, "020001", 23.14286)]
