@@ -35,3 +35,37 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str],
     if current is not None:
         rows = current.select(*columns).unionByName(rows)
     return latest_per_key(rows, keys, order, carry)
+
+
+def _sql_literal(value) -> str:
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def merge_into_partitions(batch: DataFrame, table_path: str, keys: list[str],
+                          order: list[str], carry: list[str] | None,
+                          partition_by: list[str]) -> None:
+    """Merge ``batch`` into the keyed table at ``table_path``, rewriting only the
+    partitions the batch touches.
+
+    ``partition_by`` must be key columns, so a key lives in one partition.
+    The touched partitions are read, merged with the batch, materialised by a
+    reliable checkpoint (the write replaces what was read) and written back
+    with dynamic partition overwrite; all other partitions stay as they are.
+    """
+    from carelens.sources.sinks import path_exists
+    spark = batch.sparkSession
+    columns = keys + order + (carry or [])
+    batch = batch.select(*columns)
+    # One row per touched partition value: bounded by the partitions, not rows.
+    touched = batch.select(*partition_by).distinct().collect()
+    current = None
+    if path_exists(spark, table_path) and touched:
+        match = " OR ".join(
+            "(" + " AND ".join(f"`{c}` <=> {_sql_literal(v)}" for c, v in zip(partition_by, row))
+            + ")" for row in touched)
+        current = spark.read.parquet(table_path).where(match).select(*columns)
+    merged = merge_latest(current, batch, keys, order, carry).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(*partition_by).parquet(table_path))

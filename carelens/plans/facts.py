@@ -10,7 +10,7 @@ from carelens.operators.aggregates import group_profile
 from carelens.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from carelens.operators.correlation import pairwise_correlation
 from carelens.operators.joins import bounded_broadcast
-from carelens.operators.merge import merge_latest
+from carelens.operators.merge import merge_into_partitions, merge_latest
 from carelens.operators.quality import (arrival_report, duplicate_keys, keys_missing_from,
                                         repeated_rows)
 from carelens.operators.scaling import group_bounds
@@ -32,6 +32,11 @@ MAX_BROADCAST_HOSPITALS = 2_000_000
 
 MERGE_KEYS = ["source", "provider_id", "measure_id", "measure_start_date", "measure_end_date"]
 
+# Layout of the keyed fact table: arrival batches mostly carry rows of recent
+# reporting windows, so partitioning by source and window start lets a merge
+# rewrite only the windows its batch touches.
+MERGE_PARTITIONS = ["source", "measure_start_date"]
+
 
 def orphan_provider_facts(facts: DataFrame, hospitals_raw: DataFrame) -> DataFrame:
     """Fact providers with no hospital row, with their curated fact counts."""
@@ -192,6 +197,12 @@ def merge_facts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merge_latest(current, batch, MERGE_KEYS, ["received_at", "raw_score"])
 
 
+def merge_facts_into(batch: DataFrame, table_path: str) -> None:
+    """Upsert a batch into the keyed fact table stored at ``table_path``."""
+    merge_into_partitions(batch, table_path, MERGE_KEYS, ["received_at", "raw_score"], None,
+                          MERGE_PARTITIONS)
+
+
 def latest_fact_view(keyed: DataFrame) -> DataFrame:
     """The keyed table with each winner's score curated by its source's rules."""
     score = (f"CASE WHEN source = 'effective_care' "

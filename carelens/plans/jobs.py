@@ -27,7 +27,7 @@ from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
-from carelens.sources.sinks import path_exists, refresh_table, write_table
+from carelens.sources.sinks import refresh_table, write_table
 from carelens.sources.tables import Extracts, LandedExtracts, read_table, table_scan
 
 
@@ -314,8 +314,7 @@ def trimmed_measure_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_fact_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
     """Merge a batch of raw fact rows into the keyed fact table at ``table_path``."""
-    current = read_table(spark, table_path) if path_exists(spark, table_path) else None
-    refresh_table(fr.merge_facts(current, batch), table_path)
+    fr.merge_facts_into(batch, table_path)
 
 
 def latest_fact_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from carelens.plans import facts as fr
 from carelens.plans import scorecard as sc
 from carelens.streaming.facts import (curate_stream, curated_rows, fact_stream, run_available,
                                       upsert_rows)
-from carelens.sources.sinks import path_exists, refresh_table
+from carelens.sources.sinks import refresh_table
 from carelens.sources.tables import read_table
 
 RAW_STREAM_COLUMNS = ["source", "provider_id", "measure_id", "score", "received_at",
@@ -96,8 +96,7 @@ def stream_latest_fact_merge(spark: SparkSession, care_dir: str, readmissions_di
     keyed = raw.select(*fr.MERGE_KEYS, "received_at", F.col("score").alias("raw_score"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        current = read_table(spark, table) if path_exists(spark, table) else None
-        refresh_table(fr.merge_facts(current, batch), table)
+        fr.merge_facts_into(batch, table)
 
     _start_batches(keyed, out_dir, "latest", apply, mode="append")
     return fr.latest_fact_view(read_table(spark, table))
