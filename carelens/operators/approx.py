@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from carelens.session import reliable_checkpoint
+
 
 def approx_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
                      names: list[str], accuracy: int = 10000) -> DataFrame:
@@ -74,8 +76,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float, error: float,
     """
     k = math.ceil(1 / error)
     summaries = (df.select(F.col(key).cast("string").alias("key"))
-                   .mapInPandas(_misra_gries(k), _SUMMARY)
-                   .checkpoint(eager=True))
+                   .mapInPandas(_misra_gries(k), _SUMMARY))
+    summaries = reliable_checkpoint(summaries)
     # The total row count is one number read from the per-partition totals;
     # the counters are merged by key in a shuffle, never in one task.
     total = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.session import reliable_checkpoint
+
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str],
                    carry: list[str] | None = None) -> DataFrame:
@@ -66,6 +68,6 @@ def merge_into_partitions(batch: DataFrame, table_path: str, keys: list[str],
             "(" + " AND ".join(f"`{c}` <=> {_sql_literal(v)}" for c, v in zip(partition_by, row))
             + ")" for row in touched)
         current = spark.read.parquet(table_path).where(match).select(*columns)
-    merged = merge_latest(current, batch, keys, order, carry).checkpoint(eager=True)
+    merged = reliable_checkpoint(merge_latest(current, batch, keys, order, carry))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(table_path))

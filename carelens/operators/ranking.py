@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.joins import bounded_broadcast
+from carelens.session import reliable_checkpoint
 
 
 def top_k(df: DataFrame, order: list[Column], k: int = 10) -> DataFrame:
@@ -51,7 +52,7 @@ def _sorted_and_tagged(df: DataFrame, sort: list[Column], partitions: int | None
     # The reliable checkpoint pins the range boundaries and the in-partition
     # order, so the counting pass and the numbering pass see the same rows
     # in the same places, and a lost executor re-reads instead of re-sorting.
-    return tagged.checkpoint(eager=True)
+    return reliable_checkpoint(tagged)
 
 
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",

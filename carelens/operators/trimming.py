@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.exact import ratio_units_sql, units_to_double_sql
 from carelens.operators.joins import bounded_broadcast
+from carelens.session import reliable_checkpoint
 
 MAX_PASSES = 1000
 
@@ -45,12 +46,11 @@ def trimmed_bounds(df: DataFrame, by: str, value: str = "score", width: float =
                    max_passes: int = MAX_PASSES) -> DataFrame:
     """Per group: kept and removed counts, min, max and exact mean of kept values."""
     hist = (df.groupBy(by, F.col(value).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_rows"))
-              .checkpoint(eager=True))
+              .agg(F.count(F.lit(1)).alias("_rows")))
+    hist = reliable_checkpoint(hist)
     totals = hist.groupBy(by).agg(F.sum("_rows").alias("_total"))
-    state = (totals.select(by, F.lit(None).cast("double").alias("_lo"),
-                           F.lit(None).cast("double").alias("_hi"))
-                   .checkpoint(eager=True))
+    state = reliable_checkpoint(totals.select(by, F.lit(None).cast("double").alias("_lo"),
+                                              F.lit(None).cast("double").alias("_hi")))
     state_join, _ = bounded_broadcast(state)
     inside = ("(_lo IS NULL OR CAST(_v AS DOUBLE) >= _lo) AND "
               "(_hi IS NULL OR CAST(_v AS DOUBLE) <= _hi)")
@@ -71,8 +71,8 @@ def trimmed_bounds(df: DataFrame, by: str, value: str = "score", width: float =
                               F.expr("CASE WHEN _lo IS NULL THEN _new_lo "
                                      "ELSE greatest(_lo, _new_lo) END").alias("_lo"),
                               F.expr("CASE WHEN _hi IS NULL THEN _new_hi "
-                                     "ELSE least(_hi, _new_hi) END").alias("_hi"))
-                      .checkpoint(eager=True))
+                                     "ELSE least(_hi, _new_hi) END").alias("_hi")))
+        state = reliable_checkpoint(state)
         state_join, _ = bounded_broadcast(state)
     final = _stats(hist.join(state_join, by).where(inside), by)
     mean = units_to_double_sql(ratio_units_sql("_s1", "_n", 0, 5), 5)

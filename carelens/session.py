@@ -75,3 +75,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder path under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/carelens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the files survive the loss of the executor
+    that wrote them, so later stages never recompute (or re-randomise) it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
