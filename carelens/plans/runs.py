@@ -52,13 +52,16 @@ def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> Dat
 
 
 def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str) -> DataFrame:
-    """One scheduled run: curated tables, the stored scorecard, the four reports.
+    """One scheduled run: curated tables (and the quarantine of rejected fact
+    rows beside them), the stored scorecard, the four reports.
 
     Every output is written under ``out_root``; the result lists each written
     table with its row count.
     """
     root = out_root.rstrip("/")
     build_curated(spark, extracts, f"{root}/curated").collect()
+    quarantine = refresh_table(cur.quarantine(extracts.effective_care, extracts.readmissions),
+                               f"{root}/curated/quarantine")
     curated = {name: read_table(spark, f"{root}/curated/{name}") for name in CURATED_TABLES}
     scores_path = refresh_table(
         sc.hospital_scores(sc.composite_score(curated["procedures"]), curated["hospitals"]),
@@ -75,6 +78,7 @@ def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str)
         "quality_survey_corr": sv.quality_survey_corr(scores, surveys),
     }
     paths = {name: f"{root}/curated/{name}" for name in CURATED_TABLES}
+    paths["quarantine"] = quarantine
     paths["hospital_scores"] = scores_path
     for name, report in reports.items():
         paths[name] = refresh_table(report, f"{root}/reports/{name}")
