@@ -49,14 +49,17 @@ def scoring_facts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def curated_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    """Provider dimension: id, name, state and numeric rating (lazy)."""
     return cur.curate_hospitals(Extracts(spark, root).hospital_general)
 
 
 def curated_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Measure lookup from id to description (lazy)."""
     return cur.curate_measures(Extracts(spark, root).measure_dates)
 
 
 def curated_surveys(spark: SparkSession, root: str) -> DataFrame:
+    """Survey base and consistency scores of rows having both (lazy)."""
     return cur.curate_surveys(Extracts(spark, root).survey_responses)
 
 
@@ -109,10 +112,12 @@ def score_parse_quarantine(spark: SparkSession, root: str,
 # Scorecard ----------------------------------------------------------------
 
 def scaled_quality_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality facts on the common 0-100 better-is-higher scale."""
     return sc.scaled_quality_facts(scoring_facts(spark, root))
 
 
 def composite_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider: quality mean over the configured measures, penalty, spread, final score."""
     return sc.composite_score(scoring_facts(spark, root))
 
 
@@ -130,77 +135,95 @@ def hospital_scores(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 def best_hospitals(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best scorecard rows, ranked."""
     return sc.best_hospitals(scorecard(spark, root))
 
 
 def hospital_rank_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every scorecard row with its national position."""
     return sc.hospital_rank_all(scorecard(spark, root))
 
 
 def top_hospitals_per_state(spark: SparkSession, root: str) -> DataFrame:
+    """The three best scorecard rows of every state."""
     return sc.top_hospitals_per_state(scorecard(spark, root))
 
 
 def state_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Exact mean and population deviation of the final score per state."""
     return sc.state_scores(scorecard(spark, root))
 
 
 def best_states(spark: SparkSession, root: str) -> DataFrame:
+    """The ten states with the highest mean final score, ranked."""
     return sc.best_states(state_scores(spark, root))
 
 
 def state_score_median(spark: SparkSession, root: str) -> DataFrame:
+    """Median final score and hospital count per state."""
     return sc.state_score_median(scorecard(spark, root))
 
 
 def scores_by_type_and_ownership(spark: SparkSession, root: str) -> DataFrame:
+    """Final-score mean and spread per hospital type and ownership."""
     return sc.scores_by_type_and_ownership(composite_score(spark, root),
                                            Extracts(spark, root).hospital_general)
 
 
 def measure_variability(spark: SparkSession, root: str) -> DataFrame:
+    """The ten measures varying most relative to their range, described."""
     return sc.measure_variability(curated_facts(spark, root), curated_measures(spark, root))
 
 
 def measure_variability_all(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and range-scaled deviation of every measure."""
     return sc.measure_variability_all(curated_facts(spark, root))
 
 
 def measure_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Measures reported by more than 100 distinct providers."""
     return sc.measure_coverage(curated_facts(spark, root), more_than=100)
 
 
 def missing_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Configured quality measures each provider did not report."""
     return sc.missing_measures(curated_facts(spark, root))
 
 
 def penalty_by_family(spark: SparkSession, root: str) -> DataFrame:
+    """Mortality and readmission penalties per provider, shown apart."""
     return sc.penalty_by_family(curated_facts(spark, root))
 
 
 def scaled_score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled quality facts per measure in ten bands."""
     return sc.scaled_score_histogram(scaled_quality_facts(spark, root))
 
 
 # Surveys ------------------------------------------------------------------
 
 def survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean survey score per provider with hospital name, rating and state."""
     return sv.survey_scores(curated_surveys(spark, root), curated_hospitals(spark, root))
 
 
 def top_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best mean survey scores."""
     return sv.top_survey_scores(survey_scores(spark, root))
 
 
 def rating_survey_corr(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of star rating (unrated as 0) and survey score."""
     return sv.rating_survey_corr(survey_scores(spark, root))
 
 
 def rating_survey_corr_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Rating/survey correlation and hospital count per state."""
     return sv.rating_survey_corr_by_state(survey_scores(spark, root))
 
 
 def state_survey_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and spread of survey scores per state."""
     return sv.state_survey_scores(survey_scores(spark, root))
 
 
@@ -211,10 +234,12 @@ def quality_survey_corr(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def scorecard_survey_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Final score and survey score of every matching provider pair."""
     return sv.scorecard_survey_pairs(scorecard(spark, root), survey_scores(spark, root))
 
 
 def survey_quality_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line of survey score on final score."""
     return sv.survey_quality_regression(scorecard(spark, root), survey_scores(spark, root))
 
 
@@ -232,83 +257,103 @@ def _raw(spark: SparkSession, root: str):
 
 
 def facts_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Curated facts keeping the state text of their own raw row."""
     return cur.facts_with_state(*_raw(spark, root))
 
 
 def orphan_provider_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact providers with no hospital row, with fact counts."""
     return fr.orphan_provider_facts(curated_facts(spark, root),
                                     Extracts(spark, root).hospital_general)
 
 
 def unlisted_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Fact measures missing from the measure list, with fact counts."""
     return fr.unlisted_measures(curated_facts(spark, root), Extracts(spark, root).measure_dates)
 
 
 def repeated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw fact rows delivered more than once, per source."""
     return fr.repeated_fact_rows(*_raw(spark, root))
 
 
 def hospital_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Provider ids listed more than once in the hospital extract."""
     return fr.hospital_duplicate_ids(Extracts(spark, root).hospital_general)
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, late rows and arrival span per source and measure."""
     return fr.late_arrival_report(*_raw(spark, root))
 
 
 def provider_measure_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per source and distinct measures per provider."""
     return fr.provider_measure_counts(*_raw(spark, root))
 
 
 def facts_with_hospital(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated fact with its hospital's name and state."""
     return fr.facts_with_hospital(curated_facts(spark, root), curated_hospitals(spark, root))
 
 
 def facts_with_measure_name(spark: SparkSession, root: str) -> DataFrame:
+    """Every curated fact with its measure's description."""
     return fr.facts_with_measure_name(curated_facts(spark, root), curated_measures(spark, root))
 
 
 def state_measure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Facts, mean, spread and range per state and measure."""
     return fr.state_measure_profile(facts_by_state(spark, root))
 
 
 def measure_coverage_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reporting providers per state and measure."""
     return fr.measure_coverage_by_state(facts_by_state(spark, root))
 
 
 def measure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Count, exact sums and range of every measure's scores."""
     return fr.measure_profile(curated_facts(spark, root))
 
 
 def measure_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, maximum and range of every measure's scores."""
     return fr.measure_bounds(curated_facts(spark, root))
 
 
 def readmission_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readmission rows more than three deviations from their measure's mean."""
     return fr.readmission_outliers(curate_readmissions(spark, root))
 
 
 def measure_pair_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of provider means for every pair of measures."""
     return fr.measure_pair_correlation(curated_facts(spark, root))
 
 
 def approx_measure_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct providers per measure (HyperLogLog)."""
     return fr.approx_measure_coverage(curated_facts(spark, root))
 
 
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile per measure."""
     return fr.approx_score_quantiles(curated_facts(spark, root))
 
 
 def approx_final_score_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate national deciles of the final score."""
     return fr.approx_final_score_deciles(scorecard(spark, root))
 
 
 def approx_heavy_reporters(spark: SparkSession, root: str) -> DataFrame:
+    """Providers holding more than 1% of raw fact rows, in one bounded pass."""
     return fr.approx_heavy_reporters(*_raw(spark, root))
 
 
 def trimmed_measure_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Per-measure bounds after iteratively trimming 3-deviation outliers."""
     return fr.trimmed_measure_bounds(curated_facts(spark, root))
 
 
@@ -352,11 +397,13 @@ def land_and_register(spark: SparkSession, files: dict[str, str],
 # Models -----------------------------------------------------------------------
 
 def hospital_peer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Peer group of every hospital from its scaled quality profile."""
     return md.hospital_peer_clusters(scaled_quality_facts(spark, root),
                                      curated_hospitals(spark, root))
 
 
 def rating_from_measures_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted star rating for every unrated hospital."""
     facts = curated_facts(spark, root)
     penalties = facts.where(F.col("measure_id").isin(list(sc.HOSPITAL_PRESET.penalties)))
     return md.rating_from_measures_model(sc.scaled_quality_facts(facts), penalties,
@@ -364,6 +411,7 @@ def rating_from_measures_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_bootstrap_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Bootstrap interval of every scorecard row's rank."""
     return md.rank_bootstrap_intervals(curated_facts(spark, root),
                                        curated_hospitals(spark, root))
 
@@ -482,10 +530,12 @@ def scaled_measures(spark: SparkSession, root: str, higher: bool = True) -> Data
 
 
 def scaled_higher_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled facts of the higher-is-better measures."""
     return scaled_measures(spark, root, higher=True)
 
 
 def scaled_lower_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled facts of the lower-is-better measures."""
     return scaled_measures(spark, root, higher=False)
 
 
