@@ -186,18 +186,33 @@ def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> Da
     return _finish_composite(_per_provider(rows, spec, None), spec)
 
 
+def spec_bounds_from_counts(counts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET
+                            ) -> DataFrame:
+    """Bounds (``measure_id, _lo, _hi``) of the spec's scaled measures in a histogram."""
+    return (counts.where(F.col("measure_id").isin(list(spec.scaled)))
+                  .groupBy("measure_id")
+                  .agg(F.min("score").alias("_lo"), F.max("score").alias("_hi")))
+
+
 def composite_from_counts(counts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
-                          weight: str = "rows", group: list[str] | None = None) -> DataFrame:
+                          weight: str = "rows", group: list[str] | None = None,
+                          bounds: DataFrame | None = None) -> DataFrame:
     """``composite_score`` from a histogram (provider_id, measure_id, score, rows).
 
     The histogram is the compact state of a scorecard kept current as facts
     arrive: it has one row per distinct score of a provider and measure, and
     rescoring it gives exactly the scores of the facts it counts. ``group``
     names extra key columns (such as a resampling replicate) scored apart.
+    ``bounds`` (from ``spec_bounds_from_counts`` over the whole histogram)
+    lets a caller rescore a subset of providers against the full bounds.
     """
     used = counts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
-    rows = _treated_rows(used, _spec_bounds(counts, spec, group), spec, keep=[weight],
-                         group=group)
+    if bounds is None:
+        bounds = _spec_bounds(counts, spec, group)
+    else:
+        # At most one row per scaled measure of the spec.
+        bounds = F.broadcast(bounds)
+    rows = _treated_rows(used, bounds, spec, keep=[weight], group=group)
     return _finish_composite(_per_provider(rows, spec, weight, group), spec, group)
 
 

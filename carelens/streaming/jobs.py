@@ -17,7 +17,8 @@ from carelens.plans import facts as fr
 from carelens.plans import scorecard as sc
 from carelens.streaming.facts import (curate_stream, curated_rows, fact_stream, run_available,
                                       upsert_rows)
-from carelens.sources.sinks import refresh_table
+from carelens.session import reliable_checkpoint
+from carelens.sources.sinks import path_exists, refresh_table
 from carelens.sources.tables import read_table
 
 RAW_STREAM_COLUMNS = ["source", "provider_id", "measure_id", "score", "received_at",
@@ -134,11 +135,14 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
 
     Streaming state is a histogram of curated scorecard facts per provider,
     measure and score. After every batch the histogram is upserted and the
-    scorecard recomputed from it, so a batch that moves a measure's bounds
-    rescales the earlier rows of that measure too. The histogram grows with
-    distinct scores per provider and measure, not with the number of rows.
+    providers the batch can change are rescored against the bounds of the
+    whole histogram: the batch's own providers, plus every provider of a
+    measure whose bounds moved, since moved bounds rescale earlier rows too.
+    The histogram grows with distinct scores per provider and measure, not
+    with the number of rows.
     """
     hist_table = f"{out_dir}/scorecard_counts"
+    bounds_table = f"{out_dir}/scorecard_bounds"
     score_table = f"{out_dir}/composite_score"
     rows = curated_rows(raw_fact_stream(spark, care_dir, readmissions_dir, max_files))
     counts = (rows.where("curated_score IS NOT NULL")
@@ -148,8 +152,25 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         upsert_rows(spark, batch, hist_table, ["provider_id", "measure_id", "score"])
-        refresh_table(sc.composite_from_counts(read_table(spark, hist_table), spec),
-                      score_table)
+        hist = read_table(spark, hist_table)
+        bounds = reliable_checkpoint(sc.spec_bounds_from_counts(hist, spec))
+        if not (path_exists(spark, score_table) and path_exists(spark, bounds_table)):
+            refresh_table(sc.composite_from_counts(hist, spec, bounds=bounds), score_table)
+            refresh_table(bounds, bounds_table)
+            return
+        old = read_table(spark, bounds_table)
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in ("measure_id", "_lo", "_hi")]
+        # One row per scaled measure of the spec whose bounds changed.
+        moved = (bounds.alias("n").join(old.alias("o"), same, "left_anti")
+                       .select("measure_id"))
+        affected = (batch.select("provider_id")
+                         .unionByName(hist.join(moved, "measure_id", "left_semi")
+                                          .select("provider_id"))
+                         .distinct())
+        subset = hist.join(affected, "provider_id", "left_semi")
+        upsert_rows(spark, sc.composite_from_counts(subset, spec, bounds=bounds),
+                    score_table, ["provider_id"])
+        refresh_table(bounds, bounds_table)
 
     _start_batches(counts, out_dir, "composite", apply)
     return read_table(spark, score_table)
