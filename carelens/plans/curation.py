@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.text import VOLUME_BAND_CODES, parse_rating_sql, parse_score_sql
+from carelens.operators.filters import filter_not_null, project_rename
 
 FACT_COLUMNS = ["provider_id", "measure_id", "score"]
 
@@ -20,14 +21,21 @@ FACT_COLUMNS = ["provider_id", "measure_id", "score"]
 SOURCE_LABELS = {"effective_care": VOLUME_BAND_CODES, "readmissions": None}
 
 
-def curated_score_sql(source: str, raw_score: str = "score") -> str:
-    """The curated score of a fact source, as Spark SQL text."""
-    return parse_score_sql(raw_score, SOURCE_LABELS[source])
+def curated_score_sql(source: str, raw_score: str = "score", labels=None) -> str:
+    """The curated score of a fact source, as Spark SQL text.
+
+    ``labels`` replaces the care extract's volume-band map, for example with
+    a fourth level: ``(("Very High", "4"), ("Low", "1"), ("Medium", "2"),
+    ("High", "3"))``.
+    """
+    if labels is None:
+        labels = SOURCE_LABELS[source]
+    return parse_score_sql(raw_score, labels)
 
 
-def curated_score(source: str, raw_score: str = "score"):
+def curated_score(source: str, raw_score: str = "score", labels=None):
     """The curated score expression for a fact source."""
-    return F.expr(curated_score_sql(source, raw_score))
+    return F.expr(curated_score_sql(source, raw_score, labels))
 
 
 def curate_hospitals(raw: DataFrame) -> DataFrame:
@@ -42,11 +50,11 @@ def curate_hospitals(raw: DataFrame) -> DataFrame:
 
 def curate_measures(raw: DataFrame) -> DataFrame:
     """Measure lookup from id to description, one row per listed window."""
-    return raw.select("measure_id", F.col("measure_name").alias("name"))
+    return project_rename(raw, {"measure_id": "measure_id", "measure_name": "name"})
 
 
 def curate_fact_source(raw: DataFrame, source: str, keep=(),
-                       keep_unparsed: bool = False) -> DataFrame:
+                       keep_unparsed: bool = False, labels=None) -> DataFrame:
     """Typed facts of one source; rows whose score does not parse are dropped.
 
     With ``keep_unparsed`` those rows stay with a NULL score. Consumers whose
@@ -54,13 +62,15 @@ def curate_fact_source(raw: DataFrame, source: str, keep=(),
     filter would otherwise be pushed below the projection and parse every
     score twice.
     """
-    typed = raw.select("provider_id", "measure_id", curated_score(source).alias("score"), *keep)
-    return typed if keep_unparsed else typed.where("score IS NOT NULL")
+    typed = raw.select("provider_id", "measure_id",
+                       curated_score(source, labels=labels).alias("score"), *keep)
+    return typed if keep_unparsed else filter_not_null(typed, "score")
 
 
-def curate_effective_care(raw: DataFrame) -> DataFrame:
-    """Process-of-care facts: volume bands become codes 1-3, scores whole numbers."""
-    return curate_fact_source(raw, "effective_care")
+def curate_effective_care(raw: DataFrame, labels=None) -> DataFrame:
+    """Process-of-care facts: volume bands become codes 1-3 (or ``labels``),
+    scores whole numbers."""
+    return curate_fact_source(raw, "effective_care", labels=labels)
 
 
 def curate_readmissions(raw: DataFrame) -> DataFrame:
@@ -82,7 +92,7 @@ def curate_surveys(raw: DataFrame) -> DataFrame:
                 F.col("provider_number").alias("provider_id"),
                 F.expr(parse_score_sql("hcahps_base_score")).alias("base_score"),
                 F.expr(parse_score_sql("hcahps_consistency_score")).alias("consistency_score"))
-            .where("base_score IS NOT NULL AND consistency_score IS NOT NULL"))
+            .transform(lambda df: filter_not_null(df, "base_score", "consistency_score")))
 
 
 def facts_with_state(care: DataFrame, readmissions: DataFrame) -> DataFrame:

@@ -49,8 +49,15 @@ def top_survey_scores(scores: DataFrame, k: int = 10) -> DataFrame:
 RATING_OR_ZERO = "coalesce(rating, 0)"
 
 
-def rating_survey_corr(scores: DataFrame) -> DataFrame:
-    """Correlation of star rating (unrated counts as 0) and survey score, 3 places."""
+def rating_survey_corr(scores: DataFrame, unrated_as_zero: bool = True) -> DataFrame:
+    """Correlation of star rating and survey score, 3 places.
+
+    By default an unrated hospital (NULL rating) counts as rating 0, as the
+    curated rating does for 'Not Available'; ``unrated_as_zero=False`` leaves
+    hospitals without a 1-5 rating out instead.
+    """
+    if not unrated_as_zero:
+        scores = scores.where(F.col("rating").between(1, 5))
     return scores.agg(F.expr(f"round({pearson_sql(RATING_OR_ZERO, 'score')}, 3)")
                       .alias("correlation"))
 

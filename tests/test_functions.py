@@ -77,3 +77,25 @@ def test_correlation_skips_incomplete_pairs_and_guards_constants(spark):
     assert constant.agg(F.expr(pearson_sql("x", "y"))).first()[0] is None
     single = spark.createDataFrame([(1.0, 2.0)], "x double, y double")
     assert single.agg(F.expr(pearson_sql("x", "y"))).first()[0] is None
+
+
+def test_four_level_volume_bands(spark):
+    from carelens.plans.curation import curate_effective_care
+    from carelens.schemas import raw_schema, RAW_COLUMNS
+    # Made-up care rows with volume-band labels.
+    rows = [tuple({"provider_id": "p", "measure_id": "EDV", "score": s}.get(c)
+                  for c in RAW_COLUMNS["effective_care"])
+            for s in ["Low (a)", "Very High (b)", "High (c)"]]
+    df = spark.createDataFrame(rows, raw_schema("effective_care"))
+    four = (("Very High", "4"), ("Low", "1"), ("Medium", "2"), ("High", "3"))
+    assert sorted(int(r.score) for r in curate_effective_care(df).collect()) == [1, 3]
+    assert sorted(int(r.score) for r in curate_effective_care(df, four).collect()) == [1, 3, 4]
+
+
+def test_rating_correlation_can_leave_unrated_out(spark):
+    from carelens.plans.surveys import rating_survey_corr
+    # Made-up survey scores: the unrated hospital would pull the correlation.
+    df = spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 30.0), (None, 90.0)],
+                               "rating int, score double")
+    assert rating_survey_corr(df, unrated_as_zero=False).first().correlation == 1.0
+    assert rating_survey_corr(df).first().correlation < 0
