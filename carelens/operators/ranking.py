@@ -46,6 +46,10 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
 def _sorted_and_tagged(df: DataFrame, sort: list[Column], partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning samples its input in a job of its own before the
+    # shuffle; materialising the input first keeps a derived input (such as
+    # a scorecard computed from all facts) from being computed twice.
+    df = reliable_checkpoint(df)
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
     tagged = (ranged.withColumn("_part", F.spark_partition_id())
                     .withColumn("_mid", F.monotonically_increasing_id()))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -82,6 +83,13 @@ def reliable_checkpoint(df):
 
     Unlike a local checkpoint, the files survive the loss of the executor
     that wrote them, so later stages never recompute (or re-randomise) it.
+    An eager checkpoint runs one job to evaluate the rows and a second one to
+    write them; persisting in between lets the write read the evaluated rows
+    instead of computing the input again.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
