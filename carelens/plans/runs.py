@@ -23,6 +23,26 @@ from carelens.sources.tables import Extracts, read_table
 
 CURATED_TABLES = ("hospitals", "measures", "procedures", "surveys")
 
+# Declared schemas of the curated tables, used when reading them back so
+# that partition values are never type-inferred.
+CURATED_SCHEMAS = {
+    "hospitals": "provider_id string, name string, state string, rating decimal(1,0)",
+    "measures": "measure_id string, name string",
+    "procedures": "provider_id string, measure_id string, score decimal(10,0)",
+    "surveys": "provider_id string, base_score decimal(10,0), consistency_score decimal(10,0)",
+}
+
+# The curated fact table is stored in one folder per measure: the scorecard
+# and per-measure reports then read only the measures they filter on.
+PARTITIONS = {"procedures": ["measure_id"]}
+
+
+def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A curated table stored by ``build_curated``, with its declared columns."""
+    schema = CURATED_SCHEMAS[name]
+    columns = [c.split()[0] for c in schema.split(", ")]
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}").select(*columns)
+
 
 def _counts(spark: SparkSession, paths: dict[str, str], name: str = "table_name") -> DataFrame:
     """One row per stored table: its name and the rows read back from it."""
@@ -47,7 +67,7 @@ def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> Dat
     root = out_root.rstrip("/")
     paths = {}
     for name, plan in curated_plans(extracts).items():
-        paths[name] = refresh_table(plan, f"{root}/{name}")
+        paths[name] = refresh_table(plan, f"{root}/{name}", partition_by=PARTITIONS.get(name))
     return _counts(spark, paths)
 
 
@@ -62,7 +82,7 @@ def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str)
     build_curated(spark, extracts, f"{root}/curated").collect()
     quarantine = refresh_table(cur.quarantine(extracts.effective_care, extracts.readmissions),
                                f"{root}/curated/quarantine")
-    curated = {name: read_table(spark, f"{root}/curated/{name}") for name in CURATED_TABLES}
+    curated = {name: read_curated(spark, f"{root}/curated", name) for name in CURATED_TABLES}
     scores_path = refresh_table(
         sc.hospital_scores(sc.composite_score(curated["procedures"]), curated["hospitals"]),
         f"{root}/hospital_scores")

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from carelens.plans import jobs
-from carelens.plans.runs import CURATED_TABLES, register_landed
+from carelens.plans.runs import CURATED_TABLES, read_curated, register_landed
 from carelens.schemas import RAW_COLUMNS
 from carelens.sources.csv import land_extracts, read_raw
 from carelens.sources.sinks import TableExistsError, write_table
@@ -93,5 +93,6 @@ def test_build_curated_rerun_and_restart_give_one_clean_run(spark):
     assert {name for name, _ in first} == set(CURATED_TABLES)
     expected = jobs.curated_facts(spark, root).count()
     assert dict(first)["procedures"] == expected
-    assert read_table(spark, os.path.join(out, "procedures")).exceptAll(
-        jobs.curated_facts(spark, root)).count() == 0
+    stored = read_curated(spark, out, "procedures")
+    assert stored.exceptAll(jobs.curated_facts(spark, root)).count() == 0
+    assert jobs.curated_facts(spark, root).exceptAll(stored).count() == 0
