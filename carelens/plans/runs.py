@@ -36,6 +36,20 @@ CURATED_SCHEMAS = {
 # and per-measure reports then read only the measures they filter on.
 PARTITIONS = {"procedures": ["measure_id"]}
 
+# Before a partitioned write the rows are range-partitioned on the folder
+# column and then these columns: each write task holds one or two measures
+# (few files per folder instead of one per task and measure), and a measure
+# with a large share of the rows is split over many tasks by provider.
+CLUSTER_WITHIN = {"procedures": ["provider_id"]}
+
+
+def _laid_out(plan: DataFrame, name: str) -> DataFrame:
+    if name not in PARTITIONS:
+        return plan
+    spark = plan.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return plan.repartitionByRange(n, *PARTITIONS[name], *CLUSTER_WITHIN.get(name, []))
+
 
 def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A curated table stored by ``build_curated``, with its declared columns."""
@@ -67,7 +81,8 @@ def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> Dat
     root = out_root.rstrip("/")
     paths = {}
     for name, plan in curated_plans(extracts).items():
-        paths[name] = refresh_table(plan, f"{root}/{name}", partition_by=PARTITIONS.get(name))
+        paths[name] = refresh_table(_laid_out(plan, name), f"{root}/{name}",
+                                    partition_by=PARTITIONS.get(name))
     return _counts(spark, paths)
 
 
