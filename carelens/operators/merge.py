@@ -68,6 +68,12 @@ def merge_into_partitions(batch: DataFrame, table_path: str, keys: list[str],
             "(" + " AND ".join(f"`{c}` <=> {_sql_literal(v)}" for c, v in zip(partition_by, row))
             + ")" for row in touched)
         current = spark.read.parquet(table_path).where(match).select(*columns)
-    merged = reliable_checkpoint(merge_latest(current, batch, keys, order, carry))
+    merged = merge_latest(current, batch, keys, order, carry)
+    # Range-partition on the folder columns and the remaining keys so each
+    # write task holds few partitions (few files per folder) while a large
+    # partition is still split over many tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rest = [k for k in keys if k not in partition_by]
+    merged = reliable_checkpoint(merged.repartitionByRange(n, *partition_by, *rest))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).parquet(table_path))
