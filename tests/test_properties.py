@@ -67,3 +67,22 @@ def test_ratio_rounding_matches_decimal_half_up(spark, pairs):
                                                       rounding=ROUND_HALF_UP) * 100000)
                 for n, d in pairs]
     assert got == expected
+
+
+def test_ranks_are_exact_when_a_hot_group_spans_partitions(spark):
+    from carelens.operators.ranking import global_rank, rank_within_groups
+    # Made-up rows: group "hot" holds a third of them, with repeated values.
+    rows = [("hot" if i % 3 == 0 else f"g{i % 11}", float((i * 37) % 101), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, v double, id int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {r.id: (r.rank, r.group_rows) for r in
+           rank_within_groups(df, ["grp"], order, partitions=7).collect()}
+    by_group = {}
+    for g, v, i in rows:
+        by_group.setdefault(g, []).append((-v, i))
+    for g, items in by_group.items():
+        for pos, (_, i) in enumerate(sorted(items), start=1):
+            assert got[i] == (pos, len(items))
+    overall = {r.id: r.rank for r in global_rank(df, order, partitions=5).collect()}
+    expected = {i: pos for pos, (_, i) in enumerate(sorted((-v, i) for _, v, i in rows), start=1)}
+    assert overall == expected
