@@ -45,3 +45,18 @@ def test_measure_lookup_is_broadcast(spark):
                                  "measure_pair_correlation", "readmission_outliers"])
 def test_no_python_in_row_paths(spark, job):
     assert "EvalPython" not in _plan(getattr(jobs, job)(spark, release("sf0.001")))
+
+
+def test_fact_rows_are_not_shuffled_to_meet_hospitals(spark):
+    plan = _plan(jobs.facts_with_hospital(spark, release("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_scorecard_prunes_stored_measure_partitions(spark):
+    import tempfile
+    from carelens.plans import scorecard as sc
+    from carelens.plans.runs import read_curated
+    out = tempfile.mkdtemp(prefix="run-plan-", dir="/tmp")
+    jobs.build_curated(spark, release("sf0.001"), out).collect()
+    plan = _plan(sc.composite_score(read_curated(spark, out, "procedures")))
+    assert "PartitionFilters: [measure_id" in plan or "PartitionFilters: [isnotnull(measure_id" in plan
