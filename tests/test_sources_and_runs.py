@@ -96,3 +96,13 @@ def test_build_curated_rerun_and_restart_give_one_clean_run(spark):
     stored = read_curated(spark, out, "procedures")
     assert stored.exceptAll(jobs.curated_facts(spark, root)).count() == 0
     assert jobs.curated_facts(spark, root).exceptAll(stored).count() == 0
+
+
+def test_stored_scorecard_needs_a_refresh_to_be_replaced(spark):
+    root = release("sf0.001")
+    out = _fresh("scorecard")
+    first = jobs.hospital_scores(spark, root, out_dir=out).count()
+    with pytest.raises(TableExistsError):
+        jobs.hospital_scores(spark, root, out_dir=out)
+    assert jobs.hospital_scores(spark, root, out_dir=out, refresh=True).count() == first
+    assert sorted(os.listdir(out)) == ["hospital_scores"]
