@@ -16,6 +16,8 @@ length, in Spark: no task sees more than one block of one length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,41 +37,79 @@ GRID = 16
 BLOCK_ROWS = 100_000
 
 
-class ChunkTokens(dict):
-    """Token ids of text chunks, as little-endian unsigned 32-bit numbers.
+class WordTokens(dict):
+    """Token ids of words, as little-endian unsigned 32-bit numbers.
 
-    The tokenizer splits at white space and drops it, so a text's ids are those
-    of its chunks in a row. Chunks recur; they are remembered up to a number of
-    bytes.
+    The tokenizer cuts a text into words, marks and digits and merges each on
+    its own, so a text's ids are those of its words in a row. Words recur; the
+    first ones seen are remembered.
+
+    Western European texts are cut here, by the tokenizer's own pattern, and
+    only its merging step runs. Others take the whole way, chunk by chunk: it
+    drops white space and never joins what that separates.
     """
 
-    LIMIT = 64 << 20
+    LIMIT = 700_000
+    PLAIN = re.compile(r"[ \t\n\v\f\r!-~À-ÖØ-öø-ÿ]*")
+    #: What stands apart from the letters around it, and a run of such things.
+    APART = re.compile(r"('(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9ß-öø-ÿ]+)")
+    RUN = re.compile(r"[!-/:-@\[-`{-~0-9]+")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.held = 0
+        self.chunks: dict[bytes, bytes] = {}
+        self.runs: dict[str, str] = {}
+        # Byte-level models spell each byte as a printable character.
+        letters = "".join(ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0]
+                          for c in map(chr, range(0xC0, 0x100)))
+        self.spelling = {0xC3: letters[0]} | {0x80 + k: letters[2 * k + 1] for k in range(64)}
+
+    def __missing__(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(self.spelling)
+        found = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) < self.LIMIT:
+            self[word] = ids
+        return ids
+
+    def chunk(self, chunk: bytes) -> bytes:
+        ids = self.chunks.get(chunk)
+        if ids is None:
+            found = self.tokenizer.encode(chunk.decode("utf-8"), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+            if len(self.chunks) < self.LIMIT // 10:
+                self.chunks[chunk] = ids
+        return ids
+
+    def spaced(self, match: re.Match) -> str:
+        """A run of marks and digits with spaces where words end; most runs recur."""
+        run = match[0]
+        out = self.runs.get(run)
+        if out is None:
+            out = self.APART.sub(r" \1 ", run)
+            if len(self.runs) < self.LIMIT // 10:
+                self.runs[run] = out
+        return out
 
     def encode(self, text: str | None) -> bytes:
-        chunks = text.encode("utf-8", "replace").split() if text else []
-        missing = [c for c in set(chunks) if c not in self]
-        if missing:
-            if self.held > self.LIMIT:
-                self.clear()
-                self.held, missing = 0, list(set(chunks))
-            found = self.tokenizer.encode_batch([c.decode("utf-8") for c in missing], add_special_tokens=False)
-            for chunk, encoding in zip(missing, found):
-                self[chunk] = ids = np.array(encoding.ids, "<u4").tobytes()
-                self.held += len(chunk) + len(ids) + 150
-        return b"".join(map(self.__getitem__, chunks))
+        if not text:
+            return b""
+        if self.PLAIN.fullmatch(text) and "<|" not in text:
+            text = text.lower()
+            # Only an apostrophe can take letters along.
+            text = self.APART.sub(r" \1 ", text) if "'" in text else self.RUN.sub(self.spaced, text)
+            return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.chunk, text.encode("utf-8", "replace").split()))
 
 
 @lru_cache(maxsize=1)
-def _chunk_tokens(path: str) -> ChunkTokens:
+def _word_tokens(path: str) -> WordTokens:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-    return ChunkTokens(path)
+    return WordTokens(path)
 
 
 PIECES = "id {}, start long, length long, ids_crc32 long, doc_tokens long"
@@ -86,7 +126,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKE
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _chunk_tokens(tokenizer_path)
+        tokens = _word_tokens(tokenizer_path)
         for batch in batches:
             of, rows, ids = [], [], []
             for k, text in enumerate(batch.column(1).to_pylist()):
