@@ -7,10 +7,12 @@ of the 32 bands of 4 components once in twenty million times.
 
 Buckets can hold a large part of the corpus, so pairs are never enumerated.
 In each round a few members of a bucket, its hubs, are compared with the rest;
-links that verify join documents into classes. Members of a bucket's largest
-class need no comparison with each other, so only those outside it go on to be
-hubs, in rounds of growing width, until none is left. Every pair of different
-classes in a bucket has then been compared through one of its ends.
+links that verify join documents into classes. A bucket is settled once it
+holds one class or all its members have been hubs, as in every bucket of up to
+nine documents after the first round. Larger buckets get new hubs, picked at
+random, until a round adds less than a hundredth to the documents joined. A pair
+at the threshold meets in 13 buckets on average; it can only be missed if all of
+them are large and no chain of other links joins its ends.
 
 Comparison starts with short sketches, which rule out most pairs within the
 join; the texts of the others are fetched and their shingle bags compared.
@@ -20,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,14 @@ from pyspark.sql import functions as F
 
 from carelens.llm.components import connected_components
 from carelens.llm.storage import Workspace
-from carelens.llm.weighted_minhash import band_keys, shingles, signatures, similarity, sketches
+from carelens.llm.weighted_minhash import band_keys, numbered, shingles, signatures, similarity, sketches
 
 THRESHOLD = 0.8
 COMPONENTS, BAND_ROWS = 128, 4
-#: Hubs per bucket in the first round, and how much wider each next round is.
-HUBS, WIDER = 8, 16
+#: Members of a bucket that are compared with all others in one round.
+HUBS = 8
+#: Rounds end when the last one added no more than this part of the joined documents.
+LEAST_GAIN = 0.01
 #: Shingles whose signatures are computed at once.
 _SHINGLES_AT_ONCE = 200_000
 
@@ -78,19 +81,23 @@ def most_different_bits(threshold: float) -> int:
 
 def verified(pairs: DataFrame, docs: DataFrame, threshold: float, work: Workspace) -> DataFrame:
     """The ``pairs`` (a, b) of ids whose shingle bags are similar enough."""
-    ids = work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
-    texts = work.save(docs.join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bags = [numbered(shingles(text.as_py())).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary())], ["id", "bag"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bag = lru_cache(maxsize=64)(lambda text: np.sort(shingles(text)))
         for batch in batches:
-            close = [similarity(bag(x), bag(y)) >= threshold
-                     for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            close = [similarity(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) >= threshold
+                     for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    with_texts = (pairs.join(texts.withColumnsRenamed({"id": "b", "text": "y"}), "b")
-                       .join(texts.withColumnsRenamed({"id": "a", "text": "x"}), "a"))
-    return work.save(with_texts.select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "links")
+    ids = work.save(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "candidates")
+    bags = work.save(docs.join(ids, "id", "left_semi").dropDuplicates(["id"])
+                         .mapInArrow(pack, "id long, bag binary"), "bags")
+    with_bags = (pairs.join(bags.withColumnsRenamed({"id": "b", "bag": "y"}), "b")
+                      .join(bags.withColumnsRenamed({"id": "a", "bag": "x"}), "a"))
+    return work.save(with_bags.select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
@@ -112,34 +119,34 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     members = work.save(keys.join(shared, "key").join(texts.select("id", "sketch"), "id")
                             .withColumns({"class": F.col("id"), "done": F.lit(False)}), "members")
 
-    links, classes, width = None, None, HUBS
+    links, classes, joined, turn = None, None, 0, 0
     different = "aggregate(zip_with(sketch, hub_sketch, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)"
     while True:
-        parts = members.groupBy("key", "class").agg(F.count(F.lit(1)).alias("n"))
-        largest = work.save(parts.groupBy("key").agg(
-            F.max(F.struct("n", "class")).alias("top"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-            .select("key", F.col("top.class").alias("largest")), "largest")
-        outside = members.join(largest, "key").where("class != largest AND NOT done")
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-        hubs = work.save(outside.withColumn("turn", turn).where(F.col("turn") <= width).select(
+        mixed = members.groupBy("key").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+        members = members.join(mixed.select("key"), "key", "left_semi")
+        order = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id"))
+        hubs = work.save(members.where("NOT done").withColumn("turn", order).where(F.col("turn") <= HUBS).select(
             "key", F.col("id").alias("hub"), F.col("class").alias("hub_class"),
             F.col("sketch").alias("hub_sketch")), "hubs")
         if hubs.isEmpty():
             break
-        pairs = work.save(members.join(hubs, "key").where("NOT done AND class != hub_class")
+        pairs = work.save(members.join(hubs, "key").where("class != hub_class")
                                  .where(f"{different} <= {most_different_bits(threshold)}")
                                  .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
                                  .distinct(), "pairs")
         found = verified(pairs, docs, threshold, work)
         links = found if links is None else links.union(found)
         classes = connected_components(links, work)
+        # Each document but the first of its class has a row, so rows count joins.
+        before, joined, turn = joined, classes.count(), turn + 1
+        if joined - before <= LEAST_GAIN * joined:
+            break
         used = hubs.select("key", F.col("hub").alias("id"), F.lit(True).alias("used"))
         members = work.save(
-            members.join(largest.select("key"), "key", "left_semi").join(used, ["key", "id"], "left")
+            members.join(used, ["key", "id"], "left")
                    .join(classes.withColumnRenamed("node", "id"), "id", "left")
                    .select("id", "key", "sketch", F.coalesce("component", "id").alias("class"),
                            (F.col("done") | F.col("used").isNotNull()).alias("done")), "members")
-        width *= WIDER
 
     named = texts.select("digest", "id")
     if classes is not None:

@@ -183,16 +183,17 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return (bits << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64).view(np.int64)
 
 
+def numbered(bag: np.ndarray) -> np.ndarray:
+    """The bag as a sorted set: equal shingles differ by their number of occurrence."""
+    bag = np.sort(bag)
+    turn = np.arange(len(bag)) - np.searchsorted(bag, bag)
+    return np.sort(mix(bag + turn.astype(np.uint64) * _GOLDEN))
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two bags; 0 if either is empty."""
+    """Weighted Jaccard similarity of two ``numbered`` bags; 0 if either is empty."""
     if not len(a) or not len(b):
         return 0.0
-    both = _overlap(np.sort(a), np.sort(b))
-    return both / (len(a) + len(b) - both)
-
-
-def _overlap(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the multiset intersection of two sorted arrays."""
-    values, counts = np.unique(a, return_counts=True)
-    here = np.searchsorted(b, values, "right") - np.searchsorted(b, values, "left")
-    return int(np.minimum(counts, here).sum())
+    merged = np.sort(np.concatenate((a, b)))
+    both = int(np.count_nonzero(merged[1:] == merged[:-1]))
+    return both / (len(merged) - both)
