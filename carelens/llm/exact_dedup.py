@@ -103,7 +103,7 @@ def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
     """
     judged = Workspace(docs.sparkSession, "drop-copies").save(
         deduplicate(docs, index, id_col, text_col), "judged")
-    names = [f"_copy_{i}" for i in range(2)]
+    names = [f"_dedup_{i}" for i in range(2)]
     gone = judged.where(~F.col("kept")).select(F.col(id_col).alias(names[0]),
                                                F.col("text_sha256").alias(names[1]))
     stay = judged.where("kept").select(F.col(id_col).alias(names[0]), F.col("text_sha256").alias(names[1]))
@@ -114,5 +114,5 @@ def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
     rest = docs.join(gone, same, "left_anti")
     if twice.isEmpty():
         return rest
-    once = docs.join(twice, same, "left_semi").withColumn("_text", folded(text_col))
-    return rest.unionByName(once.dropDuplicates([id_col, "_text"]).drop("_text"))
+    once = docs.join(twice, same, "left_semi").withColumn("_dedup_text", folded(text_col))
+    return rest.unionByName(once.dropDuplicates([id_col, "_dedup_text"]).drop("_dedup_text"))

@@ -162,8 +162,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col:
     """The rows of ``docs`` that stand for their class, with all their columns."""
     gone = Workspace(docs.sparkSession, "near-dedup").save(
         near_duplicates(docs, threshold, id_col, text_col).where(F.col(id_col) != F.col("class_id"))
-        .select(F.col(id_col).alias("_gone_id")), "gone")
-    return docs.join(gone, docs[id_col] == F.col("_gone_id"), "left_anti")
+        .select(F.col(id_col).alias("_near_gone_id")), "gone")
+    return docs.join(gone, docs[id_col] == F.col("_near_gone_id"), "left_anti")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,7 @@ def directory(rows: DataFrame, max_bytes: int, work: Workspace) -> tuple[DataFra
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, text_col: str = "text") -> DataFrame:
     """``docs`` with the columns ``shard`` and ``n_bytes`` (UTF-8 bytes of the text).
 
+    Columns of these names are replaced.
     Rows are hashed over all their columns. Copies of one row share a hash, so
     where they exceed the limit together they are counted and dealt over
     numbered shards; a row that is larger than the limit has a shard of its
@@ -65,18 +66,19 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, text_col: str =
     work = Workspace(docs.sparkSession, "sharding")
     own = [c for c in docs.columns if c not in ("shard", "n_bytes")]
     sized = docs.select(*own, F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"),
-                        F.xxhash64(*own).alias("_bits"))
-    rows = work.save(sized.select(F.col("_bits").alias("bits"), F.col("n_bytes").alias("bytes")), "sizes")
+                        F.xxhash64(*own).alias("_shard_bits"))
+    rows = work.save(sized.select(F.col("_shard_bits").alias("bits"), F.col("n_bytes").alias("bytes")), "sizes")
     cells, depth = directory(rows, max_bytes, work)
-    placed = sized.join(cells, _prefix(F.col("_bits"), depth) == F.col("cell"))
+    cells = cells.withColumnRenamed("cell", "_shard_cell")
+    placed = sized.join(cells, _prefix(F.col("_shard_bits"), depth) == F.col("_shard_cell"))
     fitting = placed.where("shard IS NOT NULL").select(*own, "n_bytes", F.concat(F.lit("s"), "shard").alias("shard"))
     if cells.where("shard IS NULL").isEmpty():
         return fitting
     per_shard = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("n_bytes")))
-    alike = placed.where("shard IS NULL").groupBy(*own, "n_bytes", "_bits").agg(F.count(F.lit(1)).alias("_n"))
-    dealt = alike.select(*own, "n_bytes", "_bits", per_shard.alias("_per"),
-                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1)).alias("_i"))
-    name = F.concat(F.lit("s"), _prefix(F.col("_bits"), 64), F.lit("-"), F.floor(F.col("_i") / F.col("_per")))
+    alike = placed.where("shard IS NULL").groupBy(*own, "n_bytes", "_shard_bits").agg(F.count(F.lit(1)).alias("_shard_n"))
+    dealt = alike.select(*own, "n_bytes", "_shard_bits", per_shard.alias("_shard_per"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shard_n") - 1)).alias("_shard_i"))
+    name = F.concat(F.lit("s"), _prefix(F.col("_shard_bits"), 64), F.lit("-"), F.floor(F.col("_shard_i") / F.col("_shard_per")))
     return fitting.unionByName(dealt.select(*own, "n_bytes", name.alias("shard")))
 
 

@@ -28,9 +28,9 @@ LEAST_LANGUAGE_SCORE = 0.1
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts unlike all languages that ``docs`` are labelled with."""
     found = language_of(F.col("text"), train_profiles(docs))
-    judged = docs.withColumn("_language", found)
-    return judged.where((F.col("_language.lang") != UNDETERMINED)
-                        & (F.col("_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_language")
+    judged = docs.withColumn("_pipeline_language", found)
+    return judged.where((F.col("_pipeline_language.lang") != UNDETERMINED)
+                        & (F.col("_pipeline_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_pipeline_language")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
