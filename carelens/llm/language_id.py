@@ -43,7 +43,7 @@ def _letter_codes() -> np.ndarray:
 @lru_cache(maxsize=1)
 def _trigram_vectors() -> np.ndarray:
     """The bound vector of every possible trigram of letter codes."""
-    letters = np.random.default_rng(20240229).choice(np.array([-1, 1], np.float32), (CODES, DIMENSIONS))
+    letters = np.random.default_rng(20240229).choice(np.array([-1, 1], np.int8), (CODES, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     pairs = (first[:, None, :] * second[None, :, :]).reshape(-1, 1, DIMENSIONS)
     return (pairs * letters[None, :, :]).reshape(-1, DIMENSIONS)
@@ -65,7 +65,7 @@ def encode(text: str | None) -> np.ndarray | None:
         counts = np.bincount(grams, minlength=CODES ** 3)
         found = np.flatnonzero(counts)
         counts = counts[found]
-    return counts.astype(np.float32) @ _trigram_vectors()[found]
+    return counts.astype(np.float32) @ _trigram_vectors()[found].astype(np.float32)
 
 
 def train_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:

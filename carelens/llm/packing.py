@@ -49,7 +49,7 @@ class WordTokens(dict):
     drops white space and never joins what that separates.
     """
 
-    LIMIT = 700_000
+    LIMIT = 250_000
     PLAIN = re.compile(r"[ \t\n\v\f\r!-~À-ÖØ-öø-ÿ]*")
     #: What stands apart from the letters around it, and a run of such things.
     APART = re.compile(r"('(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9ß-öø-ÿ]+)")
