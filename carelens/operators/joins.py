@@ -1,26 +1,12 @@
-"""Join helpers: size-checked broadcasts and keyed lookups.
+"""Keyed lookups.
 
-Spark's adaptive execution already turns a sort-merge join into a broadcast
-join when a side turns out small at run time. ``bounded_broadcast`` is for
-the cases where a plan wants to decide up front: it counts at most
-``max_rows + 1`` rows and hints a broadcast only below the bound, otherwise
-it leaves the shuffle join in place.
+Spark broadcasts a side whose size in bytes is small, also when that turns
+out only at run time, and otherwise splits the partitions of hot keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS):
-    """``(df_or_broadcast_df, broadcast_used)`` after checking the row count."""
-    rows = df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df), True
-    return df, False
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelens.operators.joins import bounded_broadcast
 from carelens.session import reliable_checkpoint
 
 
@@ -91,14 +90,13 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
                 .withColumn("group_rows", F.sum("_n").over(everything).cast("long"))
                 .drop("_n"))
     # A group's rows are contiguous in range order, so there are at most
-    # (groups + partitions) segments; broadcast them only when that is small.
+    # (groups + partitions) segments.
     keys = [f"_key{i}" for i in range(len(groups))]
     segments = segments.select(F.col("_part").alias("_spart"),
                                *[F.col(g).alias(k) for g, k in zip(groups, keys)],
                                "_offset", "_first", "group_rows")
     # Segments derive deterministically from the checkpointed rows, so they
     # need no checkpoint of their own.
-    segments, _ = bounded_broadcast(segments)
     cond = [F.col("_part") == F.col("_spart")] + [
         F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
     joined = tagged.join(segments, cond)

@@ -2,14 +2,15 @@
 
 Each pass computes every group's mean m and population deviation sd over
 its kept values and drops the values with |x - m| > 3 sd, until a pass drops
-nothing. The kept values of a group always form an interval [lo, hi], so the
-per-group state is two numbers.
+nothing. The test runs on whole numbers: with n values, S1 their sum and S2
+the sum of their squares, it is (n x - S1)^2 > 9 (n S2 - S1^2), so a value
+exactly 3 deviations away stays. The kept values of a group always form an
+interval, so the per-group state is its smallest and largest kept value, and
+each pass that goes on removes at least one value.
 
 The passes run over a value histogram (group, value, rows) instead of the
 raw rows: its size is bounded by the distinct values per group, not by the
-data, and it is checkpointed once. Each pass is one join with the small
-per-group state and one aggregate; the state is checkpointed every pass so
-the lineage stays one pass long.
+data, and it is checkpointed once, as is the small state after every pass.
 """
 
 from __future__ import annotations
@@ -18,67 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.exact import ratio_units_sql, units_to_double_sql
-from carelens.operators.joins import bounded_broadcast
 from carelens.session import reliable_checkpoint
 
-MAX_PASSES = 1000
 
+def trimmed_bounds(df: DataFrame, by: str, value: str = "score", width: int = 3) -> DataFrame:
+    """Per group: kept and removed counts, min, max and exact mean of kept values.
 
-def _stats(kept: DataFrame, by: str) -> DataFrame:
-    """Per group: exact count and sum, then mean and deviation as doubles.
-
-    The deviation is a second pass of squared distances from the mean, which
-    stays accurate where ``E[x^2] - E[x]^2`` would cancel.
+    ``value`` holds whole numbers; NULLs are left out.
     """
-    base = (kept.groupBy(by)
-                .agg(F.expr("CAST(sum(_rows) AS DECIMAL(38,0))").alias("_n"),
-                     F.expr("CAST(sum(_rows * _v) AS DECIMAL(38,0))").alias("_s1"),
-                     F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-                .withColumn("_m", F.expr("CAST(_s1 AS DOUBLE) / CAST(_n AS DOUBLE)")))
-    spread = (kept.join(base.select(by, "_m"), by)
-                  .groupBy(by)
-                  .agg(F.expr("sum(_rows * pow(CAST(_v AS DOUBLE) - _m, 2))").alias("_ss")))
-    return (base.join(spread, by)
-                .withColumn("_sd", F.expr("sqrt(_ss / CAST(_n AS DOUBLE))")))
-
-
-def trimmed_bounds(df: DataFrame, by: str, value: str = "score", width: float = 3.0,
-                   max_passes: int = MAX_PASSES) -> DataFrame:
-    """Per group: kept and removed counts, min, max and exact mean of kept values."""
-    hist = (df.groupBy(by, F.col(value).alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_rows")))
-    hist = reliable_checkpoint(hist)
+    big = "DECIMAL(38,0)"
+    hist = reliable_checkpoint(df.where(F.col(value).isNotNull()).groupBy(by, F.col(value).alias("_v"))
+                                 .agg(F.count(F.lit(1)).alias("_rows")))
     totals = hist.groupBy(by).agg(F.sum("_rows").alias("_total"))
-    state = reliable_checkpoint(totals.select(by, F.lit(None).cast("double").alias("_lo"),
-                                              F.lit(None).cast("double").alias("_hi")))
-    state_join, _ = bounded_broadcast(state)
-    inside = ("(_lo IS NULL OR CAST(_v AS DOUBLE) >= _lo) AND "
-              "(_hi IS NULL OR CAST(_v AS DOUBLE) <= _hi)")
-    for _ in range(max_passes):
-        kept = hist.join(state_join, by).where(inside)
-        stats = _stats(kept, by)
-        # Values removed this pass: kept values outside [m - w*sd, m + w*sd].
-        flagged = (kept.join(stats.select(by, "_m", "_sd"), by)
-                       .where(f"abs(CAST(_v AS DOUBLE) - _m) > {width!r}D * _sd")
-                       .agg(F.sum("_rows")).collect()[0][0])
-        if not flagged:
+    kept = hist
+    distance = "(_n * _v - _s1)"
+    while True:
+        stats = kept.groupBy(by).agg(
+            F.expr(f"CAST(sum(_rows) AS {big})").alias("_n"),
+            F.expr(f"CAST(sum(_rows * _v) AS {big})").alias("_s1"),
+            F.expr(f"CAST(sum(CAST(_rows * _v AS {big}) * _v) AS {big})").alias("_s2"))
+        near = (kept.join(stats, by)
+                    .where(f"{distance} * {distance} <= {int(width) ** 2} * (_n * _s2 - _s1 * _s1)"))
+        bounds = reliable_checkpoint(
+            near.groupBy(by, "_n", "_s1")
+                .agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_rows").alias("_left")))
+        if bounds.where("_left < _n").isEmpty():
             break
-        state = (stats.select(by,
-                              F.expr(f"_m - {width!r}D * _sd").alias("_new_lo"),
-                              F.expr(f"_m + {width!r}D * _sd").alias("_new_hi"))
-                      .join(state, by)
-                      .select(by,
-                              F.expr("CASE WHEN _lo IS NULL THEN _new_lo "
-                                     "ELSE greatest(_lo, _new_lo) END").alias("_lo"),
-                              F.expr("CASE WHEN _hi IS NULL THEN _new_hi "
-                                     "ELSE least(_hi, _new_hi) END").alias("_hi")))
-        state = reliable_checkpoint(state)
-        state_join, _ = bounded_broadcast(state)
-    final = _stats(hist.join(state_join, by).where(inside), by)
+        kept = hist.join(bounds.select(by, "_lo", "_hi"), by).where("_v BETWEEN _lo AND _hi").drop("_lo", "_hi")
     mean = units_to_double_sql(ratio_units_sql("_s1", "_n", 0, 5), 5)
-    return (final.join(totals, by)
-                 .select(by,
-                         F.col("_n").cast("long").alias("kept"),
-                         (F.col("_total") - F.col("_n").cast("long")).alias("removed"),
-                         F.col("_min").alias("min_score"), F.col("_max").alias("max_score"),
-                         F.expr(mean).alias("mean")))
+    return (bounds.join(totals, by)
+                  .select(by, F.col("_left").alias("kept"), (F.col("_total") - F.col("_left")).alias("removed"),
+                          F.col("_lo").alias("min_score"), F.col("_hi").alias("max_score"),
+                          F.expr(mean).alias("mean")))

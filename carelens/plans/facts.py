@@ -9,7 +9,6 @@ from carelens.functions.exact import exact_mean_sql, exact_stddev_pop_sql
 from carelens.operators.aggregates import group_profile
 from carelens.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from carelens.operators.correlation import pairwise_correlation
-from carelens.operators.joins import bounded_broadcast
 from carelens.operators.merge import merge_into_partitions, merge_latest
 from carelens.operators.quality import (arrival_report, duplicate_keys, keys_missing_from,
                                         repeated_rows)
@@ -20,16 +19,6 @@ from carelens.plans.curation import curated_score_sql, raw_facts
 # The extract's cut-off: rows received at or after it arrived late.
 EXTRACT_CUTOFF = "2024-11-07T00:00:00Z"
 
-# Largest measure lookup that is broadcast to the fact rows. The lookup has a
-# row per measure and reporting window; the fact side has few, large measure
-# groups, so a shuffle join would put each measure into a single task.
-MAX_LOOKUP_ROWS = 100_000
-
-# Largest hospital dimension (three short text columns per row) broadcast to
-# the fact rows; beyond it the join shuffles and adaptive execution splits
-# the partitions of providers that hold a large share of the facts.
-MAX_BROADCAST_HOSPITALS = 2_000_000
-
 MERGE_KEYS = ["source", "provider_id", "measure_id", "measure_start_date", "measure_end_date"]
 
 # Layout of the keyed fact table: arrival batches mostly carry rows of recent
@@ -80,21 +69,17 @@ def provider_measure_counts(care: DataFrame, readmissions: DataFrame) -> DataFra
 def facts_with_hospital(facts: DataFrame, hospitals: DataFrame) -> DataFrame:
     """Every curated fact with its hospital rows' name and state.
 
-    The hospital columns are broadcast when a bounded count shows they fit,
-    so the facts are never shuffled and a hot provider costs nothing extra;
-    otherwise a shuffle join on the provider key, where adaptive execution
-    splits the partition of a provider holding a large share of the facts.
+    Spark broadcasts the hospital columns if they are small in bytes; else
+    adaptive execution splits the partition of a provider that holds a large
+    share of the facts.
     """
-    dimension, _ = bounded_broadcast(hospitals.select("provider_id", "name", "state"),
-                                     MAX_BROADCAST_HOSPITALS)
-    return (facts.join(dimension, "provider_id")
+    return (facts.join(hospitals.select("provider_id", "name", "state"), "provider_id")
                  .select("provider_id", "measure_id", "score", "name", "state"))
 
 
 def facts_with_measure_name(facts: DataFrame, measures: DataFrame) -> DataFrame:
     """Every curated fact with the description of its measure."""
-    lookup, _ = bounded_broadcast(
-        measures.select("measure_id", F.col("name").alias("measure_name")), MAX_LOOKUP_ROWS)
+    lookup = measures.select("measure_id", F.col("name").alias("measure_name"))
     return (facts.join(lookup, "measure_id")
                  .select("provider_id", "measure_id", "score", "measure_name"))
 
@@ -140,7 +125,6 @@ def readmission_outliers(readmissions_curated: DataFrame, width: int = 3) -> Dat
                   F.expr(f"CAST(sum(score) AS {big})").alias("_s1"),
                   F.expr(f"CAST(sum(CAST(score AS {big}) * score) AS {big})").alias("_s2"))
              .withColumn("_spread", F.expr("_n * _s2 - _s1 * _s1")))
-    stats, _ = bounded_broadcast(stats, MAX_LOOKUP_ROWS)
     distance = "(_n * score - _s1)"
     return (readmissions_curated.join(stats, "measure_id")
             .where(f"_spread > 0 AND {distance} * {distance} > {width * width} * _spread")
@@ -183,7 +167,7 @@ def approx_heavy_reporters(care: DataFrame, readmissions: DataFrame,
 
 def trimmed_measure_bounds(facts: DataFrame) -> DataFrame:
     """Per measure bounds after repeatedly trimming scores beyond 3 deviations."""
-    return trimmed_bounds(facts, "measure_id", "score", 3.0)
+    return trimmed_bounds(facts, "measure_id", "score", 3)
 
 
 def keyed_fact_rows(care: DataFrame, readmissions: DataFrame) -> DataFrame:

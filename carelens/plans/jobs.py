@@ -27,7 +27,7 @@ from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
-from carelens.sources.sinks import refresh_table, write_table
+from carelens.sources.sinks import path_exists, refresh_table, write_table
 from carelens.sources.tables import Extracts, LandedExtracts, read_table, table_scan
 
 
@@ -228,8 +228,13 @@ def state_survey_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_survey_corr(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Correlation computed from the stored scorecard, as later analyses read it."""
-    stored = hospital_scores(spark, root, out_dir=out_dir, refresh=True)
+    """Correlation of final and survey scores, read from the stored scorecard.
+
+    A scorecard under ``out_dir`` is used as it is; one is stored only if none exists.
+    """
+    out = _out(spark, out_dir, "scorecard")
+    path = f"{out}/hospital_scores"
+    stored = read_table(spark, path) if path_exists(spark, path) else hospital_scores(spark, root, out)
     return sv.quality_survey_corr(stored, survey_scores(spark, root))
 
 

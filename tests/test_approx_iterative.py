@@ -175,3 +175,12 @@ def test_merge_latest_replay_changes_nothing(spark):
     once = merge_latest(None, df, ["key"], ["t", "v"])
     twice = merge_latest(once, df, ["key"], ["t", "v"])
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_values_exactly_three_deviations_away_stay(spark):
+    # Made-up measures of nine equal scores and one other: the other lies 3 deviations away.
+    rows = [("a", 0)] * 9 + [("a", 7)] + [("b", 1)] * 9 + [("b", 3)]
+    df = spark.createDataFrame(rows, "measure_id string, score int")
+    got = {r.measure_id: (r.kept, r.removed, r.min_score, r.max_score)
+           for r in trimmed_bounds(df, "measure_id").collect()}
+    assert got == {"a": (10, 0, 0, 7), "b": (10, 0, 1, 3)}

@@ -66,3 +66,21 @@ def test_poisson_weights_have_unit_mean(spark):
         F.expr(md.poisson_weight("_u")).alias("w"))
     mean, var = df.agg(F.avg("w"), F.var_pop("w")).first()
     assert abs(mean - 1) < 0.01 and abs(var - 1) < 0.02
+
+
+def test_measures_without_values_are_left_out(spark):
+    # Made-up profiles: a constant measure has no scaled rows, so its column is all NULL.
+    rows = [(f"p{k}", "EDV" if k % 2 else "OP_18b", float(k % 7)) for k in range(60)]
+    scaled = spark.createDataFrame(rows, "provider_id string, measure_id string, score double")
+    hospitals = spark.createDataFrame([(f"p{k}", "n", "AA", 1 + k % 5 if k < 50 else None) for k in range(60)],
+                                      "provider_id string, name string, state string, rating int")
+    assert md.hospital_peer_clusters(scaled, hospitals, k=2).count() == 60
+    assert md.rating_from_measures_model(scaled, scaled.limit(0), hospitals).count() == 10
+
+
+def test_a_stored_scorecard_is_used_and_left_unchanged(spark, scratch_dir):
+    root, out = release("sf0.001"), f"{scratch_dir}/stored"
+    first = jobs.quality_survey_corr(spark, root, out).collect()
+    files = spark.read.parquet(f"{out}/hospital_scores").inputFiles()
+    assert jobs.quality_survey_corr(spark, root, out).collect() == first
+    assert spark.read.parquet(f"{out}/hospital_scores").inputFiles() == files
