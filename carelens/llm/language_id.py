@@ -73,8 +73,8 @@ def train_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for batch in batches:
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                vector = encode(text)
+            for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
+                vector = encode(text.as_py())
                 if vector is not None:
                     total[lang] = total.get(lang, 0) + np.rint(vector).astype(np.int64)
         for lang, vector in total.items():

@@ -103,7 +103,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(map(measure, batch.column(1).to_pylist()))
+            rows = [measure(text.as_py()) for text in batch.column(1)]
             columns = zip(*rows) if rows else [()] * len(SCHEMA)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, SCHEMA))],

@@ -38,8 +38,8 @@ COMPONENTS, BAND_ROWS = 128, 4
 HUBS = 8
 #: Rounds end when the last one added no more than this part of the joined documents.
 LEAST_GAIN = 0.01
-#: Shingles whose signatures are computed at once.
-_SHINGLES_AT_ONCE = 200_000
+#: Shingles and points of signatures that are in memory at once, about.
+_POINTS_AT_ONCE = 300_000
 
 
 def fingerprint(docs: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def fingerprint(docs: DataFrame) -> DataFrame:
             texts = batch.column(1)
             for k in range(len(batch)):
                 held.append(shingles(texts[k].as_py()))
-                size += len(held[-1])
-                if size >= _SHINGLES_AT_ONCE or k == len(batch) - 1:
+                size += len(held[-1]) + 10 * COMPONENTS
+                if size >= _POINTS_AT_ONCE or k == len(batch) - 1:
                     yield columns(batch.column(0).slice(start, len(held)), held)
                     held, start, size = [], k + 1, 0
 

@@ -129,8 +129,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKE
         tokens = _word_tokens(tokenizer_path)
         for batch in batches:
             of, rows, ids = [], [], []
-            for k, text in enumerate(batch.column(1).to_pylist()):
-                data = tokens.encode(text) + end
+            for k, text in enumerate(batch.column(1)):  # one text at a time in memory
+                data = tokens.encode(text.as_py()) + end
                 for at in range(0, len(data), 4 * capacity):
                     piece = data[at:at + 4 * capacity]
                     of.append(k)
