@@ -76,6 +76,11 @@ class WordTokens(dict):
             self[word] = ids
         return ids
 
+    def forget(self) -> None:
+        """Free the remembered words; the worker process may go on to other work."""
+        for held in (self, self.chunks, self.runs):
+            held.clear()
+
     def chunk(self, chunk: bytes) -> bytes:
         ids = self.chunks.get(chunk)
         if ids is None:
@@ -144,6 +149,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKE
                 columns.append(pa.array(ids, pa.list_(pa.int32())))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+        tokens.forget()
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return (docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text")
