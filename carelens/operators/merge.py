@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.session import reliable_checkpoint
+from carelens.sources.sinks import BUCKET, read_buckets, with_bucket, write_buckets
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str],
@@ -39,41 +39,22 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str],
     return latest_per_key(rows, keys, order, carry)
 
 
-def _sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def merge_into_partitions(batch: DataFrame, table_path: str, keys: list[str],
-                          order: list[str], carry: list[str] | None,
-                          partition_by: list[str]) -> None:
+def merge_into_table(batch: DataFrame, table_path: str, keys: list[str], order: list[str],
+                     carry: list[str] | None, bucket_by: list[str]) -> None:
     """Merge ``batch`` into the keyed table at ``table_path``, rewriting only the
-    partitions the batch touches.
+    buckets the batch touches.
 
-    ``partition_by`` must be key columns, so a key lives in one partition.
-    The touched partitions are read, merged with the batch, materialised by a
-    reliable checkpoint (the write replaces what was read) and written back
-    with dynamic partition overwrite; all other partitions stay as they are.
+    ``bucket_by`` must be key columns, so a key lives in one bucket. Keys are
+    stored in the files as they are: NULL, empty text and any format of a date
+    stay different keys.
     """
-    from carelens.sources.sinks import path_exists
     spark = batch.sparkSession
-    columns = keys + order + (carry or [])
-    batch = batch.select(*columns)
-    # One row per touched partition value: bounded by the partitions, not rows.
-    touched = batch.select(*partition_by).distinct().collect()
-    current = None
-    if path_exists(spark, table_path) and touched:
-        match = " OR ".join(
-            "(" + " AND ".join(f"`{c}` <=> {_sql_literal(v)}" for c, v in zip(partition_by, row))
-            + ")" for row in touched)
-        current = spark.read.parquet(table_path).where(match).select(*columns)
-    merged = merge_latest(current, batch, keys, order, carry)
-    # Range-partition on the folder columns and the remaining keys so each
-    # write task holds few partitions (few files per folder) while a large
-    # partition is still split over many tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rest = [k for k in keys if k not in partition_by]
-    merged = reliable_checkpoint(merged.repartitionByRange(n, *partition_by, *rest))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partition_by).parquet(table_path))
+    batch = batch.select(*keys, *order, *(carry or [])).persist()
+    try:
+        touched = [r[0] for r in with_bucket(batch, bucket_by).select(BUCKET).distinct().collect()]
+        if touched:
+            current = read_buckets(spark, table_path, batch.schema, touched)
+            merged = merge_latest(current, batch, keys, order, carry)
+            write_buckets(with_bucket(merged, bucket_by), table_path, keys)
+    finally:
+        batch.unpersist()

@@ -1,7 +1,9 @@
 """Job entry points: each takes a session and a folder of raw extracts.
 
 A job reads the extracts it needs from ``root`` (``<root>/<name>.parquet``),
-builds one lazy plan and returns the result as a DataFrame. Jobs that must
+builds one lazy plan and returns the result as a DataFrame. Jobs that need
+curated rows only also take a folder written by ``build_curated`` as ``root``
+and then parse no raw text. Jobs that must
 persist a table (curated tables, the stored scorecard, quarantines) write it
 under a fresh folder inside the session's checkpoint root, or under
 ``out_dir`` when given, and return what they read back.
@@ -27,7 +29,7 @@ from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
-from carelens.sources.sinks import path_exists, refresh_table, write_table
+from carelens.sources.sinks import current_version, refresh_table, write_table
 from carelens.sources.tables import Extracts, LandedExtracts, read_table, table_scan
 
 
@@ -35,8 +37,16 @@ def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, purpose)
 
 
+def _built(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A table that ``build_curated`` stored in ``root``; None in a folder of extracts."""
+    stored = current_version(spark, f"{root.rstrip('/')}/{name}")
+    return pl.read_curated(spark, root, name) if stored else None
+
+
 def curated_facts(spark: SparkSession, root: str) -> DataFrame:
     """The curated long fact table of a release (lazy, not stored)."""
+    if (built := _built(spark, root, "procedures")) is not None:
+        return built
     ex = Extracts(spark, root)
     return cur.curate_procedures(ex.effective_care, ex.readmissions)
 
@@ -44,22 +54,30 @@ def curated_facts(spark: SparkSession, root: str) -> DataFrame:
 def scoring_facts(spark: SparkSession, root: str) -> DataFrame:
     """Curated facts with unparsable scores kept as NULL, for the scorecard,
     whose aggregates skip NULLs: each score is parsed once per row."""
+    if (built := _built(spark, root, "procedures")) is not None:
+        return built
     ex = Extracts(spark, root)
     return cur.curate_procedures(ex.effective_care, ex.readmissions, keep_unparsed=True)
 
 
 def curated_hospitals(spark: SparkSession, root: str) -> DataFrame:
     """Provider dimension: id, name, state and numeric rating (lazy)."""
+    if (built := _built(spark, root, "hospitals")) is not None:
+        return built
     return cur.curate_hospitals(Extracts(spark, root).hospital_general)
 
 
 def curated_measures(spark: SparkSession, root: str) -> DataFrame:
     """Measure lookup from id to description (lazy)."""
+    if (built := _built(spark, root, "measures")) is not None:
+        return built
     return cur.curate_measures(Extracts(spark, root).measure_dates)
 
 
 def curated_surveys(spark: SparkSession, root: str) -> DataFrame:
     """Survey base and consistency scores of rows having both (lazy)."""
+    if (built := _built(spark, root, "surveys")) is not None:
+        return built
     return cur.curate_surveys(Extracts(spark, root).survey_responses)
 
 
@@ -234,7 +252,7 @@ def quality_survey_corr(spark: SparkSession, root: str, out_dir: str | None = No
     """
     out = _out(spark, out_dir, "scorecard")
     path = f"{out}/hospital_scores"
-    stored = read_table(spark, path) if path_exists(spark, path) else hospital_scores(spark, root, out)
+    stored = read_table(spark, path) if current_version(spark, path) else hospital_scores(spark, root, out)
     return sv.quality_survey_corr(stored, survey_scores(spark, root))
 
 
@@ -268,13 +286,12 @@ def facts_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_provider_facts(spark: SparkSession, root: str) -> DataFrame:
     """Fact providers with no hospital row, with fact counts."""
-    return fr.orphan_provider_facts(curated_facts(spark, root),
-                                    Extracts(spark, root).hospital_general)
+    return fr.orphan_provider_facts(curated_facts(spark, root), curated_hospitals(spark, root))
 
 
 def unlisted_measures(spark: SparkSession, root: str) -> DataFrame:
     """Fact measures missing from the measure list, with fact counts."""
-    return fr.unlisted_measures(curated_facts(spark, root), Extracts(spark, root).measure_dates)
+    return fr.unlisted_measures(curated_facts(spark, root), curated_measures(spark, root))
 
 
 def repeated_fact_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +388,7 @@ def latest_fact_merge(spark: SparkSession, root: str, out_dir: str | None = None
     """Upsert all raw fact rows of a release into a keyed fact table and read it."""
     path = f"{_out(spark, out_dir, 'keyed-facts')}/latest_facts"
     apply_fact_batch(spark, path, fr.keyed_fact_rows(*_raw(spark, root)))
-    return fr.latest_fact_view(read_table(spark, path))
+    return fr.latest_fact_view(fr.stored_facts(spark, path))
 
 
 # Whole runs -----------------------------------------------------------------

@@ -1,9 +1,8 @@
 """Whole runs: raw extracts to curated tables, the stored scorecard and reports.
 
-Every table is written with ``refresh_table`` (staging folder, then a swap),
-so a rerun replaces each table as a whole and a run stopped part-way leaves
-no partly written table behind: running again gives exactly the tables of
-one clean run.
+Every table is written with ``refresh_table``, so a rerun replaces each table as
+a whole, readers never see a partly written one, and running again after a stop
+gives exactly the tables of one clean run.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.schemas import RAW_TABLES
 from carelens.sources.csv import multiset_difference, read_raw, register_raw_table, typed_view
-from carelens.sources.sinks import refresh_table
+from carelens.sources.sinks import current_version, refresh_table
 from carelens.sources.tables import Extracts, read_table
 
 CURATED_TABLES = ("hospitals", "measures", "procedures", "surveys")
@@ -55,7 +54,8 @@ def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A curated table stored by ``build_curated``, with its declared columns."""
     schema = CURATED_SCHEMAS[name]
     columns = [c.split()[0] for c in schema.split(", ")]
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}").select(*columns)
+    path = f"{root.rstrip('/')}/{name}"
+    return spark.read.schema(schema).parquet(current_version(spark, path) or path).select(*columns)
 
 
 def _counts(spark: SparkSession, paths: dict[str, str], name: str = "table_name") -> DataFrame:

@@ -1,19 +1,28 @@
 """Writing tables so that readers never see a half-written one.
 
-``write_table`` has two modes:
-
-- ``"error"``: refuse to write when the path already holds a table.
-- ``"overwrite"``: write the new contents to a fresh staging folder beside
-  the target, then swap it in with two renames. A stopped run leaves at most
-  an unused staging folder, never a partial table, and a rerun gives the
-  same table as one clean run.
+A table is a folder of numbered versions. A version counts once Spark has put
+its ``_SUCCESS`` marker there, which it does last and in one step, so readers
+always find the previous version or the new one, whole. A stopped write leaves
+a version without a marker; the next write takes the same number and replaces it.
+
+``write_table`` stores all rows as a new version. ``write_buckets`` stores only
+the hash buckets that changed: a keyed table is, for each bucket, the newest
+version that holds it.
+
+A version that this process wrote is removed once two newer ones have replaced
+it, so queries under way can finish. Versions of earlier runs are left alone.
+A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Buckets of a keyed table, and the folder column that numbers them.
+BUCKETS, BUCKET = 64, "key_bucket"
+_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_written: set[str] = set()
 
 
 class TableExistsError(RuntimeError):
@@ -21,57 +30,107 @@ class TableExistsError(RuntimeError):
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder in order; none if there is no such folder."""
     fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _fs(spark, src)
-    _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
-        raise RuntimeError(f"could not move {src} to {dst}")
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the whole versions of a table, newest first."""
+    found = [f"{path.rstrip('/')}/{n}" for n in _names(spark, path) if n.startswith("version-")]
+    return [v for v in reversed(found) if "_SUCCESS" in _names(spark, v)]
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this module created in the current call."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder to read for the table at ``path``; None if there is no table.
+
+    A folder or file without versions, as other programs write it, is its own.
+    """
+    versions = _versions(spark, path)
+    if versions:
+        return versions[0]
+    plain = [n for n in _names(spark, path) if not n.startswith("version-")]
+    return path if plain else None
+
+
+def _write_version(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
+                   options: dict | None = None) -> str:
+    done = _versions(df.sparkSession, path)
+    number = int(done[0].rsplit("-", 1)[1]) + 1 if done else 1
+    folder = f"{path.rstrip('/')}/version-{number:09d}"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
+       .options(**_MARKER, **(options or {})).partitionBy(*partition_by).save(folder))
+    _written.add(folder)
+    return folder
+
+
+def _remove_replaced(spark: SparkSession, replaced: list[str]) -> None:
+    """Remove those of the replaced versions that this process wrote."""
+    for folder in _written.intersection(replaced):
+        fs, jpath = _fs(spark, folder)
+        fs.delete(jpath, True)
+        _written.discard(folder)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "error",
                 partition_by: list[str] | None = None, fmt: str = "parquet",
                 options: dict | None = None) -> str:
-    """Write ``df`` as a table at ``path`` and return the path."""
-    spark = df.sparkSession
+    """Write ``df`` as the table at ``path``; return the folder of the new version.
+
+    Mode ``"error"`` refuses if there is a table, ``"overwrite"`` replaces it.
+    """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
-    if mode == "error" and path_exists(spark, path):
+    spark = df.sparkSession
+    if mode == "error" and current_version(spark, path):
         raise TableExistsError(f"{path} already holds a table; ask for a refresh")
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}._staging-{tag}"
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    if path_exists(spark, path):
-        if mode == "error":
-            _delete_own(spark, staging)
-            raise TableExistsError(f"{path} was created while writing")
-        replaced = f"{path.rstrip('/')}._replaced-{tag}"
-        _rename(spark, path, replaced)
-        _rename(spark, staging, path)
-        _delete_own(spark, replaced)
-    else:
-        _rename(spark, staging, path)
-    return path
+    folder = _write_version(df, path, partition_by or [], fmt, options)
+    _remove_replaced(spark, _versions(spark, path)[2:])
+    return folder
 
 
 def refresh_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the table at ``path`` completely (a rerunnable write)."""
     return write_table(df, path, mode="overwrite", partition_by=partition_by)
+
+
+def _bucket_folders(spark: SparkSession, path: str) -> tuple[dict[int, str], list[str]]:
+    """The newest folder of each bucket, and the versions that hold none of these."""
+    newest, replaced = {}, []
+    for version in _versions(spark, path):
+        held = {int(n.split("=")[1]): f"{version}/{n}" for n in _names(spark, version)
+                if n.startswith(f"{BUCKET}=")}
+        if held.keys() <= newest.keys():
+            replaced.append(version)
+        newest = held | newest
+    return newest, replaced
+
+
+def with_bucket(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the number of the bucket that the values of ``columns`` belong to."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int"))
+
+
+def read_buckets(spark: SparkSession, path: str, schema, only: list[int] | None = None) -> DataFrame:
+    """The rows of a keyed table, or of some of its buckets; none if there is no table."""
+    newest, _ = _bucket_folders(spark, path)
+    folders = [folder for bucket, folder in newest.items() if only is None or bucket in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def write_buckets(rows: DataFrame, path: str, spread: list[str]) -> None:
+    """Replace the buckets that ``rows`` (see ``with_bucket``) hold, all others stay.
+
+    Large buckets are split over tasks by the ``spread`` columns.
+    """
+    spark = rows.sparkSession
+    _, replaced = _bucket_folders(spark, path)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _write_version(rows.repartitionByRange(n, BUCKET, *spread), path, [BUCKET])
+    # What the version before this one had replaced already is no longer read.
+    _remove_replaced(spark, replaced)

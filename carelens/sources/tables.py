@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.schemas import RAW_COLUMNS, raw_schema
+from carelens.sources.sinks import current_version
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,8 +31,8 @@ def read_extract(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated or derived table stored at ``path``."""
-    return spark.read.parquet(path)
+    """Read a curated or derived table stored at ``path``, in its current version."""
+    return spark.read.parquet(current_version(spark, path) or path)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
@@ -80,4 +81,5 @@ class LandedExtracts(Extracts):
 
     def read(self, name: str) -> DataFrame:
         from carelens.sources.csv import read_raw, typed_view
-        return typed_view(read_raw(self.spark, f"{self.root.rstrip('/')}/{name}", name))
+        folder = f"{self.root.rstrip('/')}/{name}"
+        return typed_view(read_raw(self.spark, current_version(self.spark, folder) or folder, name))

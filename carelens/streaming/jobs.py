@@ -18,7 +18,7 @@ from carelens.plans import scorecard as sc
 from carelens.streaming.facts import (curate_stream, curated_rows, fact_stream, run_available,
                                       upsert_rows)
 from carelens.session import reliable_checkpoint
-from carelens.sources.sinks import path_exists, refresh_table
+from carelens.sources.sinks import current_version, read_buckets, refresh_table
 from carelens.sources.tables import read_table
 
 RAW_STREAM_COLUMNS = ["source", "provider_id", "measure_id", "score", "received_at",
@@ -35,9 +35,17 @@ def raw_fact_stream(spark: SparkSession, care_dir: str, readmissions_dir: str,
 
 
 def _start_batches(df: DataFrame, out_dir: str, name: str, handler, mode: str = "update"):
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Handlers read their batch several times; source and state are read once.
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (df.writeStream.outputMode(mode)
                .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}")
-               .foreachBatch(handler).trigger(availableNow=True).start())
+               .foreachBatch(handle).trigger(availableNow=True).start())
     return run_available(query)
 
 
@@ -64,7 +72,7 @@ def stream_measure_bounds(spark: SparkSession, care_dir: str, readmissions_dir:
         upsert_rows(spark, batch, table, ["measure_id"])
 
     _start_batches(bounds, out_dir, "bounds", apply)
-    return read_table(spark, table).select(
+    return read_buckets(spark, table, bounds.schema).select(
         "measure_id", "min_score", "max_score",
         F.expr("CAST(max_score - min_score AS DECIMAL(11,0))").alias("score_range"))
 
@@ -74,7 +82,9 @@ def stream_arrivals_per_day(spark: SparkSession, care_dir: str, readmissions_dir
     """Rows received per source and UTC day.
 
     No watermark: a late row still counts in the day it was received, and
-    the state is one counter per source and day.
+    the state is one counter per source and day. The table ``closed_days``
+    beside the result holds the days after which a later one has begun; a late
+    row corrects them.
     """
     table = f"{out_dir}/arrivals_per_day"
     raw = raw_fact_stream(spark, care_dir, readmissions_dir, max_files)
@@ -84,9 +94,12 @@ def stream_arrivals_per_day(spark: SparkSession, care_dir: str, readmissions_dir
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         upsert_rows(spark, batch, table, ["source", "day_start"])
+        counted = read_buckets(spark, table, days.schema)
+        latest = counted.agg(F.max("day_start")).first()[0]
+        refresh_table(counted.where(F.col("day_start") < F.lit(latest)), f"{out_dir}/closed_days")
 
     _start_batches(days, out_dir, "arrivals", apply)
-    return read_table(spark, table)
+    return read_buckets(spark, table, days.schema)
 
 
 def stream_latest_fact_merge(spark: SparkSession, care_dir: str, readmissions_dir: str,
@@ -100,7 +113,7 @@ def stream_latest_fact_merge(spark: SparkSession, care_dir: str, readmissions_di
         fr.merge_facts_into(batch, table)
 
     _start_batches(keyed, out_dir, "latest", apply, mode="append")
-    return fr.latest_fact_view(read_table(spark, table))
+    return fr.latest_fact_view(fr.stored_facts(spark, table))
 
 
 def stream_provider_fact_counts(spark: SparkSession, care_dir: str, readmissions_dir: str,
@@ -112,20 +125,23 @@ def stream_provider_fact_counts(spark: SparkSession, care_dir: str, readmissions
     counts = raw.groupBy("provider_id", "source", "measure_id").agg(
         F.count(F.lit(1)).alias("rows"))
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_rows(spark, batch, counts_table, ["provider_id", "source", "measure_id"])
-        touched = batch.select("provider_id").distinct()
-        current = read_table(spark, counts_table).join(touched, "provider_id", "left_semi")
-        summary = current.groupBy("provider_id").agg(
+    def summarised(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("provider_id").agg(
             F.sum(F.when(F.col("source") == "effective_care", F.col("rows")).otherwise(0))
              .cast("long").alias("care_rows"),
             F.sum(F.when(F.col("source") == "readmissions", F.col("rows")).otherwise(0))
              .cast("long").alias("readmission_rows"),
             F.count_distinct("measure_id").alias("measures"))
-        upsert_rows(spark, summary, summary_table, ["provider_id"])
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        upsert_rows(spark, batch, counts_table, ["provider_id", "source", "measure_id"])
+        touched = batch.select("provider_id").distinct()
+        current = read_buckets(spark, counts_table, counts.schema).join(touched, "provider_id", "left_semi")
+        upsert_rows(spark, summarised(current), summary_table, ["provider_id"])
 
     _start_batches(counts, out_dir, "provider_counts", apply)
-    return read_table(spark, summary_table)
+    return read_buckets(spark, summary_table,
+                        summarised(read_buckets(spark, counts_table, counts.schema)).schema)
 
 
 def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir: str,
@@ -152,10 +168,10 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         upsert_rows(spark, batch, hist_table, ["provider_id", "measure_id", "score"])
-        hist = read_table(spark, hist_table)
+        hist = read_buckets(spark, hist_table, counts.schema)
         bounds = reliable_checkpoint(sc.spec_bounds_from_counts(hist, spec))
-        if not (path_exists(spark, score_table) and path_exists(spark, bounds_table)):
-            refresh_table(sc.composite_from_counts(hist, spec, bounds=bounds), score_table)
+        if not current_version(spark, bounds_table):
+            upsert_rows(spark, sc.composite_from_counts(hist, spec, bounds=bounds), score_table, ["provider_id"])
             refresh_table(bounds, bounds_table)
             return
         old = read_table(spark, bounds_table)
@@ -173,4 +189,5 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
         refresh_table(bounds, bounds_table)
 
     _start_batches(counts, out_dir, "composite", apply)
-    return read_table(spark, score_table)
+    scores = sc.composite_from_counts(read_buckets(spark, hist_table, counts.schema), spec)
+    return read_buckets(spark, score_table, scores.schema)

@@ -6,8 +6,10 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelens.plans import jobs
+from carelens.plans.facts import merge_facts_into, stored_facts
 from carelens.plans.runs import CURATED_TABLES, read_curated, register_landed
 from carelens.schemas import RAW_COLUMNS
 from carelens.sources.csv import land_extracts, read_raw
@@ -86,11 +88,15 @@ def test_build_curated_rerun_and_restart_give_one_clean_run(spark):
     root = release("sf0.001")
     out = os.path.join(_fresh("build"), "curated")
     first = sorted(map(tuple, jobs.build_curated(spark, root, out).collect()))
-    # A stopped run leaves only a staging folder behind; simulate one.
-    os.makedirs(os.path.join(os.path.dirname(out), "curated", "procedures._staging-stopped"))
+    # A stopped run leaves a version without a success marker; make one up.
+    stopped = os.path.join(out, "procedures", "version-000000002")
+    os.makedirs(stopped)
+    open(os.path.join(stopped, "part-of-stopped-run.parquet"), "w").close()
+    assert read_curated(spark, out, "procedures").count() == dict(first)["procedures"]
     second = sorted(map(tuple, jobs.build_curated(spark, root, out).collect()))
     assert first == second
     assert {name for name, _ in first} == set(CURATED_TABLES)
+    assert "part-of-stopped-run.parquet" not in os.listdir(stopped)
     expected = jobs.curated_facts(spark, root).count()
     assert dict(first)["procedures"] == expected
     stored = read_curated(spark, out, "procedures")
@@ -106,3 +112,56 @@ def test_stored_scorecard_needs_a_refresh_to_be_replaced(spark):
         jobs.hospital_scores(spark, root, out_dir=out)
     assert jobs.hospital_scores(spark, root, out_dir=out, refresh=True).count() == first
     assert sorted(os.listdir(out)) == ["hospital_scores"]
+
+
+def test_landing_keeps_empty_text_and_null_apart(spark):
+    # Made-up rows: a quoted empty field is text, an unquoted one is NULL.
+    root = _fresh("empty")
+    source = os.path.join(root, "measure_dates.csv")
+    with open(source, "w", encoding="utf-8") as handle:
+        handle.write('"a","b","c","d","e","f"\n"","M1",,"comma, and \\\\","x ",""\n')
+    landed = land_extracts(spark, {"measure_dates": source}, os.path.join(root, "landed"))
+    expected = ("", "M1", None, "comma, and \\", "x ", "")
+    assert tuple(read_raw(spark, source, "measure_dates", header=True).first()) == expected
+    assert tuple(read_raw(spark, landed["measure_dates"], "measure_dates").first()) == expected
+    register_landed(spark, landed)
+    assert tuple(spark.table("raw_measure_dates").first()) == expected
+
+
+def test_reports_run_from_stored_curated_tables(spark):
+    root, out = release("odd"), _fresh("stored")
+    jobs.build_curated(spark, root, out).collect()
+    for job in (jobs.best_hospitals, jobs.best_states, jobs.measure_variability, jobs.top_survey_scores,
+                jobs.measure_bounds, jobs.orphan_provider_facts, jobs.unlisted_measures):
+        stored, parsed = job(spark, out), job(spark, root)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, parsed.collect())), job.__name__
+        assert "try_to_number" not in stored._jdf.queryExecution().toString()
+        assert "effective_care" not in stored._jdf.queryExecution().toString()
+
+
+KEYS = "source string, provider_id string, measure_id string, measure_start_date string, measure_end_date string"
+
+
+def test_keyed_facts_keep_exact_keys_across_batches_and_stops(spark):
+    # Made-up keys that look alike once guessed at: NULL, empty text, dates, numbers.
+    starts = [None, "", "2023-01-01", "01/01/2023", "007", "7"]
+    table = os.path.join(_fresh("keyed"), "facts")
+
+    def batch(values, day, score):
+        rows = [("readmissions", "1", "M", start, None, f"2024-01-0{day}", score) for start in values]
+        return (spark.createDataFrame(rows, f"{KEYS}, received_at string, raw_score string")
+                     .withColumn("received_at", F.col("received_at").cast("timestamp")))
+
+    merge_facts_into(batch(starts[:3], 2, "10"), table)
+    merge_facts_into(batch(starts[2:], 3, "20"), table)
+    newest = sorted(os.listdir(table))[-1]
+    # As after a stop before the last merge was complete.
+    os.rename(os.path.join(table, newest, "_SUCCESS"), os.path.join(_fresh("parked"), "_SUCCESS"))
+    found = {r.measure_start_date: r.raw_score for r in stored_facts(spark, table).collect()}
+    assert found == dict.fromkeys(starts[:3], "10")
+    merge_facts_into(batch(starts[2:], 3, "20"), table)
+    merge_facts_into(batch(starts, 1, "30"), table)
+    rows = stored_facts(spark, table).collect()
+    assert len(rows) == len(starts)
+    assert {r.measure_start_date: r.raw_score for r in rows} == {
+        None: "10", "": "10", "2023-01-01": "20", "01/01/2023": "20", "007": "20", "7": "20"}

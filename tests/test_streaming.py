@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.plans import jobs
 from carelens.schemas import FACT_TABLES
+from carelens.sources.tables import read_table
 from carelens.streaming import jobs as sjobs
 
 from .conftest import release
@@ -88,3 +89,22 @@ def test_replayed_batch_changes_nothing(spark):
             os.rename(os.path.join(commits, name), os.path.join(parked, name))
     again = sjobs.stream_latest_fact_merge(spark, *folders)
     assert sorted(map(str, again.collect())) == rows
+
+
+def test_finished_days_are_published_and_corrected_by_late_rows(spark):
+    # Made-up arrivals: the second landing has a late row of the first day.
+    work = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    folders = (f"{work}/effective_care", f"{work}/readmissions", f"{work}/out")
+
+    def land(*times):
+        for table, folder in zip(FACT_TABLES, folders):
+            rows = spark.createDataFrame([(t,) for t in times], "t string").select(
+                F.col("t").cast("timestamp").alias("received_at"), F.lit("1").alias("provider_id"))
+            rows.write.mode("append").parquet(folder)
+        sjobs.stream_arrivals_per_day(spark, *folders)
+        closed = read_table(spark, f"{work}/out/closed_days").where("source = 'readmissions'")
+        return {str(r.day_start)[:10]: r.rows for r in closed.collect()}
+
+    assert land("2024-01-01 10:00:00") == {}
+    assert land("2024-01-02 10:00:00") == {"2024-01-01": 1}
+    assert land("2024-01-01 23:00:00") == {"2024-01-01": 2}
