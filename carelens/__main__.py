@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     spark = build_session(args.master, app_name=f"carelens-{args.job}")
     result = registry[args.job](spark, args.root)
     if args.out:
-        refresh_table(result, args.out)
+        print(refresh_table(result, args.out))
     else:
         result.show(args.show, truncate=False)
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from carelens.__main__ import available_jobs, main
+from carelens.sources.tables import read_table
 
 from .conftest import release
 
@@ -20,5 +21,5 @@ def test_lists_jobs(capsys):
 def test_writes_a_job_result(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-cli-", dir="/tmp"), "best")
     main(["best_states", release("sf0.001"), "--out", out])
-    rows = spark.read.parquet(out).orderBy("rank").collect()
+    rows = read_table(spark, out).orderBy("rank").collect()
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10

@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from carelens.plans import jobs
+from carelens.sources.tables import read_table
 
 from .golden import write_release
 
@@ -74,6 +75,6 @@ def test_scorecard_from_landed_csv_twice(spark, golden):
     first = sorted(map(tuple, jobs.scorecard_from_csv(spark, files, out).collect()))
     second = sorted(map(tuple, jobs.scorecard_from_csv(spark, files, out).collect()))
     assert first == second
-    best = spark.read.parquet(f"{out}/run/reports/best_hospitals").orderBy("rank").collect()
+    best = read_table(spark, f"{out}/run/reports/best_hospitals").orderBy("rank").collect()
     assert [(r.rank, r.provider_id, r.final_score) for r in best] == [
         (1, "010001", 72.90476), (2, "010002", 55.19064), (3, "020001", 23.14286)]
