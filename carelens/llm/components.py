@@ -11,25 +11,34 @@ from carelens.llm.storage import Workspace
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes but the smallest ones.
 
-    ``links`` has two columns of node ids. Alternates two steps until nothing
-    changes: each node links its larger neighbours, then its smaller ones, to
-    the smallest node it knows. The graph turns into stars within a number of
-    rounds that grows with the logarithm of its size.
+    ``links`` has two columns of node ids. Each round points every node at its
+    smallest neighbour, follows these pointers to their ends, and replaces the
+    ends of all links by what they lead to. Links within one component vanish;
+    those left join at least two components each, so the number of rounds grows
+    with the logarithm of the graph's size.
     """
     a, b = links.columns
-    edges = work.save(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                           .where("u > v").distinct(), "edges")
-    before = None
+    links = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b")
+    found = None
     while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        before = now
-        # Each edge is seen from its smaller end, which knows all its neighbours.
-        smallest = work.save(edges.select("u", "v").union(edges.select("v", "u"))
-                                  .groupBy("u").agg(F.min("v").alias("m")), "smallest")
-        large = work.save(edges.join(smallest.withColumnRenamed("u", "v"), "v")
-                               .select("u", F.least("v", "m").alias("v")).distinct(), "large")
-        least = work.save(large.groupBy("u").agg(F.min("v").alias("m")), "least")
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = work.save(small.union(least).distinct(), "edges")
+        pointers = roots(work.save(
+            links.union(links.select("b", "a")).groupBy(F.col("a").alias("node"))
+                 .agg(F.min("b").alias("component")).where("component < node"), "pointers"), work)
+        found = pointers if found is None else work.save(follow(found, "component", pointers).union(pointers), "found")
+        links = work.save(follow(follow(links, "a", pointers), "b", pointers).where("a != b"), "links-left")
+        if links.isEmpty():
+            return found
+
+
+def follow(df: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+    """``df`` with the nodes in ``column`` replaced by what they point at, if anything."""
+    to = pointers.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
+    return df.join(to, F.col(column) == F.col("_from"), "left").select(
+        *[F.coalesce("_to", c).alias(c) if c == column else c for c in df.columns])
+
+
+def roots(pointers: DataFrame, work: Workspace) -> DataFrame:
+    """Pointers to the end of each chain; every pass halves the chains' lengths."""
+    while not pointers.join(pointers.select(F.col("node").alias("component")), "component", "left_semi").isEmpty():
+        pointers = work.save(follow(pointers, "component", pointers), "pointers")
+    return pointers

@@ -15,7 +15,8 @@ at the threshold meets in 13 buckets on average; it can only be missed if all of
 them are large and no chain of other links joins its ends.
 
 Comparison starts with short sketches, which rule out most pairs within the
-join; the texts of the others are fetched and their shingle bags compared.
+join; for the others the whole shingle bags are compared. These are packed once,
+for the documents that share a bucket.
 """
 
 from __future__ import annotations
@@ -79,25 +80,27 @@ def most_different_bits(threshold: float) -> int:
     return int(COMPONENTS * mean + 5 * (COMPONENTS * variance) ** 0.5)
 
 
-def verified(pairs: DataFrame, docs: DataFrame, threshold: float, work: Workspace) -> DataFrame:
-    """The ``pairs`` (a, b) of ids whose shingle bags are similar enough."""
+def shingle_bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and packed shingle bag of the ``docs`` (id, text) whose ids are in ``ids``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bags = [numbered(shingles(text.as_py())).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary())], ["id", "bag"])
 
+    return docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(pack, "id long, bag binary")
+
+
+def verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (a, b) of ids whose shingle bags are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             close = [similarity(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)) >= threshold
                      for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    ids = work.save(pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id"), "candidates")
-    bags = work.save(docs.join(ids, "id", "left_semi").dropDuplicates(["id"])
-                         .mapInArrow(pack, "id long, bag binary"), "bags")
     with_bags = (pairs.join(bags.withColumnsRenamed({"id": "b", "bag": "y"}), "b")
                       .join(bags.withColumnsRenamed({"id": "a", "bag": "x"}), "a"))
-    return work.save(with_bags.select("a", "b", "x", "y").mapInArrow(check, "a long, b long"), "links")
+    return with_bags.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
@@ -119,11 +122,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     members = work.save(keys.join(shared, "key").join(texts.select("id", "sketch"), "id")
                             .withColumns({"class": F.col("id"), "done": F.lit(False)}), "members")
 
+    bags = work.save(shingle_bags(docs, work.save(members.select("id").distinct(), "candidates")), "bags")
+
     links, classes, joined, turn = None, None, 0, 0
     different = "aggregate(zip_with(sketch, hub_sketch, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)"
     while True:
-        mixed = members.groupBy("key").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-        members = members.join(mixed.select("key"), "key", "left_semi")
         order = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id"))
         hubs = work.save(members.where("NOT done").withColumn("turn", order).where(F.col("turn") <= HUBS).select(
             "key", F.col("id").alias("hub"), F.col("class").alias("hub_class"),
@@ -134,7 +137,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
                                  .where(f"{different} <= {most_different_bits(threshold)}")
                                  .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
                                  .distinct(), "pairs")
-        found = verified(pairs, docs, threshold, work)
+        found = work.save(verified(pairs, bags, threshold), "links")
         links = found if links is None else links.union(found)
         classes = connected_components(links, work)
         # Each document but the first of its class has a row, so rows count joins.
@@ -147,6 +150,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
                    .join(classes.withColumnRenamed("node", "id"), "id", "left")
                    .select("id", "key", "sketch", F.coalesce("component", "id").alias("class"),
                            (F.col("done") | F.col("used").isNotNull()).alias("done")), "members")
+        mixed = members.groupBy("key").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+        members = members.join(mixed.select("key"), "key", "left_semi")
 
     named = texts.select("digest", "id")
     if classes is not None:
