@@ -5,18 +5,16 @@ Documents are bags of five-word shingles. Signatures (see
 a bucket and are candidates. At the similarity sought, 0.8, a pair misses all
 of the 32 bands of 4 components once in twenty million times.
 
-Buckets can hold a large part of the corpus, so pairs are never enumerated.
-In each round a few members of a bucket, its hubs, are compared with the rest;
-links that verify join documents into classes. A bucket is settled once it
-holds one class or all its members have been hubs, as in every bucket of up to
-nine documents after the first round. Larger buckets get new hubs, picked at
-random, until a round adds less than a hundredth to the documents joined. A pair
-at the threshold meets in 13 buckets on average; it can only be missed if all of
-them are large and no chain of other links joins its ends.
-
-Comparison starts with short sketches, which rule out most pairs within the
-join; for the others the whole shingle bags are compared. These are packed once,
-for the documents that share a bucket.
+Buckets can hold a large part of the corpus, so pairs are never rows of a table.
+First a few members of every bucket, its hubs, are compared with the rest; links
+that verify join documents into classes. This settles buckets of up to nine
+documents and those that hold one class. In the others, all remaining members of
+different classes are compared. A task does so for a block of members at a time
+and returns only which classes belong together.
+
+Comparison with hubs starts with short sketches, which rule out most pairs within
+the join; for the others the whole shingle bags are compared. These are packed
+once, for the documents that share a bucket.
 """
 
 from __future__ import annotations
@@ -29,16 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.components import connected_components
+from carelens.llm.components import connected_components, follow
 from carelens.llm.storage import Workspace
 from carelens.llm.weighted_minhash import band_keys, numbered, shingles, signatures, similarity, sketches
 
 THRESHOLD = 0.8
 COMPONENTS, BAND_ROWS = 128, 4
-#: Members of a bucket that are compared with all others in one round.
+#: Members of a bucket that are compared with all others first.
 HUBS = 8
-#: Rounds end when the last one added no more than this part of the joined documents.
-LEAST_GAIN = 0.01
+#: Shingles in a block of a bucket's members, about.
+BLOCK_SHINGLES = 500_000
 #: Shingles and points of signatures that are in memory at once, about.
 _POINTS_AT_ONCE = 300_000
 
@@ -81,13 +79,14 @@ def most_different_bits(threshold: float) -> int:
 
 
 def shingle_bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and packed shingle bag of the ``docs`` (id, text) whose ids are in ``ids``."""
+    """``id``, packed shingle bag and its size of the ``docs`` (id, text) whose ids are in ``ids``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bags = [numbered(shingles(text.as_py())).tobytes() for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary())], ["id", "bag"])
+            sizes = pa.array([len(bag) // 8 for bag in bags], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary()), sizes], ["id", "bag", "size"])
 
-    return docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(pack, "id long, bag binary")
+    return docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(pack, "id long, bag binary, size long")
 
 
 def verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -98,11 +97,59 @@ def verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
                      for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
+    bags = bags.select("id", "bag")
     with_bags = (pairs.join(bags.withColumnsRenamed({"id": "b", "bag": "y"}), "b")
                       .join(bags.withColumnsRenamed({"id": "a", "bag": "x"}), "a"))
     return with_bags.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
+def joined_classes(members: DataFrame, bags: DataFrame, threshold: float,
+                   block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Pairs (a, b) of classes that similar ``members`` (key, id, class) of one bucket connect.
+
+    Within a bucket, every member outside its largest class is compared with all
+    others, unless links have joined it to that class before. Large buckets are
+    cut into blocks; a tile is a block of such outsiders beside a block of members.
+    """
+    def compare(tile: pa.Table) -> pa.Table:
+        size, label = tile["size"].to_numpy(), tile["class"].to_numpy().copy()
+        main, outside = tile["main"][0].as_py(), tile["outside"].to_numpy()
+        shingle = np.unique(np.frombuffer(b"".join(tile["bag"].to_pylist()), np.uint64), return_inverse=True)[1]
+        end = np.cumsum(size)
+        start, inside, found = end - size, np.zeros(len(shingle), np.int32), []
+        for k in np.flatnonzero(outside):
+            if label[k] == main:
+                continue
+            own = shingle[start[k]:end[k]]
+            inside[own] = 1
+            both = np.add.reduceat(inside[shingle], start)
+            inside[own] = 0
+            near = np.unique(label[both / (size + size[k] - both) >= threshold])
+            if len(near) > 1:
+                to = main if main in near else near[0]
+                found += [(to, other) for other in near if other != to]
+                label[np.isin(label, near)] = to
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+
+    sized = members.join(bags.select("id", "size"), "id")
+    mixed = (sized.groupBy("key", "class").agg(F.sum("size").alias("size"))
+                  .groupBy("key").agg(F.max(F.struct("size", "class")).alias("most"), F.sum("size").alias("size"),
+                                      F.count("*").alias("classes"))
+                  .where("classes > 1")
+                  .selectExpr("key", "most.class AS main", f"ceil(size / {block_shingles}) AS blocks",
+                              f"ceil((size - most.size) / {block_shingles}) AS outer_blocks"))
+    placed = members.join(mixed, "key").selectExpr(
+        "*", "pmod(xxhash64(id), blocks) AS block", "pmod(xxhash64(id, 1), outer_blocks) AS outer_block")
+    beside = "transform(sequence(0L, outer_blocks - 1), k -> k * blocks + block)"
+    across = "transform(sequence(0L, blocks - 1), k -> outer_block * blocks + k)"
+    tiles = placed.withColumn("tile", F.explode(F.expr(
+        f"IF(class = main, {beside}, array_union({beside}, {across}))")))
+    return (tiles.selectExpr("key", "tile", "id", "class", "main",
+                             "class != main AND tile DIV blocks = outer_block AS outside")
+                 .join(bags, "id").groupBy("key", "tile").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``class_id``, the smallest id of its class.
@@ -119,45 +166,27 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, id_col: str =
     keys = texts.select("id", F.explode("bands").alias("key"))
     shared = work.save(keys.groupBy("key").agg((F.min("id") < F.max("id")).alias("shared"))
                            .where("shared").select("key"), "buckets")
-    members = work.save(keys.join(shared, "key").join(texts.select("id", "sketch"), "id")
-                            .withColumns({"class": F.col("id"), "done": F.lit(False)}), "members")
+    members = work.save(keys.join(shared, "key").join(texts.select("id", "sketch"), "id"), "members")
 
     bags = work.save(shingle_bags(docs, work.save(members.select("id").distinct(), "candidates")), "bags")
 
-    links, classes, joined, turn = None, None, 0, 0
     different = "aggregate(zip_with(sketch, hub_sketch, (x, y) -> bit_count(x ^ y)), 0, (s, n) -> s + n)"
-    while True:
-        order = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id", F.lit(turn)), "id"))
-        hubs = work.save(members.where("NOT done").withColumn("turn", order).where(F.col("turn") <= HUBS).select(
-            "key", F.col("id").alias("hub"), F.col("class").alias("hub_class"),
-            F.col("sketch").alias("hub_sketch")), "hubs")
-        if hubs.isEmpty():
-            break
-        pairs = work.save(members.join(hubs, "key").where("class != hub_class")
-                                 .where(f"{different} <= {most_different_bits(threshold)}")
-                                 .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-                                 .distinct(), "pairs")
-        found = work.save(verified(pairs, bags, threshold), "links")
-        links = found if links is None else links.union(found)
-        classes = connected_components(links, work)
-        # Each document but the first of its class has a row, so rows count joins.
-        before, joined, turn = joined, classes.count(), turn + 1
-        if joined - before <= LEAST_GAIN * joined:
-            break
-        used = hubs.select("key", F.col("hub").alias("id"), F.lit(True).alias("used"))
-        members = work.save(
-            members.join(used, ["key", "id"], "left")
-                   .join(classes.withColumnRenamed("node", "id"), "id", "left")
-                   .select("id", "key", "sketch", F.coalesce("component", "id").alias("class"),
-                           (F.col("done") | F.col("used").isNotNull()).alias("done")), "members")
-        mixed = members.groupBy("key").agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
-        members = members.join(mixed.select("key"), "key", "left_semi")
+    order = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("id"), "id"))
+    members = work.save(members.withColumn("hub", order <= HUBS), "ordered")
+    hubs = members.where("hub").select("key", F.col("id").alias("hub_id"), F.col("sketch").alias("hub_sketch"))
+    pairs = work.save(members.join(hubs, "key").where("id != hub_id")
+                             .where(f"{different} <= {most_different_bits(threshold)}")
+                             .select(F.least("id", "hub_id").alias("a"), F.greatest("id", "hub_id").alias("b"))
+                             .distinct(), "pairs")
+    classes = connected_components(work.save(verified(pairs, bags, threshold), "links"), work)
+    rest = work.save(members.where("NOT hub").join(classes.withColumnRenamed("node", "id"), "id", "left")
+                            .select("key", "id", F.coalesce("component", "id").alias("class")), "rest")
+    joined = connected_components(work.save(joined_classes(rest, bags, threshold), "joined"), work)
+    classes = follow(classes, "component", joined).union(joined)
 
     named = texts.select("digest", "id")
-    if classes is not None:
-        named = named.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
-            "digest", F.coalesce("component", "id").alias("id"))
-    named = work.save(named.withColumnRenamed("id", "class_id"), "classes")
+    named = work.save(named.join(classes.withColumnRenamed("node", "id"), "id", "left").select(
+        "digest", F.coalesce("component", "id").alias("class_id")), "classes")
     return (rows.select("id", "digest").join(named, "digest", "left")
                 .select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id")))
 

@@ -88,6 +88,33 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_large_groups_at_the_threshold_match_brute_force(spark):
+    rng = random.Random(8)  # made-up texts: copies of one text with edits, many of them just under 0.8
+    base = [words(rng, 1, "abcdefgh") for _ in range(200)]
+    texts = []
+    for k in range(400):
+        copy = list(base)
+        for at in rng.sample(range(0, 200, 5), rng.choice((3, 4, 5, 6))):
+            copy[at] = f"edit{k}" if rng.random() < 0.7 else "edited"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bags = [wm.numbered(wm.shingles(t)) for t in texts]
+    expected = list(range(len(bags)))
+    for b in range(len(bags)):
+        for a in range(b):
+            if expected[a] != expected[b] and wm.similarity(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if v == high else v for v in expected]
+    assert 20 < len(set(expected)) < 380
+    assert dict(near_dedup.near_duplicates(docs).collect()) == dict(enumerate(expected))
+    members = docs.selectExpr("1L AS key", "doc_id AS id", "doc_id AS class")
+    packed = near_dedup.shingle_bags(docs.toDF("id", "text"), members.select("id"))
+    for block in (10_000, 10**6):  # many tiles and one
+        links = near_dedup.joined_classes(members, packed, 0.8, block)
+        joined = dict(components.connected_components(links, Workspace(spark, "test")).collect())
+        assert [joined.get(k, k) for k in range(len(bags))] == expected
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(100, k) for k in range(101, 130)]
     frame = spark.createDataFrame(links, "a long, b long")
