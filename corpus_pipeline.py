@@ -21,16 +21,20 @@ from carelens.llm.near_dedup import drop_near_duplicates
 from carelens.llm.packing import pack_documents, tokenizer_file
 from carelens.llm.storage import Workspace
 
-#: A document less like every language than this is rejected.
+#: A document less like every language than this is rejected,
 LEAST_LANGUAGE_SCORE = 0.1
+#: if it has so many letters. The score of shorter ones is often low by chance.
+LEAST_LETTERS = 60
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts unlike all languages that ``docs`` are labelled with."""
+    """Drop texts without letters and longer texts unlike all languages that ``docs`` are labelled with."""
     found = language_of(F.col("text"), train_profiles(docs))
     judged = docs.withColumn("_pipeline_language", found)
+    letters = F.length(F.regexp_replace("text", r"\P{L}+", ""))
     return judged.where((F.col("_pipeline_language.lang") != UNDETERMINED)
-                        & (F.col("_pipeline_language.score") >= LEAST_LANGUAGE_SCORE)).drop("_pipeline_language")
+                        & ((F.col("_pipeline_language.score") >= LEAST_LANGUAGE_SCORE)
+                           | (letters < LEAST_LETTERS))).drop("_pipeline_language")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import zstandard
 
+import corpus_pipeline
 from carelens.llm import components, language_id, line_cleaning, near_dedup, page_text, url_filter, warc
 from carelens.llm import weighted_minhash as wm
 from carelens.llm.storage import Workspace
@@ -34,6 +35,16 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.train_profiles(docs.limit(0)) == {}
 
 
+def test_short_texts_are_kept_whatever_their_score(spark):
+    rng = random.Random(6)  # made-up language and texts
+    rows = [(k, words(rng, 40, "aeioklmn"), "xa") for k in range(50)]
+    rows += [(100, "Von.", None), (101, "Zürück", None), (102, "12 !?", None), (103, "", None), (104, None, None),
+             (105, words(rng, 40, "qxzwvjyg"), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {*range(50), 100, 101}
+
+
 def test_line_rules_and_counts(spark):
     rng = random.Random(5)  # made-up sentences
     clean = "\n".join(f"{words(rng, 9, 'abcdefghij')}, {words(rng, 4, 'klmnopqrst')}." for _ in range(12))
