@@ -182,6 +182,12 @@ def test_marked_article_without_furniture():
     assert page_text.page_lines(None) == page_text.page_lines("") == []
 
 
+def test_text_after_left_out_end_tags_and_in_builder_blocks():
+    page = ("<html><head><meta charset='utf-8'><title>T</title><body><article><div class='elementor-widget'>One</div>"
+            "<p class='ad'>Buy<p>two<ul><li class='share'>Share<li>three</ul><div class='widget'>Weather</div></article>")
+    assert page_text.main_text(page_text.page_lines(page), []) == "One two three"
+
+
 def test_shared_lines_are_the_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(60):
