@@ -6,21 +6,16 @@
   rank is within n / A of the requested rank.
 - Distinct counts use ``approx_count_distinct`` (HyperLogLog++), a fixed-size
   register array per group.
-- Heavy hitters use a Misra-Gries summary with ``k`` counters per partition,
-  built in Arrow batches with pandas; summaries are merged by adding
-  counters, which undercounts any key by at most N / (k + 1).
+- Heavy hitters use ``approx_top_k`` (a mergeable frequent-items sketch): each
+  task keeps a bounded number of counters and only those are shuffled.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-
-from carelens.session import reliable_checkpoint
 
 
 def approx_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float],
@@ -38,50 +33,17 @@ def approx_distinct(df: DataFrame, by: list[str], key: str, name: str,
     return df.groupBy(*by).agg(F.approx_count_distinct(key, rsd).cast("double").alias(name))
 
 
-_SUMMARY = StructType([
-    StructField("key", StringType(), True),
-    StructField("count", LongType(), False),
-    StructField("is_total", BooleanType(), False),
-])
-
-
-def _misra_gries(k: int):
-    def summarise(batches):
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            keys = batch["key"]
-            seen += len(keys)
-            counts = keys.value_counts(dropna=False)
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest counter from all and keep the
-                # positive ones: the merge step of mergeable summaries.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.values,
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "count": [seen],
-                                            "is_total": [True]})], ignore_index=True)
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, key: str, support: float, error: float,
                   name: str = "rows_estimate") -> DataFrame:
     """Keys holding more than ``support`` of all rows, with estimated counts.
 
     Every key above ``support * N`` is reported, no key at or below
-    ``(support - error) * N`` is, and each estimate is within ``error * N``
-    below the true count. Memory per task is ``k = ceil(1 / error)`` counters.
+    ``(support - 2 * error) * N`` is, and each estimate is within ``error * N``
+    of the true count: the sketch errs by at most 3.5 / counters of all rows.
     """
-    k = math.ceil(1 / error)
-    summaries = (df.select(F.col(key).cast("string").alias("key"))
-                   .mapInPandas(_misra_gries(k), _SUMMARY))
-    summaries = reliable_checkpoint(summaries)
-    # The total row count is one number read from the per-partition totals;
-    # the counters are merged by key in a shuffle, never in one task.
-    total = summaries.where("is_total").agg(F.sum("count")).first()[0] or 0
-    merged = (summaries.where("NOT is_total").groupBy("key")
-                       .agg(F.sum("count").alias("count")))
-    return (merged.where(F.col("count") > F.lit(float(total * (support - error))))
-                  .select(F.col("key").alias(key), F.col("count").cast("long").alias(name)))
+    counters = math.ceil(3.5 / error)
+    found = df.select(F.col(key).cast("string").alias("key")).selectExpr(
+        f"approx_top_k(key, {counters}, {counters}) AS top", "count(*) AS total")
+    return (found.selectExpr("total", "inline(top)")
+                 .where(F.col("count") > F.col("total") * (support - error))
+                 .select(F.col("item").alias(key), F.col("count").alias(name)))

@@ -101,6 +101,18 @@ def test_heavy_hitters_on_many_partitions(spark):
     assert abs(got["hot"] - 3000) <= 9
 
 
+def test_heavy_hitters_among_more_keys_than_counters(spark):
+    # Made-up keys: seven hot ones, a null key and 280,000 that occur once.
+    df = spark.range(300_000).selectExpr(
+        "CASE WHEN id % 15 = 0 THEN string(id % 7) WHEN id % 50 = 1 THEN NULL ELSE string(id + 10) END AS k").repartition(9)
+    from carelens.operators.approx import heavy_hitters
+    found = heavy_hitters(df, "k", 0.009, 0.001)
+    exact = dict(df.groupBy("k").count().where("count > 1").collect())
+    got = dict(found.collect())
+    assert set(got) == set(exact) and all(abs(got[k] - n) <= 300 for k, n in exact.items())
+    assert "approx_top_k" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def _brute_trim(values, width=3.0):
     kept = list(values)
     while True:
