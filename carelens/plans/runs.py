@@ -22,8 +22,7 @@ from carelens.sources.tables import Extracts, read_table
 
 CURATED_TABLES = ("hospitals", "measures", "procedures", "surveys")
 
-# Declared schemas of the curated tables, used when reading them back so
-# that partition values are never type-inferred.
+# Declared schemas of the curated tables, used when reading them back.
 CURATED_SCHEMAS = {
     "hospitals": "provider_id string, name string, state string, rating decimal(1,0)",
     "measures": "measure_id string, name string",
@@ -31,31 +30,26 @@ CURATED_SCHEMAS = {
     "surveys": "provider_id string, base_score decimal(10,0), consistency_score decimal(10,0)",
 }
 
-# The curated fact table is stored in one folder per measure: the scorecard
-# and per-measure reports then read only the measures they filter on.
-PARTITIONS = {"procedures": ["measure_id"]}
-
-# Before a partitioned write the rows are range-partitioned on the folder
-# column and then these columns: each write task holds one or two measures
-# (few files per folder instead of one per task and measure), and a measure
-# with a large share of the rows is split over many tasks by provider.
-CLUSTER_WITHIN = {"procedures": ["provider_id"]}
+# The curated fact table is sorted by these columns across and inside its files.
+# Parquet keeps the least and greatest value of each row group, so a reader that
+# filters on measures skips the row groups of all others. The column itself stays
+# in the files, which keeps null and empty ids apart, and a measure with a large
+# share of the rows is spread over many tasks by provider.
+CLUSTERED_BY = {"procedures": ["measure_id", "provider_id"]}
 
 
 def _laid_out(plan: DataFrame, name: str) -> DataFrame:
-    if name not in PARTITIONS:
+    if name not in CLUSTERED_BY:
         return plan
-    spark = plan.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return plan.repartitionByRange(n, *PARTITIONS[name], *CLUSTER_WITHIN.get(name, []))
+    n = int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = CLUSTERED_BY[name]
+    return plan.repartitionByRange(n, *columns).sortWithinPartitions(*columns)
 
 
 def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A curated table stored by ``build_curated``, with its declared columns."""
-    schema = CURATED_SCHEMAS[name]
-    columns = [c.split()[0] for c in schema.split(", ")]
     path = f"{root.rstrip('/')}/{name}"
-    return spark.read.schema(schema).parquet(current_version(spark, path) or path).select(*columns)
+    return spark.read.schema(CURATED_SCHEMAS[name]).parquet(current_version(spark, path) or path)
 
 
 def _counts(spark: SparkSession, paths: dict[str, str], name: str = "table_name") -> DataFrame:
@@ -81,8 +75,7 @@ def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> Dat
     root = out_root.rstrip("/")
     paths = {}
     for name, plan in curated_plans(extracts).items():
-        paths[name] = refresh_table(_laid_out(plan, name), f"{root}/{name}",
-                                    partition_by=PARTITIONS.get(name))
+        paths[name] = refresh_table(_laid_out(plan, name), f"{root}/{name}")
     return _counts(spark, paths)
 
 

@@ -24,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Compare lists of up to this many measures with each row group's bounds value by
+    # value; a longer list is only compared as one range from its least to its greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "64",
     # Remove checkpoint files once the datasets that wrote them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -9,6 +9,8 @@ a version without a marker; the next write takes the same number and replaces it
 the hash buckets that changed: a keyed table is, for each bucket, the newest
 version that holds it.
 
+A catalog table can follow a folder: each write then points it at the new version.
+
 A version that this process wrote is removed once two newer ones have replaced
 it, so queries under way can finish. Versions of earlier runs are left alone.
 A table has one writer at a time.
@@ -16,6 +18,8 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +58,46 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     versions = _versions(spark, path)
     if versions:
         return versions[0]
-    plain = [n for n in _names(spark, path) if not n.startswith("version-")]
+    plain = [n for n in _names(spark, path) if not n.startswith(("version-", "_"))]
     return path if plain else None
 
 
+def _catalog_location(spark: SparkSession, name: str) -> str | None:
+    """The folder that the catalog table ``name`` is declared over; None if there is none."""
+    if not spark.catalog.tableExists(name):
+        return None
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return found and _fs(spark, found.data_type)[1].toUri().getPath()
+
+
+def follow_table(spark: SparkSession, path: str, name: str) -> None:
+    """Keep the catalog table ``name`` (quoted for SQL) on the current version of ``path``.
+
+    The name is noted in the table's own folder, so every later write moves the
+    catalog table along, whichever session makes it.
+    """
+    fs, note = _fs(spark, f"{path.rstrip('/')}/_catalog/{quote(name, safe='')}")
+    fs.create(note, True).close()
+
+
+def _move_followers(spark: SparkSession, path: str, version: str) -> None:
+    """Point the catalog tables that follow ``path`` at ``version``.
+
+    A table that was dropped, or declared elsewhere since, is left alone.
+    """
+    root = _fs(spark, path)[1].toUri().getPath()
+    for name in map(unquote, _names(spark, f"{path.rstrip('/')}/_catalog")):
+        if (_catalog_location(spark, name) or "").startswith(f"{root}/"):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(name)
+
+
+def table_root(path: str) -> str:
+    """The table's folder for a path that may name one of its versions."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent if name.startswith("version-") else path.rstrip("/")
+
+
 def _write_version(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet",
                    options: dict | None = None) -> str:
     done = _versions(df.sparkSession, path)
@@ -90,6 +130,7 @@ def write_table(df: DataFrame, path: str, mode: str = "error",
     if mode == "error" and current_version(spark, path):
         raise TableExistsError(f"{path} already holds a table; ask for a refresh")
     folder = _write_version(df, path, partition_by or [], fmt, options)
+    _move_followers(spark, path, folder)
     _remove_replaced(spark, _versions(spark, path)[2:])
     return folder
 

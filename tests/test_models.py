@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from carelens.plans import jobs
 from carelens.plans import models as md
 from carelens.plans import scorecard as sc
+from carelens.sources.tables import read_table
 
 from .conftest import release
 
@@ -81,6 +83,7 @@ def test_measures_without_values_are_left_out(spark):
 def test_a_stored_scorecard_is_used_and_left_unchanged(spark, scratch_dir):
     root, out = release("sf0.001"), f"{scratch_dir}/stored"
     first = jobs.quality_survey_corr(spark, root, out).collect()
-    files = spark.read.parquet(f"{out}/hospital_scores").inputFiles()
+    files = read_table(spark, f"{out}/hospital_scores").inputFiles()
     assert jobs.quality_survey_corr(spark, root, out).collect() == first
-    assert spark.read.parquet(f"{out}/hospital_scores").inputFiles() == files
+    assert read_table(spark, f"{out}/hospital_scores").inputFiles() == files
+    assert os.listdir(f"{out}/hospital_scores") == ["version-000000001"]

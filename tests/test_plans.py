@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from carelens.plans import jobs
+from carelens.plans.runs import read_curated
 
 from .conftest import release
 
@@ -52,11 +53,16 @@ def test_fact_rows_are_not_shuffled_to_meet_hospitals(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_scorecard_prunes_stored_measure_partitions(spark):
-    import tempfile
-    from carelens.plans import scorecard as sc
-    from carelens.plans.runs import read_curated
-    out = tempfile.mkdtemp(prefix="run-plan-", dir="/tmp")
-    jobs.build_curated(spark, release("sf0.001"), out).collect()
-    plan = _plan(sc.composite_score(read_curated(spark, out, "procedures")))
-    assert "PartitionFilters: [measure_id" in plan or "PartitionFilters: [isnotnull(measure_id" in plan
+def _rows_scanned(df) -> int:
+    """Rows that the Parquet reader handed on, after skipping row groups."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_stored_facts_skip_the_row_groups_of_other_measures(spark, scratch_dir):
+    out = f"{scratch_dir}/clustered"
+    jobs.build_curated(spark, release("sf0.01"), out).collect()
+    facts = read_curated(spark, out, "procedures")
+    one = facts.where("measure_id = 'READM_30_HF'")
+    assert 0 < one.count() <= _rows_scanned(one) < facts.count() / 3

@@ -84,6 +84,55 @@ def test_register_twice_and_drop_keeps_files(spark):
     assert read_raw(spark, landed["measure_dates"], "measure_dates").count() == 4
 
 
+def test_a_registered_table_follows_its_landing_folder(spark):
+    root = _fresh("follow")
+    header = ",".join(RAW_COLUMNS["measure_dates"]) + "\n"
+    source = os.path.join(root, "measure_dates.csv")
+
+    def land(rows: int) -> dict[str, str]:
+        with open(source, "w", encoding="utf-8") as handle:
+            handle.write(header + "a,b,c,d,e,f\n" * rows)
+        return land_extracts(spark, {"measure_dates": source}, os.path.join(root, "landed"))
+
+    register_landed(spark, land(1), prefix="followed_")
+    for rows in (2, 3, 4):
+        landed = land(rows)
+        assert spark.table("followed_measure_dates").count() == rows
+    spark.sql("DROP TABLE followed_measure_dates")
+    assert read_raw(spark, landed["measure_dates"], "measure_dates").count() == 4
+    # The name now belongs to another table, which later landings leave alone.
+    spark.range(7).write.saveAsTable("followed_measure_dates")
+    land(5)
+    assert spark.table("followed_measure_dates").count() == 7
+    spark.sql("DROP TABLE followed_measure_dates")
+
+
+def test_fields_may_hold_line_breaks(spark):
+    root = _fresh("breaks")
+    source = os.path.join(root, "measure_dates.csv")
+    with open(source, "w", encoding="utf-8") as handle:
+        handle.write('a,b,c,d,e,f\n"two\nlines",M1,,"x\n",,z\nplain,M2,,,,\n')
+    landed = land_extracts(spark, {"measure_dates": source}, os.path.join(root, "landed"), line_breaks=True)
+    back = read_raw(spark, landed["measure_dates"], "measure_dates", line_breaks=True)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == [
+        ("two\nlines", "M1", None, "x\n", None, "z"), ("plain", "M2", None, None, None, None)]
+
+
+def test_build_curated_keeps_null_and_empty_measure_ids(spark):
+    # Made-up facts: one without a measure id, one with an empty one.
+    root = _fresh("ids")
+    facts = spark.createDataFrame([("1", None, "5"), ("1", "", "6"), ("1", "EDV", "7")],
+                                  "provider_id string, measure_id string, score string")
+    for name, columns in RAW_COLUMNS.items():
+        rows = facts if name == "effective_care" else facts.limit(0)
+        types = {c: "timestamp" if c == "received_at" else "string" for c in columns}
+        rows.select(*[F.col(c) if c in facts.columns else F.lit(None).cast(t).alias(c)
+                      for c, t in types.items()]).write.parquet(f"{root}/{name}.parquet")
+    jobs.build_curated(spark, root, f"{root}/curated").collect()
+    stored = read_curated(spark, f"{root}/curated", "procedures").collect()
+    assert {(r.measure_id, int(r.score)) for r in stored} == {(None, 5), ("", 6), ("EDV", 7)}
+
+
 def test_build_curated_rerun_and_restart_give_one_clean_run(spark):
     root = release("sf0.001")
     out = os.path.join(_fresh("build"), "curated")
