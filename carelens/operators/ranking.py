@@ -11,6 +11,7 @@
   the rows are range-partitioned on the ordering (a hot group is split over
   many partitions), numbered inside each partition, and shifted by the row
   counts of earlier partitions, a table with one row per partition.
+- ``running_totals``: the same for sums, such as the rows below each distinct score.
 """
 
 from __future__ import annotations
@@ -103,3 +104,29 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[Column],
     rank = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long")
     return (joined.withColumn(rank_col, rank)
                   .drop("_part", "_mid", "_offset", "_first", "_spart", *keys))
+
+
+def running_totals(df: DataFrame, groups: list[str], order: str, value: str,
+                   partitions: int | None = None) -> DataFrame:
+    """For every row, the sum of ``value`` over the rows of its group that come before.
+
+    Adds ``before`` and ``group_total``. ``order`` must differ between the rows of a
+    group. A task sums the rows of one range partition, never a whole large group.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in (*groups, order)]
+    tagged = _sorted_and_tagged(df, sort, partitions)
+    earlier = (Window.unboundedPreceding, -1)
+    in_part = Window.partitionBy("_part", *groups).orderBy("_mid").rowsBetween(*earlier)
+    by_part = Window.partitionBy(*groups).orderBy("_part").rowsBetween(*earlier)
+    within = tagged.withColumn("_within", F.coalesce(F.sum(value).over(in_part), F.lit(0)))
+    keys = [f"_key{i}" for i in range(len(groups))]
+    # At most (groups + partitions) rows, as a group lies in neighbouring partitions.
+    segments = (tagged.groupBy("_part", *groups).agg(F.sum(value).alias("_sum"))
+                      .select(F.col("_part").alias("_spart"), *[F.col(g).alias(k) for g, k in zip(groups, keys)],
+                              F.coalesce(F.sum("_sum").over(by_part), F.lit(0)).alias("_offset"),
+                              F.sum("_sum").over(Window.partitionBy(*groups)).alias("group_total")))
+    match = [F.col("_part") == F.col("_spart")] + [
+        F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
+    return (within.join(segments, match)
+                  .withColumn("before", F.col("_offset") + F.col("_within"))
+                  .drop("_part", "_mid", "_within", "_spart", "_offset", *keys))

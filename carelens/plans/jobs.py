@@ -21,16 +21,18 @@ from carelens.functions.text import (parse_decimal_sql, replace_sentinel_sql,
 from carelens.operators import filters as flt
 from carelens.operators.joins import join_lookup
 from carelens.operators.scaling import group_bounds, minmax_scale
+from carelens.plans import comparisons as cmp
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
 from carelens.plans import models as md
+from carelens.plans import releases as rel
 from carelens.plans import runs as pl
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
 from carelens.sources.sinks import current_version, refresh_table, write_table
-from carelens.sources.tables import Extracts, LandedExtracts, read_table, table_scan
+from carelens.sources.tables import Extracts, LandedExtracts, read_extract, read_table, table_scan
 
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -272,6 +274,43 @@ def state_rating_distribution(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("hospitals")))
 
 
+def survey_dimension_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How well each part of the patient survey agrees with the final score."""
+    return sv.survey_dimension_agreement(Extracts(spark, root).survey_responses, scorecard(spark, root))
+
+
+# Comparisons and releases ---------------------------------------------------
+
+def measure_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the ranking moves when each quality measure is left out."""
+    return cmp.measure_influence(scoring_facts(spark, root))
+
+
+def provider_vs_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each hospital's score per measure beside those of its state and the nation."""
+    return cmp.provider_vs_peers(curated_facts(spark, root), curated_hospitals(spark, root))
+
+
+def hospital_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The stored history of hospitals, brought up to date with a folder's releases.
+
+    A new history takes all earlier releases at once and then the newest one, as each
+    later run adds it.
+    """
+    path = f"{_out(spark, out_dir, 'history')}/hospital_history"
+    raw = read_extract(spark, root, "hospital_general_releases")
+    newest = raw.agg(F.max("release")).first()[0]
+    if not rel.known_releases(spark, path):
+        rel.add_releases(spark, path, raw.where(F.col("release") < newest))
+    return rel.add_releases(spark, path, raw)
+
+
+def scorecard_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Providers whose rank or final score changed from one release to the next."""
+    return rel.scorecard_release_diff(
+        *[read_extract(spark, root, f"{t}_releases") for t in ("effective_care", "readmissions", "hospital_general")])
+
+
 # Fact reports --------------------------------------------------------------
 
 def _raw(spark: SparkSession, root: str):
@@ -398,6 +437,19 @@ def build_curated(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return pl.build_curated(spark, Extracts(spark, root), _out(spark, out_dir, "curated"))
 
 
+def reports_from_curated(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All published reports in one table, read from stored curated tables alone.
+
+    ``root`` is a folder that ``build_curated`` wrote. From a folder of extracts the
+    curated tables are built first, under ``out_dir``.
+    """
+    if _built(spark, root, "procedures") is None:
+        out = _out(spark, out_dir, "curated")
+        build_curated(spark, root, out)
+        root = out
+    return pl.answers_from_curated(spark, root)
+
+
 def scorecard_end_to_end(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Curated tables, stored scorecard and the four reports of a release."""
     return pl.scorecard_end_to_end(spark, Extracts(spark, root), _out(spark, out_dir, "run"))

@@ -10,6 +10,7 @@ exact half-away-from-zero rounding of ``carelens.functions.exact``.
 from __future__ import annotations
 
 from carelens.plans.scorecard import HOSPITAL_PRESET as _SPEC
+from carelens.schemas import SURVEY_DIMENSIONS
 
 
 def _ids(ids) -> str:
@@ -544,3 +545,139 @@ SELECT h.state, count(*) AS hospitals, {_mean5('p.mortality')} AS mortality,
 FROM ({_PENALTY_BY_FAMILY}) p
 JOIN hospitals h ON p.provider_id = h.provider_id
 GROUP BY h.state""", CURATED_SQL)
+
+
+# Releases and comparisons -----------------------------------------------------
+
+HOSPITAL_HISTORY_SQL = f"""
+WITH releases AS (
+  SELECT release, row_number() OVER (ORDER BY release) AS pos, lead(release) OVER (ORDER BY release) AS next
+  FROM (SELECT DISTINCT release FROM hospital_general_releases)),
+typed AS (
+  SELECT release, provider_id, hospital_name AS name, state, hospital_ownership AS ownership,
+         {_parse("regexp_replace(hospital_overall_rating, '(?s)Not.*', '0')", 1)} AS rating
+  FROM hospital_general_releases),
+listed AS (
+  SELECT * EXCLUDE (place) FROM (
+    SELECT *, row_number() OVER (PARTITION BY release, provider_id
+      ORDER BY rating DESC NULLS LAST, name DESC NULLS LAST, state DESC NULLS LAST, ownership DESC NULLS LAST) AS place
+    FROM typed) WHERE place = 1),
+-- Releases in a row that list a provider unchanged share pos - (running number).
+runs AS (
+  SELECT l.*, pos, next, pos - row_number() OVER (
+    PARTITION BY provider_id, name, state, ownership, rating ORDER BY pos) AS run
+  FROM listed l JOIN releases r ON l.release = r.release)
+SELECT provider_id, min(release) AS valid_from,
+       nullif(arg_max(coalesce(next, ''), pos), '') AS valid_to, name, state, ownership, rating
+FROM runs GROUP BY provider_id, name, state, ownership, rating, run"""
+
+SCORECARD_RELEASE_DIFF_SQL = f"""
+WITH releases AS (
+  SELECT release, lag(release) OVER (ORDER BY release) AS previous_release,
+         lead(release) OVER (ORDER BY release) AS next_release
+  FROM (SELECT release FROM effective_care_releases UNION SELECT release FROM readmissions_releases
+        UNION SELECT release FROM hospital_general_releases)),
+facts AS (
+  SELECT * FROM (
+    SELECT release, provider_id, measure_id, {_parse(_labels('score'))} AS score FROM effective_care_releases
+    UNION ALL
+    SELECT release, provider_id, measure_id, {_parse('score')} AS score FROM readmissions_releases)
+  WHERE score IS NOT NULL),
+bounds AS (
+  SELECT release, measure_id, min(score) AS lo, max(score) AS hi FROM facts GROUP BY release, measure_id),
+treated AS (
+  SELECT f.release, f.provider_id, {_SCALED_UNITS} AS q_units,
+         CASE WHEN f.measure_id IN ({_ids(_SPEC.penalties)}) THEN f.score END AS pen
+  FROM facts f JOIN bounds b ON f.release = b.release AND f.measure_id = b.measure_id),
+scores AS (
+  SELECT release, provider_id,
+         CAST({_ratio('sum(q_units)', str(_SPEC.divisor), 100)} - {_ratio('sum(CAST(pen AS HUGEINT))', 'count(pen)', 100000)}
+              AS DOUBLE) / 100000.0 AS score
+  FROM treated t
+  WHERE EXISTS (SELECT 1 FROM hospital_general_releases h
+                WHERE h.release = t.release AND h.provider_id = t.provider_id)
+  GROUP BY release, provider_id HAVING count(q_units) > 0 AND count(pen) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY release ORDER BY score DESC, provider_id) AS rank FROM scores),
+earlier AS (
+  SELECT r.next_release AS release, s.provider_id, s.rank, s.score
+  FROM ranked s JOIN releases r ON s.release = r.release WHERE r.next_release IS NOT NULL),
+later AS (
+  SELECT s.* FROM ranked s JOIN releases r ON s.release = r.release WHERE r.previous_release IS NOT NULL)
+SELECT r.release, r.previous_release, coalesce(e.provider_id, l.provider_id) AS provider_id,
+       e.rank AS old_rank, l.rank AS new_rank, e.score AS old_score, l.score AS new_score
+FROM earlier e FULL JOIN later l ON e.release = l.release AND e.provider_id = l.provider_id
+JOIN releases r ON r.release = coalesce(e.release, l.release)
+WHERE e.rank IS DISTINCT FROM l.rank OR e.score IS DISTINCT FROM l.score"""
+
+MEASURE_INFLUENCE_SQL = _with(f"""
+, options AS (
+  SELECT unnest([{_ids(_SPEC.quality)}]) AS left_out UNION ALL SELECT NULL),
+scores AS (
+  SELECT o.left_out, t.provider_id,
+    {_ratio('sum(CASE WHEN t.measure_id IS DISTINCT FROM o.left_out THEN q_units END)',
+            f'CASE WHEN any_value(o.left_out) IS NULL THEN {_SPEC.divisor} ELSE {_SPEC.divisor - 1} END', 100)}
+    - {_ratio('sum(CAST(pen AS HUGEINT))', 'count(pen)', 100000)} AS score
+  FROM treated t CROSS JOIN options o GROUP BY o.left_out, t.provider_id
+  HAVING count(CASE WHEN t.measure_id IS DISTINCT FROM o.left_out THEN q_units END) > 0 AND count(pen) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY left_out ORDER BY score DESC, provider_id) AS rank FROM scores)
+SELECT o.left_out AS measure_id, count(n.rank) AS providers,
+       CASE WHEN count(n.rank) > 0
+            THEN CAST({_ratio('sum(abs(n.rank - b.rank))', 'greatest(count(n.rank), 1)', 100000)} AS DOUBLE) / 100000.0
+       END AS mean_shift,
+       count(CASE WHEN n.rank <= 10 AND b.rank <= 10 THEN 1 END) AS top_ten_kept
+FROM options o LEFT JOIN ranked n ON n.left_out = o.left_out
+LEFT JOIN ranked b ON b.left_out IS NULL AND b.provider_id = n.provider_id
+WHERE o.left_out IS NOT NULL GROUP BY o.left_out""".lstrip(), SCORECARD_SQL)
+
+PROVIDER_VS_PEERS_SQL = _with(f"""
+, scores AS (
+  SELECT provider_id, measure_id, CAST({_ratio('sum(score)', 'count(*)', 100000)} AS DOUBLE) / 100000.0 AS score
+  FROM facts GROUP BY provider_id, measure_id),
+places AS (SELECT DISTINCT provider_id, state FROM hospitals),
+compared AS (SELECT p.provider_id, p.state, s.measure_id, s.score FROM scores s JOIN places p USING (provider_id))
+SELECT provider_id, state, measure_id, score,
+  avg(score) OVER (PARTITION BY measure_id, state) AS state_mean,
+  avg(score) OVER (PARTITION BY measure_id) AS national_mean,
+  (rank() OVER (PARTITION BY measure_id, state ORDER BY score) - 1) / count(*) OVER (PARTITION BY measure_id, state)
+    AS state_below,
+  (rank() OVER (PARTITION BY measure_id ORDER BY score) - 1) / count(*) OVER (PARTITION BY measure_id)
+    AS national_below
+FROM compared""".lstrip(), CURATED_SQL)
+
+_RATES = "\n  UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, provider_number AS provider_id, {_strip(f'{d}_performance_rate')} AS text "
+    "FROM survey_responses" for d in SURVEY_DIMENSIONS)
+
+SURVEY_DIMENSION_AGREEMENT_SQL = _with(f"""
+, texts AS (
+  {_RATES}),
+rates AS (
+  SELECT dimension, provider_id, CAST(sum(CAST(rtrim(text, '%') AS DECIMAL(22,8))) AS DOUBLE) / count(*) AS rate
+  FROM texts WHERE regexp_full_match(text, '[0-9]+([.][0-9]+)?%') GROUP BY dimension, provider_id)
+SELECT d.dimension, count(DISTINCT r.provider_id) AS providers,
+       (SELECT avg(rate) FROM rates WHERE dimension = d.dimension) AS mean_rate,
+       count(h.provider_id) AS pairs,
+       round({_corr('CASE WHEN h.provider_id IS NOT NULL THEN r.rate END', 'h.final_score')}, 3) AS correlation
+FROM (SELECT DISTINCT dimension FROM texts) d LEFT JOIN rates r ON r.dimension = d.dimension
+LEFT JOIN scorecard h ON h.provider_id = r.provider_id
+GROUP BY d.dimension""".lstrip())
+
+
+def _answer(name: str, report: str, position: str, item: str, value: str) -> str:
+    return (f"SELECT '{name}' AS report, CAST({position} AS BIGINT) AS position, {item} AS item, "
+            f"CAST({value} AS DOUBLE) AS value FROM ({report})")
+
+
+REPORTS_FROM_CURATED_SQL = "\nUNION ALL ".join([
+    _answer("best_hospitals", BEST_HOSPITALS_SQL, "rank", "provider_id", "final_score"),
+    _answer("best_states", BEST_STATES_SQL, "rank", "state", "score"),
+    _answer("measure_variability", MEASURE_VARIABILITY_SQL,
+            "row_number() OVER (ORDER BY variability DESC NULLS LAST, measure_id, description)",
+            "measure_id", "variability"),
+    _answer("top_survey_scores", TOP_SURVEY_SCORES_SQL,
+            "row_number() OVER (ORDER BY score DESC, provider_id, name NULLS FIRST, rating NULLS FIRST)",
+            "provider_id", "score"),
+    _answer("rating_survey_corr", RATING_SURVEY_CORR_SQL, "1", "CAST(NULL AS VARCHAR)", "correlation"),
+    _answer("quality_survey_corr", QUALITY_SURVEY_CORR_SQL, "1", "CAST(NULL AS VARCHAR)", "correlation")])

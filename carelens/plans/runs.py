@@ -16,6 +16,7 @@ from carelens.plans import curation as cur
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
 from carelens.schemas import RAW_TABLES
+from carelens.session import reliable_checkpoint
 from carelens.sources.csv import multiset_difference, read_raw, register_raw_table, typed_view
 from carelens.sources.sinks import current_version, refresh_table
 from carelens.sources.tables import Extracts, read_table
@@ -79,6 +80,20 @@ def build_curated(spark: SparkSession, extracts: Extracts, out_root: str) -> Dat
     return _counts(spark, paths)
 
 
+def report_plans(curated: dict[str, DataFrame], scores: DataFrame) -> dict[str, DataFrame]:
+    """The six published reports, from curated tables and the scorecard alone."""
+    surveys = sv.survey_scores(curated["surveys"], curated["hospitals"])
+    return {
+        "best_hospitals": sc.best_hospitals(scores),
+        "best_states": sc.best_states(sc.state_scores(scores)),
+        "measure_variability": sc.measure_variability(curated["procedures"],
+                                                      curated["measures"]),
+        "top_survey_scores": sv.top_survey_scores(surveys),
+        "rating_survey_corr": sv.rating_survey_corr(surveys),
+        "quality_survey_corr": sv.quality_survey_corr(scores, surveys),
+    }
+
+
 def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str) -> DataFrame:
     """One scheduled run: curated tables (and the quarantine of rejected fact
     rows beside them), the stored scorecard, the four reports.
@@ -95,24 +110,48 @@ def scorecard_end_to_end(spark: SparkSession, extracts: Extracts, out_root: str)
         sc.hospital_scores(sc.composite_score(curated["procedures"]), curated["hospitals"]),
         f"{root}/hospital_scores")
     scores = read_table(spark, scores_path)
-    surveys = sv.survey_scores(curated["surveys"], curated["hospitals"])
-    reports = {
-        "best_hospitals": sc.best_hospitals(scores),
-        "best_states": sc.best_states(sc.state_scores(scores)),
-        "measure_variability": sc.measure_variability(curated["procedures"],
-                                                      curated["measures"]),
-        "top_survey_scores": sv.top_survey_scores(surveys),
-        "rating_survey_corr": sv.rating_survey_corr(surveys),
-        "quality_survey_corr": sv.quality_survey_corr(scores, surveys),
-    }
     paths = {name: f"{root}/curated/{name}" for name in CURATED_TABLES}
     paths["quarantine"] = quarantine
     paths["hospital_scores"] = scores_path
-    for name, report in reports.items():
+    for name, report in report_plans(curated, scores).items():
         paths[name] = refresh_table(report, f"{root}/reports/{name}")
     return _counts(spark, paths)
 
 
+# How each report goes into the common table of answers: its order (None if it has one
+# row), and the SQL of the item and of the value that it states.
+ANSWERS = {
+    "best_hospitals": ("rank", "provider_id", "final_score"),
+    "best_states": ("rank", "state", "score"),
+    "measure_variability": ("variability DESC NULLS LAST, measure_id NULLS FIRST, description NULLS FIRST",
+                            "measure_id", "variability"),
+    "top_survey_scores": ("score DESC NULLS LAST, provider_id NULLS FIRST, name NULLS FIRST, "
+                          "rating NULLS FIRST, state NULLS FIRST", "provider_id", "score"),
+    "rating_survey_corr": (None, "NULL", "correlation"),
+    "quality_survey_corr": (None, "NULL", "correlation"),
+}
+
+
+def answers_from_curated(spark: SparkSession, root: str) -> DataFrame:
+    """The published reports in one table, read only from the curated tables in ``root``.
+
+    Columns ``report, position, item, value``. No raw text is parsed and the stored
+    tables stay as they are.
+    """
+    curated = {name: read_curated(spark, root, name) for name in CURATED_TABLES}
+    # Three reports need the scorecard; the checkpoint keeps it from being computed thrice.
+    scores = reliable_checkpoint(
+        sc.hospital_scores(sc.composite_score(curated["procedures"]), curated["hospitals"]))
+    parts = []
+    for name, report in report_plans(curated, scores).items():
+        order, item, value = ANSWERS[name]
+        # Reports have ten rows at most, so one task numbers them.
+        position = f"row_number() OVER (ORDER BY {order})" if order else "1"
+        parts.append(report.selectExpr(f"'{name}' AS report", f"CAST({position} AS BIGINT) AS position",
+                                       f"CAST({item} AS STRING) AS item", f"CAST({value} AS DOUBLE) AS value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def landing_report(spark: SparkSession, sources: dict[str, DataFrame],
                    landed: dict[str, str]) -> DataFrame:
     """Per table: rows read back from its landed folder and multiset mismatches

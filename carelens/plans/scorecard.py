@@ -176,14 +176,24 @@ def _treated_rows(rows: DataFrame, bounds: DataFrame, spec: ScoringSpec,
                         F.expr(f"CASE WHEN {measure_in_sql(spec.penalties)} THEN score END").alias("_p")))
 
 
-def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
+def treated_facts(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
+                  group: list[str] | None = None) -> DataFrame:
+    """Quality and penalty facts by provider and measure, with ``_q`` (scaled quality
+    in units of ``10**-places``, else null) and ``_p`` (penalty score, else null)."""
+    used = facts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
+    return _treated_rows(used, _spec_bounds(facts, spec, group), spec, keep=["measure_id"], group=group)
+
+
+def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
+                    group: list[str] | None = None) -> DataFrame:
     """Per provider: quality mean over the configured count, pooled penalty, spread.
 
     Only providers with at least one quality row and one penalty row appear.
+    ``group`` names extra key columns (such as a release) that are scored apart,
+    each with scaling bounds of its own.
     """
-    used = facts.where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
-    rows = _treated_rows(used, _spec_bounds(facts, spec), spec)
-    return _finish_composite(_per_provider(rows, spec, None), spec)
+    rows = treated_facts(facts, spec, group)
+    return _finish_composite(_per_provider(rows, spec, None, group), spec, group)
 
 
 def spec_bounds_from_counts(counts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET

@@ -9,7 +9,9 @@ from carelens.functions.exact import (exact_stddev_pop_sql, ratio_units_sql,
                                       units_to_decimal_sql)
 from carelens.functions.stats import (ols_intercept_sql, ols_slope_sql, pair_count_sql,
                                       pearson_sql)
+from carelens.functions.text import strip_space_sql
 from carelens.operators.ranking import top_k
+from carelens.schemas import SURVEY_DIMENSIONS
 
 SURVEY_COLUMNS = ["provider_id", "name", "rating", "state", "score"]
 
@@ -104,3 +106,39 @@ def state_survey_scores(scores: DataFrame) -> DataFrame:
                   .select("state", "hospitals",
                           F.expr(_decimal_mean_sql("_total", "_n", 4)).alias("score"),
                           "stddev"))
+
+
+def dimension_rates(raw: DataFrame) -> DataFrame:
+    """Per survey dimension and provider: the exact mean of its performance rates.
+
+    One scan turns the columns of the dimensions into rows. A rate is text such as
+    ``81.05%``; anything else, ``81`` included, is no rate.
+    """
+    pairs = ", ".join(f"'{d}', {d}_performance_rate" for d in SURVEY_DIMENSIONS)
+    text = strip_space_sql("text")
+    rate = (f"CASE WHEN {text} RLIKE '^[0-9]+([.][0-9]+)?%$' "
+            f"THEN try_cast(rtrim('%', {text}) AS DECIMAL(22,8)) END")
+    return (raw.selectExpr("provider_number AS provider_id",
+                           f"stack({len(SURVEY_DIMENSIONS)}, {pairs}) AS (dimension, text)")
+               .select("dimension", "provider_id", F.expr(rate).alias("rate"))
+               .where("rate IS NOT NULL")
+               .groupBy("dimension", "provider_id")
+               .agg(F.avg("rate").cast("double").alias("rate")))
+
+
+def survey_dimension_agreement(raw: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """How each survey dimension's rates go along with the final scores.
+
+    One row per dimension, even for one without any rate.
+    """
+    rates = dimension_rates(raw)
+    per_dimension = rates.groupBy("dimension").agg(F.count(F.lit(1)).alias("providers"),
+                                                   F.avg("rate").alias("mean_rate"))
+    scored = (rates.join(scorecard.select("provider_id", "final_score"), "provider_id")
+                   .groupBy("dimension")
+                   .agg(F.count(F.lit(1)).alias("pairs"),
+                        F.expr(f"round({pearson_sql('rate', 'final_score')}, 3)").alias("correlation")))
+    every = raw.sparkSession.createDataFrame([(d,) for d in SURVEY_DIMENSIONS], "dimension string")
+    return (every.join(per_dimension, "dimension", "left").join(scored, "dimension", "left")
+                 .select("dimension", F.coalesce("providers", F.lit(0)).alias("providers"), "mean_rate",
+                         F.coalesce("pairs", F.lit(0)).alias("pairs"), "correlation"))

@@ -10,8 +10,10 @@ import duckdb
 
 from carelens.schemas import RAW_TABLES
 
+RELEASE_TABLES = ("hospital_general_releases", "effective_care_releases", "readmissions_releases")
 
-def duck_rows(root: str, sql: str, tables=RAW_TABLES):
+
+def duck_rows(root: str, sql: str, tables=RAW_TABLES + RELEASE_TABLES):
     """Run ``sql`` in DuckDB over the release's tables registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -84,6 +84,12 @@ CASES = [
     ("scaled_higher_measures", ref.SCALED_HIGHER_MEASURES_SQL, 0),
     ("scaled_lower_measures", ref.SCALED_LOWER_MEASURES_SQL, 0),
     ("measure_window_trend", ref.MEASURE_WINDOW_TREND_SQL, 1e-9),
+    ("survey_dimension_agreement", ref.SURVEY_DIMENSION_AGREEMENT_SQL, 1.1e-3),
+    ("measure_influence", ref.MEASURE_INFLUENCE_SQL, 0),
+    ("provider_vs_peers", ref.PROVIDER_VS_PEERS_SQL, 1e-9),
+    ("hospital_history", ref.HOSPITAL_HISTORY_SQL, 0),
+    ("scorecard_release_diff", ref.SCORECARD_RELEASE_DIFF_SQL, 0),
+    ("reports_from_curated", ref.REPORTS_FROM_CURATED_SQL, 1.1e-3),
     ("state_penalty_rollup", ref.STATE_PENALTY_ROLLUP_SQL, 1e-9),
 ]
 
