@@ -32,30 +32,33 @@ def first_model(counts: np.ndarray, states: int, seed: int = 7) -> Model:
     """A model near the symbol frequencies, with states that differ at random."""
     rng = np.random.default_rng(seed)
     weights = (counts[:, None] + 1.0) * rng.gamma(0.5, size=(len(counts), states)) + 1e-9
-    moves = np.full((states, states), 0.5 / states) + np.eye(states) * 0.5
+    moves = np.full((states, states), 0.2 / states) + np.eye(states) * 0.8
     return Model(np.full((2, states), 1 / states), moves.astype(np.float32),
                  (weights / weights.sum(0)).astype(np.float32))
 
 
-def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of texts by falling length, and how many go on at each step."""
-    order = np.argsort(-lengths, kind="stable")
-    ends = np.bincount(lengths, minlength=1)
-    return order, (len(lengths) - np.cumsum(ends))[:-1]
+def _by_step(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of texts by falling size, how many go on at each step, and the places of
+    their symbols step by step."""
+    order = np.argsort(-sizes, kind="stable")
+    going = (len(sizes) - np.cumsum(np.bincount(sizes, minlength=1)))[:-1]
+    first, steps = (np.cumsum(sizes) - sizes)[order], np.repeat(np.arange(len(going)), going)
+    text = np.arange(len(steps)) - np.repeat(np.cumsum(going) - going, going)
+    return order, going, first[text] + steps
 
 
 def log_likelihoods(model: Model, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Natural log probability of each text by the scaled forward recursion."""
-    order, going = _in_step(lengths)
-    first = (np.cumsum(lengths) - lengths)[order]
+    order, going, places = _by_step(lengths)
+    symbols, at = symbols[places], 0
     logs = np.zeros(len(lengths))
     ahead = np.broadcast_to(model.start[0].astype(np.float32), (len(lengths), model.states))
-    for step, n in enumerate(going):
-        now = ahead[:n] * model.emissions[symbols[first[:n] + step]]
+    for n in going:
+        now = ahead[:n] * model.emissions[symbols[at:at + n]]
         scale = now.sum(1)
         logs[:n] += np.log(scale)
         now /= scale[:, None]
-        ahead = now @ model.moves
+        ahead, at = now @ model.moves, at + n
     found = np.empty_like(logs)
     found[order] = logs
     return found
@@ -74,27 +77,27 @@ def expected_counts(model: Model, symbols: np.ndarray, sizes: np.ndarray, begins
     One row per symbol, then two for the starts and one per state for the moves. A
     piece from inside a text starts from the usual mix of states.
     """
-    order, going = _in_step(sizes)
-    first, begins, states = (np.cumsum(sizes) - sizes)[order], begins[order], model.states
+    order, going, places = _by_step(sizes)
+    symbols, begins, states = symbols[places], begins[order], model.states
     emitted = model.emissions[symbols]
-    forward, scales = np.empty((len(symbols), states), np.float32), np.empty(len(symbols), np.float32)
+    forward, scales = np.empty_like(emitted), np.empty((len(symbols), 1), np.float32)
     ahead = np.where(begins[:, None], model.start[0], model.start[1]).astype(np.float32)
-    for step, n in enumerate(going):
-        at = first[:n] + step
-        now = ahead[:n] * emitted[at]
-        scales[at] = scale = now.sum(1)
-        forward[at] = now = now / scale[:, None]
-        ahead = now @ model.moves
+    at = 0
+    for n in going:
+        now = np.multiply(ahead[:n], emitted[at:at + n], out=forward[at:at + n])
+        now /= np.sum(now, 1, keepdims=True, out=scales[at:at + n])
+        ahead, at = now @ model.moves, at + n
+    emitted /= scales
     moves, back = np.zeros((states, states)), model.moves.T.copy()
-    backward = np.ones((len(symbols), states), np.float32)
-    for step in range(len(going) - 1, 0, -1):
-        at = first[:going[step]] + step
-        rest = emitted[at] * backward[at] / scales[at][:, None]
-        moves += forward[at - 1].T @ rest
-        backward[at - 1] = rest @ back
-    belief = forward * backward
+    backward = np.ones_like(forward)
+    for before, n in zip(going[-2::-1], going[:0:-1]):
+        at -= n
+        rest = emitted[at:at + n] * backward[at:at + n]
+        moves += forward[at - before:at - before + n].T @ rest
+        np.matmul(rest, back, out=backward[at - before:at - before + n])
+    belief = np.multiply(forward, backward, out=forward)
     emissions = np.stack([np.bincount(symbols, belief[:, s], len(model.emissions)) for s in range(states)], 1)
-    return np.vstack([emissions, belief[first[begins]].sum(0), belief.sum(0), moves * model.moves])
+    return np.vstack([emissions, belief[:len(sizes)][begins].sum(0), belief.sum(0), moves * model.moves])
 
 
 def next_model(counts: np.ndarray) -> Model:

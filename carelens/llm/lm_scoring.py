@@ -2,9 +2,9 @@
 
 Words are counted over all training texts. The most frequent ones are symbols of the
 model; every other word is emitted through the class of its last letters, where it has
-the share that its own count gives it. The counts of rare words stay in a table that
-Spark joins with the texts, so the vocabulary may grow with the corpus while the model
-keeps its size.
+the share that its own count gives it. Tasks know the counts of the next most frequent
+words; those of all others stay in a table that Spark joins with the texts, so the
+vocabulary may grow with the corpus while the model keeps its size.
 
 Latent states are trained by Baum-Welch steps. Each step reads another share of the
 training texts, and the shares together are all of them. Every task sums the expected
@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 from carelens.llm import hidden_markov as hm
 from carelens.llm.storage import Workspace
 
-#: Words that are symbols of their own, and classes that stand for all others.
-WORDS, CLASSES = 32_768, 256
+#: Words that are symbols of their own, classes that stand for all others, and words
+#: whose counts are known to every task.
+WORDS, CLASSES, KNOWN = 32_768, 256, 262_144
 #: Latent states, Baum-Welch steps, and what the counts of earlier steps still weigh in each.
 STATES, STEPS, MEMORY = 12, 8, 0.5
 #: Distinct words a task counts, and symbols it holds, before it passes results on.
-_COUNTED, _HELD = 300_000, 400_000
+_COUNTED, _HELD = 600_000, 400_000
 #: Ends every text. No word is empty.
 END = b""
 
@@ -77,60 +78,74 @@ class Vocabulary:
     def __init__(self, words: DataFrame):
         total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
         self.tokens, self.distinct = int(total[0]), int(total[1])
-        # At most WORDS and CLASSES rows come to the driver.
-        frequent = words.orderBy(F.desc("n"), "word").limit(WORDS).collect()
-        self.words = [bytes(r.word) for r in frequent]
-        self.counts = np.array([r.n for r in frequent], np.int64)
+        # At most KNOWN and CLASSES rows come to the driver.
+        known = words.orderBy(F.desc("n"), "word").limit(KNOWN).toArrow()
+        self.words, self.counts = known["word"].to_pylist(), known["n"].to_numpy()
+        frequent = self.counts[:WORDS]
         ending = F.expr(f"CAST(crc32(substring(word, -2)) % {CLASSES} AS INT)")
         self.shares, class_counts = np.ones(CLASSES), np.zeros(CLASSES)
         for r in words.groupBy(ending.alias("c")).agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect():
             self.shares[r.c] += r.n + r.v
             class_counts[r.c] += r.n
-        for word, n in zip(self.words, self.counts):
+        for word, n in zip(self.words, frequent):
             self.shares[word_class(word)] -= n + 1
             class_counts[word_class(word)] -= n
-        self.frequencies = np.concatenate([self.counts, class_counts])
+        self.frequencies = np.concatenate([frequent, class_counts])
 
 
 def word_class(word: bytes) -> int:
     return zlib.crc32(word[-2:]) % CLASSES
 
 
+class _Numbers(dict):
+    """Numbers of the known words. Others are noted in ``rare`` and get their class's number."""
+
+    def __init__(self, words: list[bytes]):
+        super().__init__(zip(words, range(len(words))))
+        self.classes, self.rare = len(words), []
+
+    def __missing__(self, word: bytes) -> int:
+        self.rare.append(word)
+        return self.classes + word_class(word)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Texts as symbol numbers, with what their frequent words add to the base score.
+    """Texts as symbol numbers, with what their known words add to either score.
 
-    ``docs`` ends with the text column; all other columns are kept. ``rare`` lists the
-    distinct words outside the vocabulary with their number.
+    ``docs`` ends with the text column; all other columns are kept. ``logs`` sums up the
+    log10 of the words' counts plus one, and ``own`` only those of words that have no
+    symbol of their own. ``rare`` lists the distinct words that aren't known.
     """
     words = docs.sparkSession.sparkContext.broadcast((vocabulary.words, vocabulary.counts))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = words.value
-        number = {word: i for i, word in enumerate(frequent)}
+        known, counts = words.value
+        numbers, frequent = _Numbers(known), min(WORDS, len(known))
         logs = np.append(np.log10(counts + 1.0), np.zeros(CLASSES))
+        symbol = np.arange(len(logs), dtype=np.int32) - (len(known) - frequent)
+        symbol[:frequent] = np.arange(frequent)
+        symbol[frequent:len(known)] = [frequent + word_class(word) for word in known[frequent:]]
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))
         for batch in batches:
-            sizes, known, base, encoded, rare = [], [], [], [], []
+            sizes, seen, total, own, encoded, rare = [], [], [], [], [], []
             for text in _texts(batch.column(batch.num_columns - 1)):
                 found = tokens(text)
-                places = [number.get(word, -1) for word in found]
-                others = Counter(word for word, place in zip(found, places) if place < 0)
-                if others:
-                    classes = {word: len(frequent) + word_class(word) for word in others}
-                    places = [classes[word] if place < 0 else place for word, place in zip(found, places)]
-                array = np.array(places, np.int32)
+                places = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
                 sizes.append(len(found))
-                known.append(len(found) - others.total())
-                base.append(float(logs[array].sum()))
-                encoded.append(array.tobytes())
-                rare.append([{"word": word, "n": n} for word, n in others.items()])
+                seen.append(len(found) - len(numbers.rare))
+                total.append(float(logs[places].sum()))
+                own.append(float(logs[places[places >= frequent]].sum()))
+                encoded.append(symbol[places].tobytes())
+                rare.append([{"word": word, "n": n} for word, n in Counter(numbers.rare).items()])
+                numbers.rare.clear()
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(encoded, pa.binary()), pa.array(rare, rare_type)],
-                [*batch.schema.names[:-1], "n_tokens", "known", "base", "symbols", "rare"])
+                [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(seen, pa.int64()),
+                 pa.array(total, pa.float64()), pa.array(own, pa.float64()), pa.array(encoded, pa.binary()),
+                 pa.array(rare, rare_type)],
+                [*batch.schema.names[:-1], "n_tokens", "known", "logs", "own", "symbols", "rare"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1])
-    return docs.mapInArrow(symbols, f"{kept}, n_tokens long, known long, base double, symbols binary, "
+    return docs.mapInArrow(symbols, f"{kept}, n_tokens long, known long, logs double, own double, symbols binary, "
                                     "rare array<struct<word: binary, n: int>>")
 
 
@@ -177,7 +192,7 @@ def _held(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.n
 
 
 def likelihoods(encoded: DataFrame, model: hm.Model, shares: np.ndarray) -> DataFrame:
-    """``row`` and the log10 probability of its symbols; rare words lack their own counts."""
+    """``row`` and the log10 probability of its symbols; words without one lack their own counts."""
     emissions = model.emissions.copy()
     emissions[-CLASSES:] /= shares[:, None]
     scoring = encoded.sparkSession.sparkContext.broadcast(hm.Model(model.start, model.moves, emissions))
@@ -210,7 +225,7 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_co
     numbered = encode(docs, vocabulary).withColumn("row", F.monotonically_increasing_id())
     encoded = space.save(numbered.withColumn("share", F.col("row") % steps), "symbols")
     model = train(encoded.where("training"), vocabulary, states, steps)
-    # Rare words make up a small part of the texts and none of them is frequent.
+    # Words that no task knows make up a small part of the texts.
     rare = (encoded.selectExpr("row", "inline(rare)")
                    .join(words.withColumnRenamed("n", "seen"), "word", "left")
                    .groupBy("row")
@@ -218,11 +233,11 @@ def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_co
                         F.expr("sum(CASE WHEN seen > 0 THEN n ELSE 0 END)").alias("rare_known")))
     scored = likelihoods(encoded, model, vocabulary.shares).join(rare, "row", "left").na.fill(0)
     everything = math.log10(vocabulary.tokens + vocabulary.distinct + 1)
-    return (encoded.select("row", "doc_id", "training", "n_tokens", "known", "base").join(scored, "row")
+    return (encoded.drop("symbols", "rare", "share").join(scored, "row")
                    .select("doc_id", "training", "n_tokens", (F.col("known") + F.col("rare_known")).alias("n_known"),
                            F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-                           (F.col("base") + F.col("rare_log") - F.col("n_tokens") * everything).alias("base_score"),
-                           (F.col("score") + F.col("rare_log")).alias("score")))
+                           (F.col("logs") + F.col("rare_log") - F.col("n_tokens") * everything).alias("base_score"),
+                           (F.col("score") + F.col("own") + F.col("rare_log")).alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
