@@ -17,10 +17,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: How a byte-level vocabulary of this kind splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Segments that a task remembers, characters it aligns at once, and pairs in a slice.
-REMEMBERED, CHARACTERS, SLICE = 150_000, 2_000_000, 16_777_216
+REMEMBERED, CHARACTERS, SLICE = 300_000, 2_000_000, 16_777_216
 _SEGMENT = re.compile(r"(?<=\S)(?= )")
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -48,6 +49,23 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass
+class Aligned:
+    """Segments under both tokenizers: numbers for each, and what belongs to all end to end.
+
+    ``links`` holds A's id times B's vocabulary size plus B's id for each linked pair, and
+    ``groups`` the ids of each segment's groups as text, every group ending in a semicolon.
+    """
+
+    segments: list[str]
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    links: np.ndarray
+    groups: list[str]
+
+
 class Tokenizers:
     """Both tokenizers, with the bytes that each token stands for."""
 
@@ -59,46 +77,70 @@ class Tokenizers:
         ranks = {bytes(letters[c] for c in token): number
                  for token, number in stored["model"]["vocab"].items() if number not in special}
         self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = {number: token for token, number in ranks.items()}
+        numbered = {number: token for token, number in ranks.items()}
+        self.a_bytes = [numbered.get(i, b"") for i in range(max(numbered) + 1)]
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, files[1]))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self._lengths = [np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes)]
+        self._texts = [f"{i}{end}" for side, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+                       for end in (",", last) for i in range(len(side))]
 
-    def align(self, segments: list[str]) -> Iterator[tuple | None]:
-        """For each segment: tokens of A and of B, groups, links as keys, and the groups as text.
+    def _encode(self, segments: list[str]) -> tuple[list[str], list[int], list[int]]:
+        """Segments that both tokenizers keep as they are, and their ids end to end.
 
-        None if the joined tokens of either side differ from the segment. Every segment
-        starts with a space, which B puts there itself.
+        Many segments are encoded as one text. Where the joined tokens of either side
+        differ from it, its segments are encoded one by one.
         """
-        for segment, b in zip(segments, self.b.encode([s[1:] for s in segments], num_threads=1)):
-            if segment == " ":  # at the end of a text; alone, nothing would come of it
-                b = [self.b.piece_to_id("▁")]
-            a, data = self.a.encode_ordinary(segment), segment.encode()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if b"".join(a_parts) != data or b"".join(b_parts) != data:
-                yield None
-                continue
-            yield len(a), len(b), *_links(a, b, a_parts, b_parts)
-
-
-def _links(a: list[int], b: list[int], a_parts: list[bytes], b_parts: list[bytes]) -> tuple[int, list[int], str]:
-    """Number of groups, keys of all overlapping pairs, and the groups' ids as text."""
-    i = j = a_from = b_from = 0
-    a_end, b_end = len(a_parts[0]), len(b_parts[0])
-    links, groups = [], []
-    while True:
-        links.append(a[i] << 32 | b[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-            if i == len(a):
-                return len(groups), links, ";".join(groups)
-            a_from, b_from = i, j
-        if step_a:
-            a_end += len(a_parts[i])
-        if step_b:
-            b_end += len(b_parts[j])
+        kept, a_ids, b_ids = [], [], []
+        whole = [s for s in segments if not s[-1].isspace()]
+        units = [whole[i:i + 256] for i in range(0, len(whole), 256)] + [[s] for s in segments if s[-1].isspace()]
+        while units:
+            again, texts = [], ["".join(unit) for unit in units]
+            # Every segment starts with a space; B puts the first one there itself.
+            for unit, text, b in zip(units, texts, self.b.encode([t[1:] for t in texts], num_threads=1)):
+                if text == " ":
+                    b = [self.b.piece_to_id("▁")]
+                a, data = self.a.encode_ordinary(text), text.encode()
+                if (b"".join(map(self.a_bytes.__getitem__, a)) == data
+                        and b"".join(map(self.b_bytes.__getitem__, b)) == data):
+                    kept += unit
+                    a_ids += a
+                    b_ids += b
+                elif len(unit) > 1:
+                    again += [[segment] for segment in unit]
+            units = again
+        return kept, a_ids, b_ids
+
+    def align(self, segments: list[str], with_groups: bool = True) -> Aligned:
+        """Align distinct segments; those that a tokenizer changes are left out."""
+        kept, *ids = self._encode(segments)
+        a, b = (np.array(side, np.int64) for side in ids)
+        a_ends, b_ends = (np.cumsum(lengths[side]) for lengths, side in zip(self._lengths, (a, b)))
+        ends = np.cumsum([len(s.encode()) for s in kept], dtype=np.int64)
+        # Flags and running totals over all bytes: where tokens of A, of B and of both end.
+        flags = np.zeros((2, (ends[-1] if kept else 0) + 1), bool)
+        flags[0, a_ends] = flags[1, b_ends] = True
+        both, either = flags[0] & flags[1], flags[0] | flags[1]
+        so_far = [np.cumsum(f, dtype=np.int64) for f in (*flags, both, either)]
+        numbers = [np.diff(total[ends], prepend=0) for total in so_far]
+        # Between two neighbouring ends lies one token of A and one of B: a link.
+        at = np.flatnonzero(either)
+        links = a[so_far[0][at] - flags[0, at]] * len(self.b_bytes) + b[so_far[1][at] - flags[1, at]]
+        groups = self._groups(a, b, a_ends, b_ends, both, so_far, ends) if with_groups else []
+        return Aligned(kept, *numbers, links, groups)
+
+    def _groups(self, a, b, a_ends, b_ends, both, so_far, ends) -> list[str]:
+        """The text of each segment's groups: within a group, A's tokens come before B's."""
+        cuts = np.flatnonzero(both)
+        group_a, group_b = so_far[2][a_ends] - both[a_ends], so_far[2][b_ends] - both[b_ends]
+        ordered = np.empty(len(a) + len(b), np.int64)
+        ordered[np.arange(len(a)) + np.append(0, so_far[1][cuts])[group_a]] = a + both[a_ends] * len(self.a_bytes)
+        ordered[np.arange(len(b)) + so_far[0][cuts][group_b]] = (
+            b + 2 * len(self.a_bytes) + both[b_ends] * len(self.b_bytes))
+        texts = list(map(self._texts.__getitem__, ordered.tolist()))
+        last = (so_far[0][ends] + so_far[1][ends]).tolist()
+        return ["".join(texts[start:end]) for start, end in zip([0, *last], last)]
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[str]]]]:
@@ -124,23 +166,39 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
     passed its counts on.
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, links, found = Tokenizers(folder, files), {}, Counter()
+        tokenizers = Tokenizers(folder, files)
+        width = len(tokenizers.b_bytes)
+        pairs = width * len(tokenizers.a_bytes)
+        # Segments by number, with the place of their links; number 0 marks changed ones.
+        numbers, links, sizes, found, seen = {}, np.zeros(0, np.int64), np.zeros(1, np.int64), [], []
 
         def rows() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()),
-                                                pa.array(found.values(), pa.int64())], ["pair", "n"])
+            keys, at = np.unique(np.concatenate(found or [links[:0]]), return_inverse=True)
+            n = np.bincount(at, np.concatenate(seen or [links[:0]])).astype(np.int64)
             found.clear()
-            links.clear()
-            return batch
+            seen.clear()
+            return pa.RecordBatch.from_arrays([pa.array(keys // width << 32 | keys % width), pa.array(n)], ["pair", "n"])
 
         for _, texts in _segments(batches):
-            new = list(set().union(*texts) - links.keys())
-            links.update(zip(new, (made and made[3] for made in tokenizers.align(new))))
-            for segments in texts:
-                parts = [links[s] for s in set(segments)]
-                if None not in parts:
-                    found.update(set().union(*parts))
-            if len(links) > REMEMBERED:
+            if len(numbers) > REMEMBERED:
+                numbers, links, sizes = {}, links[:0], sizes[:1]
+            new = list(set().union(*texts) - numbers.keys())
+            made = tokenizers.align(new, with_groups=False)
+            numbers.update(dict.fromkeys(new, 0))
+            numbers.update(zip(made.segments, range(len(sizes), len(sizes) + len(made.segments))))
+            links, sizes = np.append(links, made.links), np.append(sizes, made.n_links)
+            lengths = np.array([len(t) for t in texts])
+            used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, lengths.sum())
+            text = np.repeat(np.arange(len(texts)), lengths)
+            changed = np.bincount(text[used == 0], minlength=len(texts)) > 0
+            # Distinct segments of each text, then the distinct pairs of these.
+            text, used = np.divmod(np.unique((text * len(sizes) + used)[~changed[text]]), len(sizes))
+            first, n = (np.cumsum(sizes) - sizes)[used], sizes[used]
+            place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
+            keys, n = np.unique(np.unique(np.repeat(text, n) * pairs + links[place]) % pairs, return_counts=True)
+            found.append(keys)
+            seen.append(n)
+            if sum(map(len, found)) > REMEMBERED * 20:
                 yield rows()
         yield rows()
 
@@ -155,29 +213,27 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
     known = texts.sparkSession.sparkContext.broadcast(counts)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, seen = Tokenizers(folder, files), {}
+        tokenizers, seen, last = Tokenizers(folder, files), {}, len(known.value.highest) - 1
         for rows, texts in _segments(batches):
             if len(seen) > REMEMBERED:
                 seen.clear()
             new = list(set().union(*texts) - seen.keys())
-            made = list(tokenizers.align(new))
-            keys = np.array([key for m in made if m for key in m[3]], np.int64)
-            found = known.value.look_up(keys)
-            best = np.append(0, np.cumsum((found > 0) & (found == known.value.highest[keys >> 32])))
-            sums, at = np.append(0, np.cumsum(found)), 0
-            for segment, m in zip(new, made):
-                if m:
-                    end = at + len(m[3])
-                    m = (*m[:3], len(m[3]), int(best[end] - best[at]), int(sums[end] - sums[at]), m[4])
-                    at = end
-                seen[segment] = m
+            made = tokenizers.align(new)
+            keys = made.links // len(tokenizers.b_bytes) << 32 | made.links % len(tokenizers.b_bytes)
+            counts = known.value.look_up(keys)
+            best = (counts > 0) & (counts == known.value.highest[np.minimum(keys >> 32, last)])
+            ends = np.cumsum(made.n_links)
+            sums = [np.diff(np.append(0, np.cumsum(c))[ends], prepend=0) for c in (best, counts)]
+            seen.update(dict.fromkeys(new))
+            seen.update(zip(made.segments, zip(*[n.tolist() for n in (
+                made.n_a, made.n_b, made.n_groups, made.n_links, *sums)], made.groups)))
             columns = [[] for _ in range(len(_NUMBERS) + 1)]
             for segments in texts:
                 parts = [seen[s] for s in segments]
                 *numbers, groups = zip(*parts) if parts and None not in parts else [()] * len(columns)
                 for column, values in zip(columns, numbers):
                     column.append(sum(values))
-                columns[-1].append(sha256(";".join(groups).encode()).hexdigest() if groups else "")
+                columns[-1].append(sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows), *[pa.array(c, pa.int64()) for c in columns[:-1]],
                  pa.array(columns[-1], pa.string())], ["row", *_NUMBERS, "groups_sha256"])
