@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.llm.workers import tidy
+
 DIMENSIONS = 512
 #: Letters a-z have codes of their own, all other letters share the rest; 0 is
 #: whatever stands between words.
@@ -83,7 +85,7 @@ def train_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str =
                  pa.array(vector)], ["lang", "at", "value"])
 
     rows = (labelled.where(F.col(lang_col).isNotNull()).select(text_col, lang_col)
-            .mapInArrow(sums, "lang string, at int, value long")
+            .mapInArrow(tidy(sums), "lang string, at int, value long")
             .groupBy("lang", "at").agg(F.sum("value").alias("value")).collect())  # a vector per language
     profiles: dict[str, np.ndarray] = {}
     for lang, at, value in rows:

@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 
 from carelens.llm import hidden_markov as hm
 from carelens.llm.storage import Workspace
+from carelens.llm.workers import tidy
 
 #: Words that are symbols of their own, classes that stand for all others, and words
 #: whose counts are known to every task.
-WORDS, CLASSES, KNOWN = 32_768, 256, 262_144
+WORDS, CLASSES, KNOWN = 32_768, 256, 196_608
 #: Latent states, Baum-Welch steps, and what the counts of earlier steps still weigh in each.
 STATES, STEPS, MEMORY = 12, 8, 0.5
 #: Distinct words a task counts, and symbols it holds, before it passes results on.
-_COUNTED, _HELD = 600_000, 400_000
+_COUNTED, _HELD = 400_000, 400_000
 #: Ends every text. No word is empty.
 END = b""
 
@@ -65,7 +66,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                     yield rows()
         yield rows()
 
-    return texts.mapInArrow(counts, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(tidy(counts), "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Vocabulary:
@@ -91,6 +92,9 @@ class Vocabulary:
             self.shares[word_class(word)] -= n + 1
             class_counts[word_class(word)] -= n
         self.frequencies = np.concatenate([frequent, class_counts])
+        #: The symbol of each known word, then those of the classes.
+        others = [len(frequent) + word_class(word) for word in self.words[WORDS:]]
+        self.symbols = np.concatenate([np.arange(len(frequent)), others, len(frequent) + np.arange(CLASSES)]).astype(np.int32)
 
 
 def word_class(word: bytes) -> int:
@@ -116,15 +120,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     log10 of the words' counts plus one, and ``own`` only those of words that have no
     symbol of their own. ``rare`` lists the distinct words that aren't known.
     """
-    words = docs.sparkSession.sparkContext.broadcast((vocabulary.words, vocabulary.counts))
+    words = docs.sparkSession.sparkContext.broadcast((vocabulary.words, vocabulary.counts, vocabulary.symbols))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = words.value
+        known, counts, symbol = words.value
         numbers, frequent = _Numbers(known), min(WORDS, len(known))
         logs = np.append(np.log10(counts + 1.0), np.zeros(CLASSES))
-        symbol = np.arange(len(logs), dtype=np.int32) - (len(known) - frequent)
-        symbol[:frequent] = np.arange(frequent)
-        symbol[frequent:len(known)] = [frequent + word_class(word) for word in known[frequent:]]
         rare_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int32())]))
         for batch in batches:
             sizes, seen, total, own, encoded, rare = [], [], [], [], [], []
@@ -145,7 +146,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 [*batch.schema.names[:-1], "n_tokens", "known", "logs", "own", "symbols", "rare"])
 
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields[:-1])
-    return docs.mapInArrow(symbols, f"{kept}, n_tokens long, known long, logs double, own double, symbols binary, "
+    return docs.mapInArrow(tidy(symbols), f"{kept}, n_tokens long, known long, logs double, own double, symbols binary, "
                                     "rare array<struct<word: binary, n: int>>")
 
 
@@ -158,7 +159,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, step
 
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = 0.0
-            for symbols, lengths in _held(batches, 0):
+            for symbols, lengths in _held(batches, _HELD):
                 sizes, begins = hm.pieces(lengths)
                 # A very long text is taken a run of pieces at a time.
                 ends = np.cumsum(sizes)
@@ -173,7 +174,7 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, step
                                                  ["row", *names])
 
         sums = (encoded.where(F.col("share") % steps == step).select("symbols")
-                       .mapInArrow(expected, "row long, " + ", ".join(f"{n} double" for n in names))
+                       .mapInArrow(tidy(expected), "row long, " + ", ".join(f"{n} double" for n in names))
                        .groupBy("row").agg(*[F.sum(n).alias(n) for n in names]).toArrow())
         added = np.zeros((len(vocabulary.frequencies) + 2 + states, states))
         added[sums["row"].to_numpy()] = np.stack([sums[n].to_numpy() for n in names], 1)
@@ -183,12 +184,21 @@ def train(encoded: DataFrame, vocabulary: Vocabulary, states: int = STATES, step
     return model
 
 
-def _held(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Symbols and lengths of each batch's texts, laid end to end."""
+def _held(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols and lengths of texts laid end to end, about ``most`` symbols at a time.
+
+    The texts are the last column of the batches.
+    """
+    texts, size = [], 0
     for batch in batches:
-        texts = batch.column(column).to_pylist()
-        if texts:
-            yield np.frombuffer(b"".join(texts), np.int32), np.array([len(t) // 4 for t in texts])
+        for text in batch.column(batch.num_columns - 1):
+            texts.append(text.as_py())
+            size += len(texts[-1]) // 4
+            if size >= most:
+                yield np.frombuffer(b"".join(texts), np.int32), np.array([len(t) // 4 for t in texts])
+                texts, size = [], 0
+    if texts:
+        yield np.frombuffer(b"".join(texts), np.int32), np.array([len(t) // 4 for t in texts])
 
 
 def likelihoods(encoded: DataFrame, model: hm.Model, shares: np.ndarray) -> DataFrame:
@@ -199,11 +209,11 @@ def likelihoods(encoded: DataFrame, model: hm.Model, shares: np.ndarray) -> Data
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for symbols, lengths in _held([batch], 1):
-                found = hm.log_likelihoods(scoring.value, symbols, lengths) / math.log(10)
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], ["row", "score"])
+            found = [hm.log_likelihoods(scoring.value, *texts) / math.log(10) for texts in _held([batch], 4 * _HELD)]
+            if found:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(found))], ["row", "score"])
 
-    return encoded.select("row", "symbols").mapInArrow(scores, "row long, score double")
+    return encoded.select("row", "symbols").mapInArrow(tidy(scores), "row long, score double")
 
 
 def score_texts(docs: DataFrame, training: Column, text_col: str = "text", id_col: str = "doc_id",

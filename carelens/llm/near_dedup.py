@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from carelens.llm.components import connected_components, follow
 from carelens.llm.storage import Workspace
 from carelens.llm.weighted_minhash import band_keys, numbered, shingles, signatures, similarity, sketches
+from carelens.llm.workers import tidy
 
 THRESHOLD = 0.8
 COMPONENTS, BAND_ROWS = 128, 4
@@ -68,7 +69,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
              pa.array([next(short) if len(b) else None for b in bags], pa.list_(pa.int64()))],
             ["id", "digest", "bands", "sketch"])
 
-    return docs.mapInArrow(run, "id long, digest binary, bands array<long>, sketch array<long>")
+    return docs.mapInArrow(tidy(run), "id long, digest binary, bands array<long>, sketch array<long>")
 
 
 def most_different_bits(threshold: float) -> int:
@@ -86,7 +87,7 @@ def shingle_bags(docs: DataFrame, ids: DataFrame) -> DataFrame:
             sizes = pa.array([len(bag) // 8 for bag in bags], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bags, pa.binary()), sizes], ["id", "bag", "size"])
 
-    return docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(pack, "id long, bag binary, size long")
+    return docs.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(tidy(pack), "id long, bag binary, size long")
 
 
 def verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -100,7 +101,7 @@ def verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     bags = bags.select("id", "bag")
     with_bags = (pairs.join(bags.withColumnsRenamed({"id": "b", "bag": "y"}), "b")
                       .join(bags.withColumnsRenamed({"id": "a", "bag": "x"}), "a"))
-    return with_bags.select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
+    return with_bags.select("a", "b", "x", "y").mapInArrow(tidy(check), "a long, b long")
 
 
 def joined_classes(members: DataFrame, bags: DataFrame, threshold: float,

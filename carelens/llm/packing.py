@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.storage import Workspace
+from carelens.llm.workers import tidy
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
@@ -153,7 +154,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKE
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return (docs.selectExpr(f"`{id_col}` AS id", f"`{text_col}` AS text")
-                .mapInArrow(cut, PIECES.format(kind) + (", ids array<int>" if with_ids else "")))
+                .mapInArrow(tidy(cut), PIECES.format(kind) + (", ids array<int>" if with_ids else "")))
 
 
 def best_filling(price: np.ndarray, sizes: np.ndarray, capacity: int) -> np.ndarray:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.storage import Workspace
+from carelens.llm.workers import tidy
 from carelens.operators.ranking import top_k_per_group
 
 #: Weight of a document's length, in hundredths.
@@ -138,7 +139,7 @@ def find_terms(docs: DataFrame, wanted: dict[bytes, int]) -> DataFrame:
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.binary()),
                  pa.array(times, pa.binary())], ["doc_id", "n", "terms", "times"])
 
-    return docs.mapInArrow(counted, "doc_id long, n long, terms binary, times binary")
+    return docs.mapInArrow(tidy(counted), "doc_id long, n long, terms binary, times binary")
 
 
 def document_frequencies(found: DataFrame, size: int) -> np.ndarray:
@@ -206,7 +207,7 @@ def _search_all(found: DataFrame, items: list[tuple[int, dict[int, int]]], size:
                 [pa.array(np.repeat(tree.items, real.sum(1)), pa.int64()), pa.array(ids, mask=ids >= _NO_ID - 1),
                  pa.array(found_so_far.scores[real])], ["item", "doc_id", "score"])
 
-    return found.where("n > 0").mapInArrow(best, "item long, doc_id long, score long")
+    return found.where("n > 0").mapInArrow(tidy(best), "item long, doc_id long, score long")
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, k: int = 10, text_col: str = "text",

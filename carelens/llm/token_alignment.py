@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm import pair_counts as pc
 from carelens.llm.storage import Workspace
+from carelens.llm.workers import tidy
 
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: How a byte-level vocabulary of this kind splits text before it merges bytes.
@@ -202,7 +203,7 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
                 yield rows()
         yield rows()
 
-    return texts.mapInArrow(counts, "pair long, n long")
+    return texts.mapInArrow(tidy(counts), "pair long, n long")
 
 
 def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: tuple[str, str] = FILES) -> DataFrame:
@@ -239,7 +240,7 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
                  pa.array(columns[-1], pa.string())], ["row", *_NUMBERS, "groups_sha256"])
 
     numbers = ", ".join(f"{n} long" for n in _NUMBERS)
-    return texts.mapInArrow(aligned, f"row {dict(texts.dtypes)['row']}, {numbers}, groups_sha256 string")
+    return texts.mapInArrow(tidy(aligned), f"row {dict(texts.dtypes)['row']}, {numbers}, groups_sha256 string")
 
 
 def _slices(hashes: DataFrame, most: int) -> list[list[int]]:
