@@ -19,7 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import chain
 
@@ -144,6 +144,12 @@ class Tokenizers:
         return ["".join(texts[start:end]) for start, end in zip([0, *last], last)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizers(folder: str, files: tuple[str, str]) -> Tokenizers:
+    """Loaded once in a worker process, which serves many tasks."""
+    return Tokenizers(folder, files)
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[str]]]]:
     """Row numbers and segments of texts, some at a time; null and empty texts have none."""
     rows, found, size = [], [], 0
@@ -167,7 +173,7 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
     passed its counts on.
     """
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(folder, files)
+        tokenizers = _tokenizers(folder, files)
         width = len(tokenizers.b_bytes)
         pairs = width * len(tokenizers.a_bytes)
         # Segments by number, with the place of their links; number 0 marks changed ones.
@@ -214,7 +220,7 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
     known = texts.sparkSession.sparkContext.broadcast(counts)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, seen, last = Tokenizers(folder, files), {}, len(known.value.highest) - 1
+        tokenizers, seen, last = _tokenizers(folder, files), {}, len(known.value.highest) - 1
         for rows, texts in _segments(batches):
             if len(seen) > REMEMBERED:
                 seen.clear()
