@@ -207,3 +207,22 @@ def test_unmarked_pages_lose_what_neighbours_share(spark):
     found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert found[9] == "" and found[10].startswith("Welcome")
     assert all(found[k] == f"Story {k} begins. It ends.{k}" for k in range(5))
+
+
+# Made-up pages whose names mislead, each with the one word that is its text.
+@pytest.mark.parametrize("page", [
+    "<div class='layout menu-left'><main>Text</main></div>",
+    "<div class='site-with-sidebar'><article>Text</article><p>Menu</p></div>",
+    "<div id='search-results-page'><article>Text</article></div>",
+    "<article>Text</article><div class='related-posts'><article>Teaser</article></div>",
+    "<article>Text</article><div class='comments'><article>Comment</article></div>",
+    "<article><div class='elementor-widget'>Text</div></article>",
+    *[f"<article>Text<div class='{name}'>Other</div></article>" for name in (
+        "comment-list", "ad-slot", "cookie-notice", "related-posts", "share-buttons", "sidebar-left", "post-comments")],
+])
+def test_names_of_wrappers_and_parts_of_articles(page):
+    assert page_text.main_text(page_text.page_lines(page), []) == "Text"
+
+
+def test_thousands_of_equal_lines_align_at_once():
+    assert len(page_text.shared_lines(["x"] * 20_000, ["x"] * 19_000)) == 19_000
