@@ -26,15 +26,16 @@ def group_bounds(df: DataFrame, by: str, value: str = "score") -> DataFrame:
 
 
 def scaled_units_sql(value: str, lo: str, hi: str, higher_is_better: bool,
-                     places: int = 3) -> str:
+                     places: int = 3, fits_long: bool = True) -> str:
     """Integer units (``10**-places``) of the 0-100 scaled score, as SQL text.
 
     ``100 * (x - lo) / (hi - lo)`` (or ``(hi - x)`` when lower is better),
     rounded half away from zero; NULL when ``hi == lo``. Inputs are whole
-    numbers of at most ten digits, so the arithmetic fits a BIGINT.
+    numbers. With at most ten digits the arithmetic fits a BIGINT; pass
+    ``fits_long=False`` for longer ones.
     """
     distance = f"({value} - {lo})" if higher_is_better else f"({hi} - {value})"
-    units = ratio_units_sql(f"{distance} * 100", f"({hi} - {lo})", 0, places, fits_long=True)
+    units = ratio_units_sql(f"{distance} * 100", f"({hi} - {lo})", 0, places, fits_long=fits_long)
     return f"CASE WHEN {hi} > {lo} THEN {units} END"
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.exact import exact_mean_sql, ratio_units_sql, units_to_double_sql
+from carelens.functions.text import strip_space_sql
+from carelens.operators.merge import latest_per_key
 from carelens.operators.ranking import rank_within_groups, running_totals
 from carelens.plans import scorecard as sc
 from carelens.plans.scorecard import HOSPITAL_PRESET, ScoringSpec
@@ -19,10 +23,7 @@ def leave_one_out_scores(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET)
     then a subtraction. ``left_out`` is null for the score with every measure.
     ``score`` counts units of 0.00001.
     """
-    parts = (sc.treated_facts(facts, spec)
-             .groupBy("provider_id", "measure_id")
-             .agg(F.expr("sum(_q)").alias("q"), F.count("_q").alias("q_n"),
-                  F.expr("sum(_p)").alias("p"), F.count("_p").alias("p_n")))
+    parts = sc.measure_sums(facts, spec)
     # The map holds at most one entry per quality measure of the spec.
     totals = parts.groupBy("provider_id").agg(
         F.expr("CAST(sum(q) AS DECIMAL(38,0))").alias("q"), F.sum("q_n").alias("q_n"),
@@ -99,3 +100,69 @@ def provider_vs_peers(facts: DataFrame, hospitals: DataFrame) -> DataFrame:
                 .select("provider_id", "state", "measure_id",
                         F.expr(units_to_double_sql("units", 5)).alias("score"),
                         "state_mean", "national_mean", "state_below", "national_below"))
+
+
+def repeat_influence(facts: DataFrame, keyed: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
+    """The ranking as published beside one in which each measure of a provider counts once.
+
+    ``keyed`` holds the latest row of every reporting window. The mean of a provider's
+    windows, to 5 places, is its only fact for a measure, so repeated, re-sent and
+    monthly rows weigh no more than others. One row per provider in either ranking.
+    """
+    mean = ratio_units_sql("sum(score)", "count(score)", 0, 5)
+    # At most one row per provider and measure; read for bounds, scores and counts.
+    single = reliable_checkpoint(keyed.where("score IS NOT NULL").groupBy("provider_id", "measure_id")
+                                      .agg(F.expr(mean).alias("score")))
+    scores = (sc.composite_score(facts, spec).withColumn("corrected", F.lit(False))
+                .unionByName(sc.composite_score(single, replace(spec, score_places=5))
+                               .withColumn("corrected", F.lit(True)))
+                .select("corrected", "provider_id", "final_score"))
+    ranked = rank_within_groups(scores, ["corrected"], [F.col("final_score").desc(), F.col("provider_id").asc()])
+
+    def side(name: str, corrected: bool) -> list:
+        return [F.when(F.col("corrected") == corrected, F.col(c)).alias(f"{name}_{kind}")
+                for kind, c in (("score", "final_score"), ("rank", "rank"))]
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return (rows.where(sc.measure_in_sql(spec.quality + spec.penalties))
+                    .groupBy("provider_id").agg(F.count("score").alias(name)))
+
+    results = ["published_score", "published_rank", "corrected_score", "corrected_rank"]
+    parts = (ranked.select("provider_id", *side("published", False), *side("corrected", True))
+                   .unionByName(counted(facts, "facts"), allowMissingColumns=True)
+                   .unionByName(counted(single, "measures"), allowMissingColumns=True))
+    return (parts.groupBy("provider_id")
+                 .agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("facts", "measures")],
+                      *[F.max(c).alias(c) for c in results])
+                 .where("published_rank IS NOT NULL OR corrected_rank IS NOT NULL"))
+
+
+REPORT_KEYS = ["provider_id", "measure_id", "measure_start_date", "measure_end_date"]
+
+
+def excess_outcomes(raw: DataFrame) -> DataFrame:
+    """Deaths and returns beyond those that the national rate gives for as many patients.
+
+    Per provider, measure and reporting window the latest row counts, then the greatest
+    score text, then the greatest denominator text. It is used if its denominator is a
+    whole number of 1 to 10 digits above 0 and its score a plain number up to 100.
+    Sums are exact; a value within a billionth of a rounding tie counts as the tie.
+    """
+    reports = latest_per_key(raw, REPORT_KEYS, ["received_at", "score", "denominator"])
+    score, patients = strip_space_sql("score"), strip_space_sql("denominator")
+    usable = reports.select(
+        "provider_id", "measure_id",
+        F.expr(f"CASE WHEN {patients} RLIKE '^[0-9]{{1,10}}$' THEN CAST({patients} AS BIGINT) END").alias("n"),
+        F.expr(f"CASE WHEN {score} RLIKE '^[0-9]+([.][0-9]+)?$' THEN try_cast({score} AS DECIMAL(38,18)) END")
+         .alias("rate")).where("n > 0 AND rate <= 100")
+    # Scores times patients: up to 22 whole digits and 16 places.
+    product = "CAST(CAST(rate AS DECIMAL(19,16)) * CAST(n AS DECIMAL(10,0)) AS DECIMAL(38,16))"
+    sums = usable.groupBy("provider_id", "measure_id").agg(
+        F.sum("n").alias("patients"), F.expr(f"sum({product})").alias("total"))
+    nation = sums.groupBy(F.col("measure_id").alias("_measure")).agg(
+        F.expr("CAST(sum(total) AS DOUBLE) / sum(patients)").alias("national_rate"))
+    excess = "(CAST(total AS DOUBLE) - patients * national_rate) / 100"
+    return (sums.join(nation, F.col("measure_id") == F.col("_measure"))
+                .select("provider_id", "measure_id", "patients",
+                        F.expr("CAST(total AS DOUBLE) / patients").alias("rate"), "national_rate",
+                        F.expr(f"round(round({excess}, 9), 3)").alias("excess")))

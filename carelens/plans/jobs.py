@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 
 from carelens.functions.exact import (exact_mean_sql, exact_stddev_pop_sql, ratio_units_sql,
                                       units_to_double_sql)
-from carelens.functions.text import (parse_decimal_sql, replace_sentinel_sql,
+from carelens.functions.text import (parse_decimal_sql, parse_score_sql, replace_sentinel_sql,
                                      rewrite_labels_sql)
 from carelens.operators import filters as flt
 from carelens.operators.joins import join_lookup
+from carelens.operators.profiling import profile_columns
 from carelens.operators.scaling import group_bounds, minmax_scale
 from carelens.plans import comparisons as cmp
 from carelens.plans import curation as cur
 from carelens.plans import facts as fr
 from carelens.plans import models as md
+from carelens.plans import providers as pv
 from carelens.plans import releases as rel
 from carelens.plans import runs as pl
 from carelens.plans import scorecard as sc
 from carelens.plans import surveys as sv
+from carelens.schemas import RAW_COLUMNS, TIMESTAMP_COLUMNS
 from carelens.session import work_dir
 from carelens.sources.csv import land_extracts
 from carelens.sources.sinks import current_version, refresh_table, write_table
@@ -311,6 +314,55 @@ def scorecard_release_diff(spark: SparkSession, root: str) -> DataFrame:
         *[read_extract(spark, root, f"{t}_releases") for t in ("effective_care", "readmissions", "hospital_general")])
 
 
+def fact_release_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Facts added, withdrawn or corrected between releases, as stored under ``out_dir``.
+
+    A copy of the earliest release is stored beside them and brought up to the newest
+    one by the changes alone.
+    """
+    out = _out(spark, out_dir, "fact-changes")
+    raw = [read_extract(spark, root, f"{t}_releases") for t in ("effective_care", "readmissions")]
+    refresh_table(rel.fact_release_changes(*raw), f"{out}/changes")
+    changes = read_table(spark, f"{out}/changes")
+    rel.store_first_release(*raw, f"{out}/facts")
+    rel.apply_fact_changes(changes, f"{out}/facts")
+    return changes
+
+
+def repeat_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far repeated, re-sent and monthly fact rows move the ranking."""
+    latest = fr.latest_fact_view(fr.merge_facts(None, fr.keyed_fact_rows(*_raw(spark, root))))
+    return cmp.repeat_influence(scoring_facts(spark, root), latest)
+
+
+def excess_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Deaths and unplanned returns beyond what the national rate would give."""
+    return cmp.excess_outcomes(Extracts(spark, root).readmissions)
+
+
+# Providers ------------------------------------------------------------------
+
+def provider_directory(spark: SparkSession, root: str) -> DataFrame:
+    """One address record per provider, settled over all extracts."""
+    ex = Extracts(spark, root)
+    return pv.provider_directory(ex.hospital_general, ex.effective_care, ex.readmissions, ex.survey_responses)
+
+
+def hospital_report_cards(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One published record per hospital; a rerun replaces all of them."""
+    path = f"{_out(spark, out_dir, 'report-cards')}/hospital_report_cards"
+    refresh_table(pv.hospital_report_cards(scoring_facts(spark, root), curated_hospitals(spark, root),
+                                           curated_surveys(spark, root), curated_measures(spark, root)), path)
+    return read_table(spark, path)
+
+
+def extract_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every text column of the five raw extracts."""
+    ex = Extracts(spark, root)
+    columns = {t: [c for c in names if c not in TIMESTAMP_COLUMNS] for t, names in RAW_COLUMNS.items()}
+    return profile_columns({t: ex.read(t) for t in columns}, columns, "not available", parse_score_sql("value"))
+
+
 # Fact reports --------------------------------------------------------------
 
 def _raw(spark: SparkSession, root: str):

@@ -10,7 +10,7 @@ exact half-away-from-zero rounding of ``carelens.functions.exact``.
 from __future__ import annotations
 
 from carelens.plans.scorecard import HOSPITAL_PRESET as _SPEC
-from carelens.schemas import SURVEY_DIMENSIONS
+from carelens.schemas import IDENTITY_COLUMNS, RAW_COLUMNS, SURVEY_DIMENSIONS, TIMESTAMP_COLUMNS
 
 
 def _ids(ids) -> str:
@@ -681,3 +681,149 @@ REPORTS_FROM_CURATED_SQL = "\nUNION ALL ".join([
             "provider_id", "score"),
     _answer("rating_survey_corr", RATING_SURVEY_CORR_SQL, "1", "CAST(NULL AS VARCHAR)", "correlation"),
     _answer("quality_survey_corr", QUALITY_SURVEY_CORR_SQL, "1", "CAST(NULL AS VARCHAR)", "correlation")])
+
+
+# Providers, profiles and changes of facts -------------------------------------
+
+_CELLS = "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value FROM {t}"
+    for t, names in RAW_COLUMNS.items() for c in names if c not in TIMESTAMP_COLUMNS)
+_COLUMNS = ", ".join(f"('{t}', '{c}')" for t, names in RAW_COLUMNS.items() for c in names
+                     if c not in TIMESTAMP_COLUMNS)
+
+EXTRACT_PROFILE_SQL = f"""
+WITH cells AS (
+  {_CELLS}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY n DESC, value) AS place
+  FROM (SELECT table_name, column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY ALL))
+SELECT k.table_name, k.column_name, count(c.table_name) AS rows,
+       count(c.table_name) - count(c.value) AS nulls,
+       count(CASE WHEN regexp_full_match(c.value, '[ \\t\\r\\n]*') THEN 1 END) AS blank,
+       count(CASE WHEN lower(trim(c.value, ' ')) = 'not available' THEN 1 END) AS unavailable,
+       count({_parse('c.value')}) AS numbers, count(DISTINCT c.value) AS distinct_values,
+       min(length(c.value)) AS min_length, max(length(c.value)) AS max_length,
+       any_value(r.value) AS top_value, coalesce(any_value(r.n), 0) AS top_count
+FROM (VALUES {_COLUMNS}) k(table_name, column_name)
+LEFT JOIN cells c ON c.table_name = k.table_name AND c.column_name = k.column_name
+LEFT JOIN ranked r ON r.table_name = k.table_name AND r.column_name = k.column_name AND r.place = 1
+GROUP BY k.table_name, k.column_name"""
+
+
+def _described(table: str, provider: str = "provider_id") -> str:
+    known = ", ".join(f"nullif({c}, '') AS {c}" if c in RAW_COLUMNS[table] else f"NULL AS {c}"
+                      for c in IDENTITY_COLUMNS)
+    return f"SELECT {provider} AS provider_id, {table == 'hospital_general'} AS listed, {known} FROM {table}"
+
+
+def _settled(column: str) -> str:
+    return f"""(SELECT c.value FROM (
+    SELECT {column} AS value, count(*) AS n FROM named n
+    WHERE n.provider_id = p.provider_id AND {column} IS NOT NULL
+      AND (n.listed OR NOT EXISTS (SELECT 1 FROM named l WHERE l.provider_id = p.provider_id
+                                   AND l.listed AND l.{column} IS NOT NULL))
+    GROUP BY {column}) c ORDER BY n DESC, value LIMIT 1) AS {column}"""
+
+
+PROVIDER_DIRECTORY_SQL = f"""
+WITH named AS (
+  {_described('hospital_general')}
+  UNION ALL {_described('effective_care')}
+  UNION ALL {_described('readmissions')}
+  UNION ALL {_described('survey_responses', 'provider_number')}),
+providers AS (
+  SELECT provider_id, bool_or(listed) AS listed,
+         {' + '.join(f'CAST(count(DISTINCT {c}) > 1 AS BIGINT)' for c in IDENTITY_COLUMNS)} AS conflicts
+  FROM named GROUP BY provider_id)
+SELECT provider_id, {', '.join(_settled(c) for c in IDENTITY_COLUMNS)}, listed, conflicts
+FROM providers p"""
+
+FACT_RELEASE_CHANGES_SQL = """
+WITH facts AS (
+  SELECT release, 'effective_care' AS source, provider_id, measure_id, score FROM effective_care_releases
+  UNION ALL
+  SELECT release, 'readmissions' AS source, provider_id, measure_id, score FROM readmissions_releases),
+releases AS (
+  SELECT release, lag(release) OVER (ORDER BY release) AS previous_release
+  FROM (SELECT DISTINCT release FROM facts))
+SELECT * FROM (
+  SELECT r.release, r.previous_release, f.source, f.provider_id, f.measure_id, f.score,
+         count(CASE WHEN f.release = r.previous_release THEN 1 END) AS old_copies,
+         count(CASE WHEN f.release = r.release THEN 1 END) AS new_copies
+  FROM releases r JOIN facts f ON f.release IN (r.release, r.previous_release)
+  WHERE r.previous_release IS NOT NULL GROUP BY ALL)
+WHERE old_copies <> new_copies"""
+
+EXCESS_OUTCOMES_SQL = f"""
+WITH latest AS (
+  SELECT provider_id, measure_id, {_strip('score')} AS score, {_strip('denominator')} AS denominator
+  FROM readmissions
+  QUALIFY row_number() OVER (PARTITION BY provider_id, measure_id, measure_start_date, measure_end_date
+    ORDER BY received_at DESC, score DESC NULLS LAST, denominator DESC NULLS LAST) = 1),
+usable AS (
+  SELECT provider_id, measure_id, CAST(denominator AS BIGINT) AS n, TRY_CAST(score AS DECIMAL(20,10)) AS rate
+  FROM latest
+  WHERE regexp_full_match(denominator, '[0-9]{{1,10}}') AND regexp_full_match(score, '[0-9]+([.][0-9]+)?')),
+sums AS (
+  SELECT provider_id, measure_id, sum(n) AS patients, sum(CAST(n * rate AS DECIMAL(38,10))) AS total
+  FROM usable WHERE n > 0 AND rate <= 100 GROUP BY provider_id, measure_id),
+nation AS (
+  SELECT measure_id, CAST(sum(total) AS DOUBLE) / sum(patients) AS national_rate FROM sums GROUP BY measure_id)
+SELECT provider_id, measure_id, CAST(patients AS BIGINT) AS patients, CAST(total AS DOUBLE) / patients AS rate,
+       national_rate, round(round((CAST(total AS DOUBLE) - patients * national_rate) / 100, 9), 3) AS excess
+FROM sums JOIN nation USING (measure_id)"""
+
+_USED = f"measure_id IN ({_ids(_SPEC.quality + _SPEC.penalties)})"
+
+REPEAT_INFLUENCE_SQL = _with(f"""
+, latest AS (
+{LATEST_FACT_MERGE_SQL}),
+-- Scores in units of 0.00001.
+single AS (
+  SELECT provider_id, measure_id, {_ratio('sum(score)', 'count(*)', 100000)} AS score
+  FROM latest WHERE score IS NOT NULL GROUP BY provider_id, measure_id),
+single_treated AS (
+  SELECT f.provider_id, f.measure_id,
+    CASE WHEN f.measure_id IN ({_ids(_SPEC.rates)}) THEN {_ratio('f.score', '100', 1)}
+         WHEN f.measure_id IN ({_ids(_SPEC.higher)}) AND b.hi > b.lo THEN {_ratio('f.score - b.lo', 'b.hi - b.lo', 100000)}
+         WHEN f.measure_id IN ({_ids(_SPEC.lower)}) AND b.hi > b.lo THEN {_ratio('b.hi - f.score', 'b.hi - b.lo', 100000)}
+    END AS q_units,
+    CASE WHEN f.measure_id IN ({_ids(_SPEC.penalties)}) THEN f.score END AS pen
+  FROM single f JOIN (SELECT measure_id, min(score) AS lo, max(score) AS hi FROM single GROUP BY measure_id) b
+    ON f.measure_id = b.measure_id WHERE f.{_USED}),
+corrected AS (
+  SELECT provider_id, CAST({_ratio('sum(q_units)', str(_SPEC.divisor), 100)} - {_ratio('sum(pen)', 'count(pen)', 1)}
+                           AS DOUBLE) / 100000.0 AS score
+  FROM single_treated GROUP BY provider_id HAVING count(q_units) > 0 AND count(pen) > 0),
+ranks AS (
+  SELECT provider_id, p.final_score AS published_score, p.rank AS published_rank,
+         c.score AS corrected_score, c.rank AS corrected_rank
+  FROM (SELECT *, row_number() OVER (ORDER BY final_score DESC, provider_id) AS rank FROM composite) p
+  FULL JOIN (SELECT *, row_number() OVER (ORDER BY score DESC, provider_id) AS rank FROM corrected) c
+  USING (provider_id))
+SELECT provider_id, (SELECT count(*) FROM facts f WHERE f.provider_id = r.provider_id AND {_USED}) AS facts,
+       (SELECT count(*) FROM single f WHERE f.provider_id = r.provider_id AND {_USED}) AS measures,
+       published_score, published_rank, corrected_score, corrected_rank
+FROM ranks r""".lstrip())
+
+HOSPITAL_REPORT_CARDS_SQL = _with(f"""
+, listed AS (
+  SELECT provider_id, name, state, rating FROM hospitals
+  QUALIFY row_number() OVER (PARTITION BY provider_id
+    ORDER BY rating DESC NULLS LAST, name DESC NULLS LAST, state DESC NULLS LAST) = 1),
+descriptions AS (SELECT measure_id, min(name) AS description FROM measures GROUP BY measure_id),
+parts AS (
+  SELECT provider_id, measure_id, sum(q_units) AS q, sum(CAST(pen AS HUGEINT)) AS p, sum(count(pen)) OVER (PARTITION BY provider_id) AS pn
+  FROM treated GROUP BY provider_id, measure_id HAVING count(q_units) + count(pen) > 0),
+points AS (
+  SELECT provider_id, list(struct_pack(measure_id := measure_id, description := description,
+    points := CAST(CAST(CASE WHEN q IS NOT NULL THEN {_ratio('q', str(_SPEC.divisor), 100)}
+                             ELSE -({_ratio('p', 'greatest(pn, 1)', 100000)}) END AS DECIMAL(38,0)) / 100000
+                   AS DECIMAL(20,5))) ORDER BY measure_id) AS measures
+  FROM parts LEFT JOIN descriptions USING (measure_id) GROUP BY provider_id)
+SELECT l.provider_id, l.name, l.state, l.rating, c.final_score,
+       CASE WHEN c.final_score IS NOT NULL
+            THEN row_number() OVER (ORDER BY c.final_score DESC NULLS LAST, l.provider_id) END AS rank,
+       s.score AS survey_score, coalesce(m.measures, []) AS measures
+FROM listed l LEFT JOIN composite c USING (provider_id) LEFT JOIN survey_means s USING (provider_id)
+LEFT JOIN points m USING (provider_id)""".lstrip())

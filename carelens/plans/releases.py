@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from carelens.functions.text import parse_rating_sql
 from carelens.operators.history import next_periods, validity_periods
+from carelens.operators.merge import merge_into_table
 from carelens.operators.ranking import rank_within_groups
 from carelens.plans import curation as cur
 from carelens.plans import scorecard as sc
-from carelens.sources.sinks import current_version, refresh_table
+from carelens.sources.sinks import current_version, read_buckets, refresh_table
 from carelens.sources.tables import read_table
 
 ATTRIBUTES = ["name", "state", "ownership", "rating"]
 
+#: What makes two fact rows the same fact, and the layout of a stored copy of a release.
+FACT = ["source", "provider_id", "measure_id", "score"]
+COPY_SCHEMA = ", ".join(f"{c} string" for c in [*FACT, "release"]) + ", copies bigint"
+
 
 def release_order(*tables: DataFrame) -> DataFrame:
     """Every release of the tables: its position from 1 and its neighbours in time."""
@@ -127,3 +132,51 @@ def scorecard_release_diff(care: DataFrame, readmissions: DataFrame, hospitals:
                    .join(releases, "release")
                    .select("release", "previous_release", "provider_id",
                            "old_rank", "new_rank", "old_score", "new_score"))
+
+
+def counted_facts(care: DataFrame, readmissions: DataFrame) -> DataFrame:
+    """The rows of every release and fact (``copies``), with the release's neighbours in time."""
+    # One row per release on the broadcast side.
+    return (cur.raw_facts(care, readmissions, "release", *FACT[1:])
+               .groupBy("release", *FACT).agg(F.count(F.lit(1)).alias("copies"))
+               .join(F.broadcast(release_order(care, readmissions)), "release"))
+
+
+def fact_release_changes(care: DataFrame, readmissions: DataFrame) -> DataFrame:
+    """Facts that a release has more or fewer rows of than the release before it.
+
+    Text is compared exactly and nulls are equal. A corrected score gives two rows, one
+    for the old text and one for the new. A release that one table lacks is empty there.
+    """
+    # Every count is the new one of its own release and the old one of the next.
+    sides = counted_facts(care, readmissions).select(*FACT, F.expr("""inline(array(
+        struct(CASE WHEN previous_release IS NOT NULL THEN release END AS release,
+               0L AS old_copies, copies AS new_copies),
+        struct(next_release AS release, copies AS old_copies, 0L AS new_copies)))"""))
+    changed = (sides.where("release IS NOT NULL").groupBy("release", *FACT)
+                    .agg(F.sum("old_copies").alias("old_copies"), F.sum("new_copies").alias("new_copies"))
+                    .where("old_copies <> new_copies"))
+    releases = release_order(care, readmissions).select("release", "previous_release")
+    return (changed.join(F.broadcast(releases), "release")
+                   .select("release", "previous_release", *FACT, "old_copies", "new_copies"))
+
+
+def store_first_release(care: DataFrame, readmissions: DataFrame, path: str) -> None:
+    """Store the earliest release as the copy at ``path``; a copy that is ahead stays as it is."""
+    first = counted_facts(care, readmissions).where("previous_release IS NULL")
+    merge_into_table(first, path, FACT, ["release"], ["copies"], ["source", "measure_id"])
+
+
+def apply_fact_changes(changes: DataFrame, path: str) -> None:
+    """Bring the copy at ``path`` up to the newest release of ``changes``.
+
+    Each fact takes the count of its latest change, so applying changes again, or in
+    several parts, gives the same copy. Only buckets of changed measures are rewritten.
+    """
+    merge_into_table(changes.withColumn("copies", F.col("new_copies")), path, FACT, ["release"],
+                     ["copies"], ["source", "measure_id"])
+
+
+def stored_copy(spark: SparkSession, path: str) -> DataFrame:
+    """The facts of the copy at ``path`` with their row counts; withdrawn facts are left out."""
+    return read_buckets(spark, path, COPY_SCHEMA).where("copies > 0").select(*FACT, "copies")

@@ -35,7 +35,11 @@ from carelens.operators.scaling import group_bounds, scaled_units_sql
 
 @dataclass(frozen=True)
 class ScoringSpec:
-    """Which measures a scorecard uses and how it treats each family."""
+    """Which measures a scorecard uses and how it treats each family.
+
+    ``places`` are those of a scaled quality score. The scores of the facts are
+    whole numbers that count units of ``10**-score_places``.
+    """
 
     higher: tuple[str, ...]
     lower: tuple[str, ...]
@@ -43,6 +47,7 @@ class ScoringSpec:
     readmission: tuple[str, ...]
     mortality: tuple[str, ...]
     places: int = 3
+    score_places: int = 0
 
     def __post_init__(self):
         every = self.quality + self.penalties
@@ -103,10 +108,11 @@ def measure_in_sql(ids) -> str:
 
 def _treated_units_sql(spec: ScoringSpec) -> str:
     """Units (10**-places) of the treated quality score; NULL for other rows."""
-    p = spec.places
-    return (f"CASE WHEN {measure_in_sql(spec.rates)} THEN {units_of_sql('score', p)} "
-            f"WHEN {measure_in_sql(spec.higher)} THEN {scaled_units_sql('score', '_lo', '_hi', True, p)} "
-            f"WHEN {measure_in_sql(spec.lower)} THEN {scaled_units_sql('score', '_lo', '_hi', False, p)} "
+    p, whole = spec.places, spec.score_places == 0
+    rate = units_of_sql("score", p) if whole else ratio_units_sql("score", str(10 ** spec.score_places), 0, p)
+    return (f"CASE WHEN {measure_in_sql(spec.rates)} THEN {rate} "
+            f"WHEN {measure_in_sql(spec.higher)} THEN {scaled_units_sql('score', '_lo', '_hi', True, p, whole)} "
+            f"WHEN {measure_in_sql(spec.lower)} THEN {scaled_units_sql('score', '_lo', '_hi', False, p, whole)} "
             f"END")
 
 
@@ -152,7 +158,7 @@ def _finish_composite(per_provider: DataFrame, spec: ScoringSpec,
     ``sqrt(n * S2 - S1^2) / n``, so it does not depend on summation order.
     """
     quality = ratio_units_sql("_q_units", str(spec.divisor), spec.places, 5)
-    pen = ratio_units_sql("_p_total", "_p_n", 0, 5)
+    pen = ratio_units_sql("_p_total", f"_p_n * {10 ** spec.score_places}", 0, 5)
     scale = float(10 ** spec.places)
     spread = (f"round(sqrt(CAST(_q_n * _q_squares - _q_units * _q_units AS DOUBLE)) "
               f"/ (CAST(_q_n AS DOUBLE) * {scale!r}D), 5)")
@@ -184,6 +190,15 @@ def treated_facts(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
     return _treated_rows(used, _spec_bounds(facts, spec, group), spec, keep=["measure_id"], group=group)
 
 
+def measure_sums(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET) -> DataFrame:
+    """Sums and row counts per provider and measure: scaled quality ``q, q_n`` in units
+    of ``10**-places``, penalty scores ``p, p_n``."""
+    return (treated_facts(facts, spec)
+            .groupBy("provider_id", "measure_id")
+            .agg(F.expr("sum(_q)").alias("q"), F.count("_q").alias("q_n"),
+                 F.expr("sum(_p)").alias("p"), F.count("_p").alias("p_n")))
+
+
 def composite_score(facts: DataFrame, spec: ScoringSpec = HOSPITAL_PRESET,
                     group: list[str] | None = None) -> DataFrame:
     """Per provider: quality mean over the configured count, pooled penalty, spread.

@@ -31,6 +31,10 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Decimal):
         return v.normalize() if v == v.to_integral() else v
+    if isinstance(v, dict):
+        return tuple(map(_norm, v.values()))
+    if isinstance(v, (list, tuple)):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -90,6 +90,12 @@ CASES = [
     ("hospital_history", ref.HOSPITAL_HISTORY_SQL, 0),
     ("scorecard_release_diff", ref.SCORECARD_RELEASE_DIFF_SQL, 0),
     ("reports_from_curated", ref.REPORTS_FROM_CURATED_SQL, 1.1e-3),
+    ("fact_release_changes", ref.FACT_RELEASE_CHANGES_SQL, 0),
+    ("repeat_influence", ref.REPEAT_INFLUENCE_SQL, 0),
+    ("excess_outcomes", ref.EXCESS_OUTCOMES_SQL, 1e-9),
+    ("provider_directory", ref.PROVIDER_DIRECTORY_SQL, 0),
+    ("hospital_report_cards", ref.HOSPITAL_REPORT_CARDS_SQL, 0),
+    ("extract_profile", ref.EXTRACT_PROFILE_SQL, 0),
     ("state_penalty_rollup", ref.STATE_PENALTY_ROLLUP_SQL, 1e-9),
 ]
 
