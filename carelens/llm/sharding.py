@@ -50,12 +50,18 @@ def directory(rows: DataFrame, max_bytes: int, work: Workspace) -> tuple[DataFra
                            .where(F.col("shard_bytes") <= max_bytes), "fits")
     found = (levels.join(fits, "prefix")
                    .groupBy("cell").agg(F.min(F.struct("level", "prefix")).alias("leaf")))
-    return work.save(cells.select("cell").join(found, "cell", "left")
-                          .select("cell", F.col("leaf.prefix").alias("shard")), "directory"), depth
+    return work.save(cells.select("cell", "bytes").join(found, "cell", "left")
+                          .select("cell", "bytes", F.col("leaf.prefix").alias("shard")), "directory"), depth
 
 
 def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, text_col: str = "text") -> DataFrame:
-    """``docs`` with the columns ``shard`` and ``n_bytes`` (UTF-8 bytes of the text).
+    """``docs`` with the columns of ``counted_shards``."""
+    return counted_shards(docs, max_bytes, text_col)[0]
+
+
+def counted_shards(docs: DataFrame, max_bytes: int, text_col: str = "text") -> tuple[DataFrame, int]:
+    """``docs`` with the columns ``shard`` and ``n_bytes`` (UTF-8 bytes of the text), and
+    about how many shards there are.
 
     Columns of these names are replaced.
     Rows are hashed over all their columns. Copies of one row share a hash, so
@@ -69,23 +75,28 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES, text_col: str =
                         F.xxhash64(*own).alias("_shard_bits"))
     rows = work.save(sized.select(F.col("_shard_bits").alias("bits"), F.col("n_bytes").alias("bytes")), "sizes")
     cells, depth = directory(rows, max_bytes, work)
-    cells = cells.withColumnRenamed("cell", "_shard_cell")
+    whole, split_bytes = cells.agg(F.countDistinct("shard"), F.expr("sum(bytes) FILTER (WHERE shard IS NULL)")).first()
+    shards = whole + math.ceil((split_bytes or 0) / max_bytes)
+    cells = cells.select(F.col("cell").alias("_shard_cell"), "shard")
     placed = sized.join(cells, _prefix(F.col("_shard_bits"), depth) == F.col("_shard_cell"))
     fitting = placed.where("shard IS NOT NULL").select(*own, "n_bytes", F.concat(F.lit("s"), "shard").alias("shard"))
-    if cells.where("shard IS NULL").isEmpty():
-        return fitting
+    if split_bytes is None:
+        return fitting, shards
     per_shard = F.greatest(F.lit(1), F.floor(F.lit(max_bytes) / F.col("n_bytes")))
     alike = placed.where("shard IS NULL").groupBy(*own, "n_bytes", "_shard_bits").agg(F.count(F.lit(1)).alias("_shard_n"))
     dealt = alike.select(*own, "n_bytes", "_shard_bits", per_shard.alias("_shard_per"),
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shard_n") - 1)).alias("_shard_i"))
     name = F.concat(F.lit("s"), _prefix(F.col("_shard_bits"), 64), F.lit("-"), F.floor(F.col("_shard_i") / F.col("_shard_per")))
-    return fitting.unionByName(dealt.select(*own, "n_bytes", name.alias("shard")))
+    return fitting.unionByName(dealt.select(*own, "n_bytes", name.alias("shard"))), shards
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, text_col: str = "text") -> DataFrame:
-    """Write one folder ``shard=...`` per shard below ``path`` and return the table."""
-    shards = assign_shards(docs, max_bytes, text_col)
-    shards.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write one folder ``shard=...`` per shard below ``path`` and return the table.
+
+    There are as many write tasks as shards, so a task's share doesn't grow with the corpus.
+    """
+    shards, count = counted_shards(docs, max_bytes, text_col)
+    shards.repartition(max(1, count), "shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(shards.schema).parquet(path)
 
 

@@ -6,7 +6,8 @@ all frames, so a reader finds any frame without unpacking the others, and any
 Zstandard program still unpacks the whole file. The index, a Spark table, maps
 each record to its bundle, frame and offset within the frame.
 
-Each task streams its rows into one bundle and holds one frame in memory. A
+Each task streams its rows into one bundle and holds one frame in memory, and
+frames are read back by tasks whose number grows with the archive. A
 bundle appears under its final name only when it is whole, and a repeated task
 replaces it with the same content.
 """
@@ -28,13 +29,15 @@ from pyspark.sql import functions as F
 from carelens.llm.storage import Workspace
 
 FRAME_BYTES = 1 << 20
+#: Packed bytes that a task reads back.
+READ_BYTES = 16 << 20
 SKIPPABLE_FRAME, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id long, bundle string, frame int, frame_at long, frame_size long, offset long, size long"
 
 
 def _open(uri: str) -> tuple[pafs.FileSystem, str]:
-    """The file system and path of a URI or an absolute local path."""
-    return pafs.FileSystem.from_uri(uri)
+    """The file system and path of a URI, Hadoop's ``s3a`` included, or an absolute local path."""
+    return pafs.FileSystem.from_uri(f"s3{uri[3:]}" if uri.startswith("s3a://") else uri)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -156,6 +159,14 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, frame_bytes:
     filesystem, folder = _open(path)
     filesystem.create_dir(folder, recursive=True)
 
+    def places(name: str, rows: list[tuple]) -> pa.RecordBatch:
+        ids, *columns = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array([name] * len(ids)), pa.array(columns[0], pa.int32()),
+             *(pa.array(c, pa.int64()) for c in columns[1:])],
+            ["page_id", "bundle", "frame", "frame_at", "frame_size", "offset", "size"])
+
+    # Index rows leave before the bundle has its name; they count only if the task ends well.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next(batches, None)
         if batch is None:
@@ -170,16 +181,15 @@ def write_archive(pages: DataFrame, path: str, min_bytes: int = 0, frame_bytes:
             while batch is not None:
                 for page, url, html, refers in zip(*(batch.column(k).to_pylist() for k in range(4))):
                     rows += bundle.add(page, warc_record(page, url, (html or "").encode("utf-8", "replace"), refers))
+                    if len(rows) >= 10_000:
+                        yield places(name, rows)
+                        rows = []
                 batch = next(batches, None)
             rows += bundle.flush()
             bundle.close()
         files.move(draft, f"{inside}/{name}")
-        for k in range(0, len(rows), 10_000):
-            ids, *places = zip(*rows[k:k + 10_000])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([name] * len(ids)), pa.array(places[0], pa.int32()),
-                 *(pa.array(c, pa.int64()) for c in places[1:])],
-                ["page_id", "bundle", "frame", "frame_at", "frame_size", "offset", "size"])
+        if rows:
+            yield places(name, rows)
 
     ready = with_originals(pages.select("page_id", "url", "html"), min_bytes, work)
     return work.save(ready.select("page_id", "url", "html", "refers_to").mapInArrow(write, INDEX), "index")
@@ -215,8 +225,10 @@ def read_archive(index: DataFrame, path: str) -> DataFrame:
                     [pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                     ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
+    packed = index.groupBy("bundle", "frame").agg(F.max("frame_size").alias("size")).agg(F.sum("size")).first()[0]
+    tasks = 1 + (packed or 0) // READ_BYTES
     # A frame holds about FRAME_BYTES of records, so its list is short.
-    frames = index.groupBy("bundle", "frame", "frame_at", "frame_size").agg(
+    frames = index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame", "frame_at", "frame_size").agg(
         F.collect_list(F.struct("offset", "size")).alias("records"))
     return frames.mapInArrow(read, schema)
 

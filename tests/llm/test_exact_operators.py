@@ -52,6 +52,21 @@ def test_index_outlives_a_batch_and_a_reopening(spark, docs, scratch_dir):
     assert index.read().count() == 7
 
 
+def test_a_batch_can_run_again_after_its_result_was_lost(spark, docs, scratch_dir):
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    earlier = spark.createDataFrame([(70, "TIE", None, None, None)], SCHEMA)
+    with exact_dedup.DigestIndex(spark, path, 4) as index:
+        exact_dedup.deduplicate(earlier, index, batch="first")
+        lost = exact_dedup.deduplicate(docs, index, batch="second").collect()
+    assert not spark.catalog.tableExists(index.table)
+    with exact_dedup.DigestIndex(spark, path, 4) as index:
+        again = exact_dedup.deduplicate(docs, index, batch="second").collect()
+        assert Counter(again) == Counter(lost)
+        assert sorted(r.doc_id for r in again if r.kept) == [2, 3, 4, 6, 7]
+        assert index.read().count() == 6
+        assert not any(r.kept for r in exact_dedup.deduplicate(docs, index, batch="third").collect())
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     index = exact_dedup.DigestIndex(spark, f"{scratch_dir}/{uuid.uuid4().hex}", 4)
@@ -80,6 +95,14 @@ def test_shard_files_hold_every_row(docs, scratch_dir):
     assert Counter(r.doc_id for r in written.collect()) == Counter(r[0] for r in ROWS)
 
 
+def test_shards_are_written_by_as_many_tasks(spark):
+    rows = spark.range(2000).selectExpr("id AS doc_id", "repeat('x', 100) AS text")
+    copies = spark.range(100).selectExpr("-1L AS doc_id", "repeat('y', 100) AS text")
+    shards, count = sharding.counted_shards(rows.unionByName(copies), 5000)
+    assert abs(shards.select("shard").distinct().count() - count) <= 1
+    assert count >= 42
+
+
 def test_poisson_counts_have_the_asked_mean(spark):
     for rate in (0.4, 3.0, 50.0):
         rows = spark.range(20_000).selectExpr("id", f"{rate}D AS rate")

@@ -174,6 +174,21 @@ def test_archive_round_trip(spark, scratch_dir):
     assert data.count(b"WARC/1.1\r\n") == index.where(index["bundle"] == bundle).count()
 
 
+def test_archives_of_odd_tables(spark, scratch_dir, monkeypatch):
+    schema = "page_id long, url string, html string"
+    empty = f"{scratch_dir}/{uuid.uuid4().hex}"
+    assert warc.read_archive(warc.write_archive(spark.createDataFrame([], schema), empty), empty).isEmpty()
+    rows = [(None, "u", "a"), (1, "u", "a"), (1, "u", "a"), (2, "v", "b" * 5000), (None, None, None)]
+    path = f"{scratch_dir}/{uuid.uuid4().hex}"
+    index = warc.write_archive(spark.createDataFrame(rows, schema).coalesce(1), path, frame_bytes=100)
+    monkeypatch.setattr(warc, "READ_BYTES", 100)
+    back = warc.read_archive(index, path)
+    assert back.rdd.getNumPartitions() > 3
+    assert sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to) for r in back.collect()) == [
+        (0, 0, "response", None), (0, 1, "revisit", 1), (1, 1, "response", None), (1, 1, "response", None),
+        (2, 5000, "response", None)]
+
+
 def test_marked_article_without_furniture():
     page = ("<html><head><title>T</title></head><body class='has-sidebar'><header>Site</header><nav>Menu</nav><article>"
             "<h1>A &amp; B</h1><p>One <b>t</b>wo\n three<br>four<p>five<div class='ad'>Buy</div><form>Search</form>"
