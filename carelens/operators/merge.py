@@ -10,10 +10,10 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.sources.sinks import BUCKET, read_buckets, with_bucket, write_buckets
+from carelens.sources.sinks import VERSION, needs_compaction, read_layers, write_change, write_whole
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order: list[str],
@@ -39,22 +39,29 @@ def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str],
     return latest_per_key(rows, keys, order, carry)
 
 
-def merge_into_table(batch: DataFrame, table_path: str, keys: list[str], order: list[str],
-                     carry: list[str] | None, bucket_by: list[str]) -> None:
-    """Merge ``batch`` into the keyed table at ``table_path``, rewriting only the
-    buckets the batch touches.
+def read_latest(spark: SparkSession, path: str, schema, keys: list[str],
+                order: list[str] | None = None) -> DataFrame:
+    """The keyed table at ``path``: of each key the row that is greatest by ``order``,
+    or the one written last."""
+    rows = read_layers(spark, path, schema)
+    columns = [c for c in rows.columns if c != VERSION]
+    order = order or [VERSION]
+    carry = [c for c in columns if c not in keys + order]
+    return latest_per_key(rows, keys, order, carry).select(*columns)
 
-    ``bucket_by`` must be key columns, so a key lives in one bucket. Keys are
-    stored in the files as they are: NULL, empty text and any format of a date
-    stay different keys.
+
+def merge_into_table(batch: DataFrame, path: str, keys: list[str], order: list[str] | None = None) -> None:
+    """Merge ``batch`` into the keyed table at ``path``.
+
+    Of each key the row that is greatest by ``order`` stays, so batches may come in
+    any order and more than once. Without ``order`` the row written last stays, and
+    ``batch`` must have one row per key. Only the batch's rows are written. Keys are
+    stored as they are: NULL, empty text and any format of a date stay different keys.
     """
     spark = batch.sparkSession
-    batch = batch.select(*keys, *order, *(carry or [])).persist()
-    try:
-        touched = [r[0] for r in with_bucket(batch, bucket_by).select(BUCKET).distinct().collect()]
-        if touched:
-            current = read_buckets(spark, table_path, batch.schema, touched)
-            merged = merge_latest(current, batch, keys, order, carry)
-            write_buckets(with_bucket(merged, bucket_by), table_path, keys)
-    finally:
-        batch.unpersist()
+    if order:
+        carry = [c for c in batch.columns if c not in keys + order]
+        batch = latest_per_key(batch, keys, order, carry)
+    write_change(batch, path, keys)
+    if needs_compaction(spark, path):
+        write_whole(read_latest(spark, path, batch.schema, keys, order), path, keys)

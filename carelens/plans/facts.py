@@ -9,23 +9,18 @@ from carelens.functions.exact import exact_mean_sql, exact_stddev_pop_sql
 from carelens.operators.aggregates import group_profile
 from carelens.operators.approx import approx_distinct, approx_quantiles, heavy_hitters
 from carelens.operators.correlation import pairwise_correlation
-from carelens.operators.merge import merge_into_table, merge_latest
+from carelens.operators.merge import merge_into_table, merge_latest, read_latest
 from carelens.operators.quality import (arrival_report, duplicate_keys, keys_missing_from,
                                         repeated_rows)
 from carelens.operators.scaling import group_bounds
 from carelens.operators.trimming import trimmed_bounds
 from carelens.plans.curation import curated_score_sql, raw_facts
-from carelens.sources.sinks import read_buckets
 
 # The extract's cut-off: rows received at or after it arrived late.
 EXTRACT_CUTOFF = "2024-11-07T00:00:00Z"
 
 MERGE_KEYS = ["source", "provider_id", "measure_id", "measure_start_date", "measure_end_date"]
-
-# Layout of the keyed fact table: arrival batches mostly carry rows of recent
-# reporting windows, so bucketing by source and window start lets a merge
-# rewrite only the buckets of the windows its batch touches.
-MERGE_BUCKETS = ["source", "measure_start_date"]
+MERGE_ORDER = ["received_at", "raw_score"]
 KEYED_SCHEMA = ", ".join(f"{k} string" for k in MERGE_KEYS) + ", received_at timestamp, raw_score string"
 
 
@@ -180,18 +175,17 @@ def keyed_fact_rows(care: DataFrame, readmissions: DataFrame) -> DataFrame:
 
 def merge_facts(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch of keyed fact rows: the latest arrival per key wins."""
-    return merge_latest(current, batch, MERGE_KEYS, ["received_at", "raw_score"])
+    return merge_latest(current, batch, MERGE_KEYS, MERGE_ORDER)
 
 
 def merge_facts_into(batch: DataFrame, table_path: str) -> None:
     """Upsert a batch into the keyed fact table stored at ``table_path``."""
-    merge_into_table(batch, table_path, MERGE_KEYS, ["received_at", "raw_score"], None,
-                     MERGE_BUCKETS)
+    merge_into_table(batch.select(*MERGE_KEYS, *MERGE_ORDER), table_path, MERGE_KEYS, MERGE_ORDER)
 
 
 def stored_facts(spark: SparkSession, table_path: str) -> DataFrame:
     """The keyed fact table stored at ``table_path``."""
-    return read_buckets(spark, table_path, KEYED_SCHEMA)
+    return read_latest(spark, table_path, KEYED_SCHEMA, MERGE_KEYS, MERGE_ORDER)
 
 
 def latest_fact_view(keyed: DataFrame) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from carelens.functions.text import parse_rating_sql
 from carelens.operators.history import next_periods, validity_periods
-from carelens.operators.merge import merge_into_table
+from carelens.operators.merge import merge_into_table, read_latest
 from carelens.operators.ranking import rank_within_groups
 from carelens.plans import curation as cur
 from carelens.plans import scorecard as sc
-from carelens.sources.sinks import current_version, read_buckets, refresh_table
+from carelens.sources.sinks import current_version, refresh_table
 from carelens.sources.tables import read_table
 
 ATTRIBUTES = ["name", "state", "ownership", "rating"]
@@ -164,19 +164,18 @@ def fact_release_changes(care: DataFrame, readmissions: DataFrame) -> DataFrame:
 def store_first_release(care: DataFrame, readmissions: DataFrame, path: str) -> None:
     """Store the earliest release as the copy at ``path``; a copy that is ahead stays as it is."""
     first = counted_facts(care, readmissions).where("previous_release IS NULL")
-    merge_into_table(first, path, FACT, ["release"], ["copies"], ["source", "measure_id"])
+    merge_into_table(first.select(*FACT, "release", "copies"), path, FACT, ["release"])
 
 
 def apply_fact_changes(changes: DataFrame, path: str) -> None:
     """Bring the copy at ``path`` up to the newest release of ``changes``.
 
     Each fact takes the count of its latest change, so applying changes again, or in
-    several parts, gives the same copy. Only buckets of changed measures are rewritten.
+    several parts, gives the same copy. Only the changes are written.
     """
-    merge_into_table(changes.withColumn("copies", F.col("new_copies")), path, FACT, ["release"],
-                     ["copies"], ["source", "measure_id"])
+    merge_into_table(changes.select(*FACT, "release", F.col("new_copies").alias("copies")), path, FACT, ["release"])
 
 
 def stored_copy(spark: SparkSession, path: str) -> DataFrame:
     """The facts of the copy at ``path`` with their row counts; withdrawn facts are left out."""
-    return read_buckets(spark, path, COPY_SCHEMA).where("copies > 0").select(*FACT, "copies")
+    return read_latest(spark, path, COPY_SCHEMA, FACT, ["release"]).where("copies > 0").select(*FACT, "copies")

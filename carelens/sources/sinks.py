@@ -5,9 +5,10 @@ its ``_SUCCESS`` marker there, which it does last and in one step, so readers
 always find the previous version or the new one, whole. A stopped write leaves
 a version without a marker; the next write takes the same number and replaces it.
 
-``write_table`` stores all rows as a new version. ``write_buckets`` stores only
-the hash buckets that changed: a keyed table is, for each bucket, the newest
-version that holds it.
+``write_table`` stores all rows as a new version. A keyed table is a version with
+all its rows and the versions after it, each with the rows of one change; readers
+choose among the rows of a key. Now and then the changes are merged into a new
+whole version.
 
 A catalog table can follow a folder: each write then points it at the new version.
 
@@ -23,8 +24,11 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Buckets of a keyed table, and the folder column that numbers them.
-BUCKETS, BUCKET = 64, "key_bucket"
+#: The folder column that tells changes of a keyed table from whole versions, and
+#: the column in which readers find the number of a row's version.
+LAYER, VERSION = "layer", "_version"
+#: Changes between two whole versions, and rows of a change that one task writes.
+LEAST_CHANGES, MOST_CHANGES, ROWS_PER_TASK = 8, 100, 1_000_000
 _MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _written: set[str] = set()
 
@@ -140,38 +144,55 @@ def refresh_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return write_table(df, path, mode="overwrite", partition_by=partition_by)
 
 
-def _bucket_folders(spark: SparkSession, path: str) -> tuple[dict[int, str], list[str]]:
-    """The newest folder of each bucket, and the versions that hold none of these."""
-    newest, replaced = {}, []
-    for version in _versions(spark, path):
-        held = {int(n.split("=")[1]): f"{version}/{n}" for n in _names(spark, version)
-                if n.startswith(f"{BUCKET}=")}
-        if held.keys() <= newest.keys():
-            replaced.append(version)
-        newest = held | newest
-    return newest, replaced
-
-
-def with_bucket(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` with the number of the bucket that the values of ``columns`` belong to."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int"))
-
-
-def read_buckets(spark: SparkSession, path: str, schema, only: list[int] | None = None) -> DataFrame:
-    """The rows of a keyed table, or of some of its buckets; none if there is no table."""
-    newest, _ = _bucket_folders(spark, path)
-    folders = [folder for bucket, folder in newest.items() if only is None or bucket in only]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def write_buckets(rows: DataFrame, path: str, spread: list[str]) -> None:
-    """Replace the buckets that ``rows`` (see ``with_bucket``) hold, all others stay.
-
-    Large buckets are split over tasks by the ``spread`` columns.
-    """
+def _layers(spark: SparkSession, path: str) -> tuple[list[str], list[str], list[str]]:
+    """Of a keyed table: the folders of its changes, that of the whole table before
+    them, and the versions that this one replaced."""
+    changes, versions = [], _versions(spark, path)
+    for i, version in enumerate(versions):
+        folders = [n for n in _names(spark, version) if "=" in n]
+        if f"{LAYER}=whole" in folders:
+            return changes, [f"{version}/{LAYER}=whole"], versions[i + 1:]
+        changes += [f"{version}/{n}" for n in folders]
+    return changes, [], []
+
+
+def read_layers(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All stored rows of a keyed table, outdated ones included, with the number of the
+    ``VERSION`` that brought them; no rows if there is no table."""
+    changes, whole, _ = _layers(spark, path)
+    if not changes + whole:
+        return spark.createDataFrame([], schema).withColumn(VERSION, F.lit("").cast("string"))
+    number = F.regexp_extract("_metadata.file_path", r".*/version-(\d+)/", 1)
+    return spark.read.schema(schema).parquet(*changes, *whole).withColumn(VERSION, number)
+
+
+def write_change(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Add ``rows`` to a keyed table. Stored rows stay as they are, so a write costs
+    what its own rows cost."""
+    rows = rows.select("*").persist()
+    try:
+        count = rows.count()
+        if count:
+            spread = rows.repartition(1 + count // ROWS_PER_TASK, *keys)
+            _write_version(spread.withColumn(LAYER, F.lit("change")), path, [LAYER])
+    finally:
+        rows.unpersist()
+
+
+def needs_compaction(spark: SparkSession, path: str) -> bool:
+    """Whether the changes are half as large as the whole table before them, or very many."""
+    def size(folders: list[str]) -> int:
+        return sum(fs.getContentSummary(p).getLength() for fs, p in (_fs(spark, f) for f in folders))
+
+    changes, whole, _ = _layers(spark, path)
+    return len(changes) >= LEAST_CHANGES and (len(changes) >= MOST_CHANGES or 2 * size(changes) >= size(whole))
+
+
+def write_whole(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Store ``rows`` as the whole keyed table, in place of all that was written before."""
     spark = rows.sparkSession
-    _, replaced = _bucket_folders(spark, path)
+    *_, replaced = _layers(spark, path)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _write_version(rows.repartitionByRange(n, BUCKET, *spread), path, [BUCKET])
-    # What the version before this one had replaced already is no longer read.
+    _write_version(rows.repartitionByRange(n, *keys).withColumn(LAYER, F.lit("whole")), path, [LAYER])
+    # Queries under way may still read what this version replaces, but nothing older.
     _remove_replaced(spark, replaced)

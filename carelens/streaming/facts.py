@@ -26,7 +26,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelens.plans.curation import curated_score_sql
 from carelens.schemas import raw_schema
-from carelens.sources.sinks import BUCKET, read_buckets, with_bucket, write_buckets
 
 
 def fact_stream(spark: SparkSession, folder: str, source: str,
@@ -73,21 +72,3 @@ def curate_stream(raw: DataFrame, facts_path: str, quarantine_path: str,
                          .option("checkpointLocation", f"{checkpoint_root}/{name}")
                          .trigger(availableNow=True).start(path))
     return queries
-
-
-def upsert_rows(spark: SparkSession, batch: DataFrame, table_path: str,
-                keys: list[str]) -> None:
-    """Replace the rows of ``table_path`` whose keys occur in ``batch``.
-
-    Keys compare NULL-safely. Only the buckets that the batch touches are
-    rewritten. Applying the same batch twice gives the same table, so a
-    micro-batch replayed after a restart changes nothing.
-    """
-    bucketed = with_bucket(batch, keys)
-    touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    incoming = batch.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
-    cond = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
-    kept = read_buckets(spark, table_path, batch.schema, touched).join(incoming, cond, "left_anti")
-    write_buckets(with_bucket(kept, keys).unionByName(bucketed), table_path, keys)

@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.operators.merge import merge_into_table, read_latest
 from carelens.plans import facts as fr
 from carelens.plans import scorecard as sc
-from carelens.streaming.facts import (curate_stream, curated_rows, fact_stream, run_available,
-                                      upsert_rows)
+from carelens.streaming.facts import curate_stream, curated_rows, fact_stream, run_available
 from carelens.session import reliable_checkpoint
-from carelens.sources.sinks import current_version, read_buckets, refresh_table
+from carelens.sources.sinks import current_version, refresh_table
 from carelens.sources.tables import read_table
 
 RAW_STREAM_COLUMNS = ["source", "provider_id", "measure_id", "score", "received_at",
@@ -69,10 +69,10 @@ def stream_measure_bounds(spark: SparkSession, care_dir: str, readmissions_dir:
                        F.max("curated_score").alias("max_score")))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_rows(spark, batch, table, ["measure_id"])
+        merge_into_table(batch, table, ["measure_id"])
 
     _start_batches(bounds, out_dir, "bounds", apply)
-    return read_buckets(spark, table, bounds.schema).select(
+    return read_latest(spark, table, bounds.schema, ["measure_id"]).select(
         "measure_id", "min_score", "max_score",
         F.expr("CAST(max_score - min_score AS DECIMAL(11,0))").alias("score_range"))
 
@@ -93,13 +93,13 @@ def stream_arrivals_per_day(spark: SparkSession, care_dir: str, readmissions_dir
                .select("source", F.col("_w.start").alias("day_start"), "rows"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_rows(spark, batch, table, ["source", "day_start"])
-        counted = read_buckets(spark, table, days.schema)
+        merge_into_table(batch, table, ["source", "day_start"])
+        counted = read_latest(spark, table, days.schema, ["source", "day_start"])
         latest = counted.agg(F.max("day_start")).first()[0]
         refresh_table(counted.where(F.col("day_start") < F.lit(latest)), f"{out_dir}/closed_days")
 
     _start_batches(days, out_dir, "arrivals", apply)
-    return read_buckets(spark, table, days.schema)
+    return read_latest(spark, table, days.schema, ["source", "day_start"])
 
 
 def stream_latest_fact_merge(spark: SparkSession, care_dir: str, readmissions_dir: str,
@@ -122,8 +122,8 @@ def stream_provider_fact_counts(spark: SparkSession, care_dir: str, readmissions
     counts_table = f"{out_dir}/provider_measure_rows"
     summary_table = f"{out_dir}/provider_fact_counts"
     raw = raw_fact_stream(spark, care_dir, readmissions_dir, max_files)
-    counts = raw.groupBy("provider_id", "source", "measure_id").agg(
-        F.count(F.lit(1)).alias("rows"))
+    keys = ["provider_id", "source", "measure_id"]
+    counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
     def summarised(rows: DataFrame) -> DataFrame:
         return rows.groupBy("provider_id").agg(
@@ -134,14 +134,14 @@ def stream_provider_fact_counts(spark: SparkSession, care_dir: str, readmissions
             F.count_distinct("measure_id").alias("measures"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_rows(spark, batch, counts_table, ["provider_id", "source", "measure_id"])
+        merge_into_table(batch, counts_table, keys)
         touched = batch.select("provider_id").distinct()
-        current = read_buckets(spark, counts_table, counts.schema).join(touched, "provider_id", "left_semi")
-        upsert_rows(spark, summarised(current), summary_table, ["provider_id"])
+        current = read_latest(spark, counts_table, counts.schema, keys).join(touched, "provider_id", "left_semi")
+        merge_into_table(summarised(current), summary_table, ["provider_id"])
 
     _start_batches(counts, out_dir, "provider_counts", apply)
-    return read_buckets(spark, summary_table,
-                        summarised(read_buckets(spark, counts_table, counts.schema)).schema)
+    summary = summarised(read_latest(spark, counts_table, counts.schema, keys))
+    return read_latest(spark, summary_table, summary.schema, ["provider_id"])
 
 
 def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir: str,
@@ -160,6 +160,7 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
     hist_table = f"{out_dir}/scorecard_counts"
     bounds_table = f"{out_dir}/scorecard_bounds"
     score_table = f"{out_dir}/composite_score"
+    keys = ["provider_id", "measure_id", "score"]
     rows = curated_rows(raw_fact_stream(spark, care_dir, readmissions_dir, max_files))
     counts = (rows.where("curated_score IS NOT NULL")
                   .where(F.col("measure_id").isin(list(spec.quality + spec.penalties)))
@@ -167,11 +168,11 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
                   .agg(F.count(F.lit(1)).alias("rows")))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        upsert_rows(spark, batch, hist_table, ["provider_id", "measure_id", "score"])
-        hist = read_buckets(spark, hist_table, counts.schema)
+        merge_into_table(batch, hist_table, keys)
+        hist = read_latest(spark, hist_table, counts.schema, keys)
         bounds = reliable_checkpoint(sc.spec_bounds_from_counts(hist, spec))
         if not current_version(spark, bounds_table):
-            upsert_rows(spark, sc.composite_from_counts(hist, spec, bounds=bounds), score_table, ["provider_id"])
+            merge_into_table(sc.composite_from_counts(hist, spec, bounds=bounds), score_table, ["provider_id"])
             refresh_table(bounds, bounds_table)
             return
         old = read_table(spark, bounds_table)
@@ -184,10 +185,9 @@ def stream_composite_score(spark: SparkSession, care_dir: str, readmissions_dir:
                                           .select("provider_id"))
                          .distinct())
         subset = hist.join(affected, "provider_id", "left_semi")
-        upsert_rows(spark, sc.composite_from_counts(subset, spec, bounds=bounds),
-                    score_table, ["provider_id"])
+        merge_into_table(sc.composite_from_counts(subset, spec, bounds=bounds), score_table, ["provider_id"])
         refresh_table(bounds, bounds_table)
 
     _start_batches(counts, out_dir, "composite", apply)
-    scores = sc.composite_from_counts(read_buckets(spark, hist_table, counts.schema), spec)
-    return read_buckets(spark, score_table, scores.schema)
+    scores = sc.composite_from_counts(read_latest(spark, hist_table, counts.schema, keys), spec)
+    return read_latest(spark, score_table, scores.schema, ["provider_id"])

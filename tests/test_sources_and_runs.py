@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from carelens.operators.merge import merge_into_table, read_latest
 from carelens.plans import jobs
 from carelens.plans.facts import merge_facts_into, stored_facts
 from carelens.plans.runs import CURATED_TABLES, read_curated, register_landed
@@ -203,6 +206,7 @@ def test_keyed_facts_keep_exact_keys_across_batches_and_stops(spark):
 
     merge_facts_into(batch(starts[:3], 2, "10"), table)
     merge_facts_into(batch(starts[2:], 3, "20"), table)
+    assert len(os.listdir(table)) == 2
     newest = sorted(os.listdir(table))[-1]
     # As after a stop before the last merge was complete.
     os.rename(os.path.join(table, newest, "_SUCCESS"), os.path.join(_fresh("parked"), "_SUCCESS"))
@@ -214,3 +218,39 @@ def test_keyed_facts_keep_exact_keys_across_batches_and_stops(spark):
     assert len(rows) == len(starts)
     assert {r.measure_start_date: r.raw_score for r in rows} == {
         None: "10", "": "10", "2023-01-01": "20", "01/01/2023": "20", "007": "20", "7": "20"}
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark):
+    table = os.path.join(_fresh("small-merge"), "rows")
+    merge_into_table(spark.range(50_000).selectExpr("id", "0L AS at", "'old' AS value"), table, ["id"], ["at"])
+    ten = spark.range(49_995, 50_005).selectExpr("id", "1L AS at", "'new' AS value")
+    merge_into_table(ten, table, ["id"], ["at"])
+    assert spark.read.parquet(os.path.join(table, "version-000000002")).count() == 10
+    found = read_latest(spark, table, ten.schema, ["id"], ["at"])
+    assert dict(found.groupBy("value").count().collect()) == {"old": 49_995, "new": 10}
+
+
+def test_merges_give_one_table_in_any_order_and_across_compactions(spark):
+    # Made-up batches: repeated keys within and between batches, ties, and nulls.
+    rng = random.Random(3)
+    rows = [[(rng.choice(["a", "b", "", None]), rng.randrange(6), rng.choice(["x", "y", None])) for _ in range(5)]
+            for _ in range(10)]
+    least = {}
+    for key, at, value in itertools.chain(*rows):
+        least[key] = max(least.get(key, (-1, False, "")), (at, value is not None, value or ""))
+    for order in (rows, rows[::-1] + rows[:2]):
+        table = os.path.join(_fresh("any-order"), "rows")
+        for batch in order:
+            merge_into_table(spark.createDataFrame(batch, "k string, at int, value string"), table, ["k"], ["at", "value"])
+        assert any("layer=whole" in os.listdir(os.path.join(table, v)) for v in os.listdir(table))
+        found = read_latest(spark, table, "k string, at int, value string", ["k"], ["at", "value"]).collect()
+        assert {r.k: (r["at"], r.value is not None, r.value or "") for r in found} == least
+        assert len(found) == len(least)
+
+
+def test_the_last_write_of_a_key_counts_without_an_order(spark):
+    table = os.path.join(_fresh("last-write"), "rows")
+    for n in range(12):
+        merge_into_table(spark.createDataFrame([("every", 100 - n), (f"only {n}", n)], "k string, n int"), table, ["k"])
+    found = {r.k: r.n for r in read_latest(spark, table, "k string, n int", ["k"]).collect()}
+    assert found == {"every": 89} | {f"only {n}": n for n in range(12)}
