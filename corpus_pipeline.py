@@ -39,7 +39,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the largest id of those with equal texts."""
-    return drop_copies(docs, DigestIndex(spark, Workspace(spark, "digest-index").path("index")))
+    with DigestIndex(spark, Workspace(spark, "digest-index").path("index")) as index:
+        return drop_copies(docs, index)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
