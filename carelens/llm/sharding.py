@@ -93,10 +93,11 @@ def counted_shards(docs: DataFrame, max_bytes: int, text_col: str = "text") -> t
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES, text_col: str = "text") -> DataFrame:
     """Write one folder ``shard=...`` per shard below ``path`` and return the table.
 
-    There are as many write tasks as shards, so a task's share doesn't grow with the corpus.
+    The number of write tasks follows the number of shards, so a task's share doesn't grow
+    with the corpus. With four times as many, few tasks get more than one shard.
     """
     shards, count = counted_shards(docs, max_bytes, text_col)
-    shards.repartition(max(1, count), "shard").write.partitionBy("shard").parquet(path)
+    shards.repartition(max(1, 4 * count), "shard").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(shards.schema).parquet(path)
 
 
