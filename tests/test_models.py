@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from carelens.operators import ranking
 from carelens.plans import jobs
 from carelens.plans import models as md
 from carelens.plans import scorecard as sc
@@ -63,6 +64,17 @@ def test_bootstrap_intervals_bracket_the_median(spark):
         assert 1 <= r.replicates <= 8
 
 
+def test_bootstrap_ranks_are_the_same_in_bands_and_never_stored_by_replicate(spark, monkeypatch):
+    root, stored = release("sf0.001"), []
+    facts, hospitals = jobs.curated_facts(spark, root), jobs.curated_hospitals(spark, root)
+    keep = ranking.reliable_checkpoint
+    monkeypatch.setattr(ranking, "reliable_checkpoint", lambda df: stored.append(df.count()) or keep(df))
+    whole = md.rank_bootstrap_intervals(facts, hospitals, replicates=12).collect()
+    assert max(stored) <= hospitals.count()
+    monkeypatch.setattr(md, "NAMES_PER_BAND", 10)
+    assert sorted(md.rank_bootstrap_intervals(facts, hospitals, replicates=12).collect()) == sorted(whole)
+
+
 def test_poisson_weights_have_unit_mean(spark):
     df = spark.range(200000).select(F.rand(5).alias("_u")).select(
         F.expr(md.poisson_weight("_u")).alias("w"))
