@@ -26,6 +26,9 @@ ATTRIBUTES = ["name", "state", "ownership", "rating"]
 FACT = ["source", "provider_id", "measure_id", "score"]
 COPY_SCHEMA = ", ".join(f"{c} string" for c in [*FACT, "release"]) + ", copies bigint"
 
+#: Fact rows that one task counts.
+ROWS_PER_TASK = 250_000
+
 
 def release_order(*tables: DataFrame) -> DataFrame:
     """Every release of the tables: its position from 1 and its neighbours in time."""
@@ -136,8 +139,12 @@ def scorecard_release_diff(care: DataFrame, readmissions: DataFrame, hospitals:
 
 def counted_facts(care: DataFrame, readmissions: DataFrame) -> DataFrame:
     """The rows of every release and fact (``copies``), with the release's neighbours in time."""
+    # These texts shrink so much in a shuffle that tasks sized by their bytes would count
+    # very many facts at once. With a fact's releases in one task, comparing them needs no
+    # further shuffle.
+    tasks = 1 + (care.count() + readmissions.count()) // ROWS_PER_TASK
     # One row per release on the broadcast side.
-    return (cur.raw_facts(care, readmissions, "release", *FACT[1:])
+    return (cur.raw_facts(care, readmissions, "release", *FACT[1:]).repartition(tasks, *FACT)
                .groupBy("release", *FACT).agg(F.count(F.lit(1)).alias("copies"))
                .join(F.broadcast(release_order(care, readmissions)), "release"))
 

@@ -148,3 +148,13 @@ def test_profile_counts_gaps_markers_and_ties_and_lists_empty_tables(spark):
 
 def test_every_text_column_of_the_extracts_has_a_profile(spark):
     assert jobs.extract_profile(spark, release("odd")).select("table_name", "column_name").distinct().count() == 141
+
+
+def test_counting_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(rel, "ROWS_PER_TASK", 50)
+    # Made-up facts: far too few bytes for Spark to spread them by size.
+    facts = spark.range(1000).selectExpr("if(id % 2 = 0, 'a', 'b') AS release", "string(id % 300) AS provider_id",
+                                         "'EDV' AS measure_id", "string(id % 7) AS score")
+    counted = rel.counted_facts(facts, facts.limit(0))
+    assert counted.rdd.getNumPartitions() == 21
+    assert counted.agg(F.sum("copies")).first()[0] == 1000
