@@ -4,8 +4,9 @@ A text is encoded by a byte-level vocabulary (A) and by a SentencePiece model (B
 tokens are linked where their bytes overlap, and groups end where both have a token end.
 
 Neither tokenizer joins a character that isn't white space with a space after it, so a
-text splits there into segments that are encoded and aligned on their own. Tasks remember
-the segments they have met, which makes most of a text a matter of looking up.
+text splits there into segments that are encoded and aligned on their own. Worker
+processes remember the segments they have met, also from one task to the next, which makes
+most of a text a matter of looking up.
 
 The first pass counts the documents of each linked pair of ids, see ``pair_counts``. The
 second aligns the texts again and looks the counts up. Counts are held in slices of
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,9 @@ from carelens.llm.workers import tidy
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: How a byte-level vocabulary of this kind splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Segments that a task remembers, characters it aligns at once, and pairs in a slice.
-REMEMBERED, CHARACTERS, SLICE = 300_000, 2_000_000, 16_777_216
+#: Segments that a worker remembers, characters it aligns at once, pairs that it counts before
+#: it passes them on, and pairs in a slice.
+REMEMBERED, CHARACTERS, COUNTED, SLICE = 800_000, 2_000_000, 6_000_000, 16_777_216
 _SEGMENT = re.compile(r"(?<=\S)(?= )")
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
@@ -150,6 +153,12 @@ def _tokenizers(folder: str, files: tuple[str, str]) -> Tokenizers:
     return Tokenizers(folder, files)
 
 
+@lru_cache(maxsize=1)
+def _memory(run: str) -> dict:
+    """What a worker process keeps between the tasks of one pass; the next pass replaces it."""
+    return {}
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[str]]]]:
     """Row numbers and segments of texts, some at a time; null and empty texts have none."""
     rows, found, size = [], [], 0
@@ -172,12 +181,16 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
     ``texts`` has the columns ``row, text``. A pair occurs once for each time a task
     passed its counts on.
     """
+    run = uuid4().hex
+
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(folder, files)
+        tokenizers, memory = _tokenizers(folder, files), _memory(run)
         width = len(tokenizers.b_bytes)
         pairs = width * len(tokenizers.a_bytes)
         # Segments by number, with the place of their links; number 0 marks changed ones.
-        numbers, links, sizes, found, seen = {}, np.zeros(0, np.int64), np.zeros(1, np.int64), [], []
+        # They leave the memory while they change, so a task that fails leaves nothing half done.
+        numbers, links, sizes = memory.pop("links", ({}, np.zeros(0, np.int64), np.zeros(1, np.int64)))
+        found, seen = [], []
 
         def rows() -> pa.RecordBatch:
             keys, at = np.unique(np.concatenate(found or [links[:0]]), return_inverse=True)
@@ -205,8 +218,9 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
             keys, n = np.unique(np.unique(np.repeat(text, n) * pairs + links[place]) % pairs, return_counts=True)
             found.append(keys)
             seen.append(n)
-            if sum(map(len, found)) > REMEMBERED * 20:
+            if sum(map(len, found)) > COUNTED:
                 yield rows()
+        memory["links"] = numbers, links, sizes
         yield rows()
 
     return texts.mapInArrow(tidy(counts), "pair long, n long")
@@ -217,10 +231,10 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
 
     ``texts`` has the columns ``row, text``.
     """
-    known = texts.sparkSession.sparkContext.broadcast(counts)
+    known, run = texts.sparkSession.sparkContext.broadcast(counts), uuid4().hex
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, seen, last = _tokenizers(folder, files), {}, len(known.value.highest) - 1
+        tokenizers, seen, last = _tokenizers(folder, files), _memory(run), len(known.value.highest) - 1
         for rows, texts in _segments(batches):
             if len(seen) > REMEMBERED:
                 seen.clear()
@@ -231,9 +245,10 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
             best = (counts > 0) & (counts == known.value.highest[np.minimum(keys >> 32, last)])
             ends = np.cumsum(made.n_links)
             sums = [np.diff(np.append(0, np.cumsum(c))[ends], prepend=0) for c in (best, counts)]
-            seen.update(dict.fromkeys(new))
-            seen.update(zip(made.segments, zip(*[n.tolist() for n in (
+            found = dict.fromkeys(new)
+            found.update(zip(made.segments, zip(*[n.tolist() for n in (
                 made.n_a, made.n_b, made.n_groups, made.n_links, *sums)], made.groups)))
+            seen.update(found)
             columns = [[] for _ in range(len(_NUMBERS) + 1)]
             for segments in texts:
                 parts = [seen[s] for s in segments]

@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -86,3 +87,17 @@ def test_perfect_hash_is_minimal_and_rejects_other_keys():
     assert sorted(made.slots(keys)) == list(range(len(keys)))
     assert (made.slots(np.setdiff1d(keys + 1, keys)) == -1).all()
     assert len(pc.PerfectHash.build(keys[:0]).slots(keys)) == len(keys)
+
+
+def test_later_tasks_of_a_worker_do_not_encode_known_segments_again(monkeypatch):
+    class Texts:
+        """Stands in for a table: hands back the task function."""
+        def mapInArrow(self, work, schema):
+            return work
+
+    encoded, align = [], ta.Tokenizers.align
+    monkeypatch.setattr(ta.Tokenizers, "align", lambda self, new, *a, **k: encoded.append(len(new)) or align(self, new, *a, **k))
+    task = ta.count_pairs(Texts(), FOLDER)
+    batch = pa.RecordBatch.from_pydict({"row": [1, 2], "text": ["one two three", "two\n"]})
+    first, second = ([b.to_pydict() for b in task(iter([batch]))] for _ in range(2))
+    assert first == second and encoded == [4, 0]
