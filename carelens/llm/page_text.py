@@ -5,9 +5,10 @@ URLs lie next to each other. Pages are therefore paired by URL path within
 their host, the text lines of both are aligned by their longest common
 subsequence, and shared lines are deleted.
 
-Markup decides first where it says enough: lines in menus, footers, sidebars,
-forms, adverts or comments go, and lines of a marked article stay even if the
-neighbour quotes them too. Comparison decides for all other lines.
+Every page is compared in this way. Markup is evidence beside it: lines in menus,
+footers, sidebars, forms, adverts or comments always go, and lines of a marked
+article stay even if the neighbour quotes them too. Comparison decides for all
+other lines, such as a headline above the article.
 """
 
 from __future__ import annotations
@@ -172,27 +173,48 @@ def _aligned(own: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def marked_text(lines: list[tuple[str, str]]) -> str | None:
-    """The text of a marked article, or None if the page has none."""
-    for wanted in (KEPT, SPARE):
-        marked = [text for text, state in lines if state == wanted]
-        if marked:
-            return " ".join(marked)
-    return None
+def main_lines(lines: list[tuple[str | int, str]], neighbour: list[tuple[str | int, str]]) -> list[int]:
+    """Positions of the main text in ``lines``, whose texts may be given by their hashes.
+
+    Lines that the neighbour shares are deleted, then markup is heard: a marked article
+    stays whole. If no line outside it is shared, or none is left, the neighbour has another
+    layout or is a copy. It then can't tell text from furniture, so the article is the main
+    text, or all lines if none is marked.
+    """
+    shared = shared_lines([text for text, _ in lines], [text for text, _ in neighbour])
+    states = [state for _, state in lines]
+    wanted = KEPT if KEPT in states else SPARE
+    others = {k for k, state in enumerate(states) if state == OPEN}
+    own = others - shared
+    if len(own) == len(others) or not own:
+        own = set() if wanted in states else others
+    return [k for k, state in enumerate(states) if state == wanted or k in own]
 
 
 def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]]) -> str:
-    """The text of a marked article, or else the lines that the neighbour lacks.
+    """The text of a page's main lines, see ``main_lines``."""
+    return " ".join(lines[k][0] for k in main_lines(lines, neighbour))
 
-    A page whose lines all recur in its neighbour is a copy of it: nothing tells
-    its article from its furniture, so all lines stay.
-    """
-    marked = marked_text(lines)
-    if marked is not None:
-        return marked
-    own = [text for text, _ in lines]
-    shared = shared_lines(own, [text for text, _ in neighbour])
-    return " ".join(text for k, text in enumerate(own) if k not in shared or len(shared) == len(own))
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = [page_lines(html.as_py()) for html in batch.column("html")]
+        yield (batch.drop_columns(["html"])
+                    .append_column("texts", pa.array([[text for text, _ in page] for page in lines], pa.list_(pa.string())))
+                    .append_column("states", pa.array([[state for _, state in page] for page in lines],
+                                                      pa.list_(pa.string()))))
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for group in batch.column("pages").to_pylist():
+            lines = [list(zip(page["prints"], page["states"])) for page in group]
+            found += [(page["page_id"], page["print"], main_lines(own, lines[k - 1] if k else (lines[1:2] or [[]])[0]))
+                      for k, (page, own) in enumerate(zip(group, lines))]
+        ids, prints, main = zip(*found) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(prints, pa.int64()),
+                                          pa.array(main, pa.list_(pa.int32()))], ["page_id", "print", "main"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -200,45 +222,32 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Pages are numbered by path within their host and paired by number; the last
     of an odd number joins the pair before it. Null and empty pages have empty
-    texts; pages without a host are neighbours of each other.
+    texts; pages without a host are neighbours of each other. Repeated rows count
+    as one page.
 
-    Pages are read once to find marked articles. Only the others need a
-    neighbour, so only their pairs are brought together.
+    Neighbours are compared by hashes of their lines, which are small. Pages are then
+    read again, and their texts move once, to meet the positions of their main lines.
     """
     work = Workspace(pages.sparkSession, "page-text")
     host, path = host_and_path("url")
-    rows = pages.select("page_id", "url", "html").withColumn("host", host).withColumn("path", path)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [marked_text(page_lines(html.as_py())) for html in batch.column("html")]
-            yield batch.drop_columns(["html"]).append_column("text", pa.array(texts, pa.string()))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in batch.column(0).to_pylist():
-                lines = [page_lines(page["html"]) for page in group]
-                found = [(page["page_id"], page["url"], main_text(own, lines[k - 1] if k else (lines[1:2] or [[]])[0]))
-                         for k, (page, own) in enumerate(zip(group, lines)) if marked_text(own) is None]
-                ids, urls, texts = zip(*found) if found else ((), (), ())
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()),
-                                                  pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    first = work.save(rows.select("page_id", "url", "host", "path", "html").mapInArrow(
-        read, "page_id long, url string, host string, path string, text string"), "marked")
-    keys = first.groupBy(F.col("page_id").alias("_page"), F.col("host").alias("_host"), F.col("path").alias("_path")).agg(
-        F.max(F.col("text").isNull()).alias("_open"))
-    ranked = rank_within_groups(keys, ["_host"], [F.col("_path"), F.col("_page")], "_rank")
+    # With its id, a page's fingerprint tells it from all others.
+    rows = pages.select("page_id", "url", F.xxhash64(F.coalesce("url", F.lit("")), "html").alias("print"), "html")
+    read = rows.mapInArrow(_read, "page_id long, url string, print long, texts array<string>, states array<string>")
+    prints = work.save(read.select("page_id", "print", host.alias("host"), path.alias("path"), "states",
+                                   F.transform("texts", lambda text: F.xxhash64(text)).alias("prints")).distinct(), "prints")
+    ranked = rank_within_groups(prints.select("page_id", "print", "host", "path"), ["host"],
+                                [F.col("path"), F.col("page_id"), F.col("print")], "_rank")
     pair = F.least(F.expr("(_rank - 1) DIV 2"), F.greatest(F.expr("group_rows DIV 2 - 1"), F.lit(0)))
-    pairs = work.save(ranked.select("_page", "_host", "_path", "_open", pair.alias("_pair")), "pairs")
-    needed = work.save(pairs.join(pairs.where("_open").select("_host", "_pair").distinct(), ["_host", "_pair"],
-                                  "left_semi"), "needed")
-    same = [F.col("page_id").eqNullSafe(F.col("_page")), F.col("host") == F.col("_host"), F.col("path") == F.col("_path")]
-    groups = (rows.join(needed, same).groupBy("_host", "_pair")
-                  .agg(F.sort_array(F.collect_list(F.struct("path", "page_id", "url", "html"))).alias("pages")))
-    compared = groups.select("pages").mapInArrow(compare, "page_id long, url string, text string")
-    return (first.where("text IS NOT NULL").select("page_id", "url", "text").union(compared)
-                 .withColumn("n_chars", F.length("text").cast("long")))
+    pairs = ranked.select(F.col("page_id").alias("_page"), F.col("print").alias("_print"), "_rank", pair.alias("_pair"))
+    same = [F.col("page_id").eqNullSafe(F.col("_page")), F.col("print") == F.col("_print")]
+    groups = (prints.join(pairs, same).groupBy("host", "_pair")
+                    .agg(F.sort_array(F.collect_list(F.struct("_rank", "page_id", "print", "prints", "states"))).alias("pages")))
+    found = work.save(groups.select("pages").mapInArrow(_compare, "page_id long, print long, main array<int>"), "main")
+    found = found.select(F.col("page_id").alias("_page"), F.col("print").alias("_print"), "main")
+    # Hash tables of positions spare the texts a sort.
+    joined = read.select("page_id", "url", "print", "texts").join(found.hint("shuffle_hash"), same)
+    text = F.array_join(F.transform("main", lambda k: F.get("texts", k)), " ")
+    return joined.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -224,6 +224,17 @@ def test_unmarked_pages_lose_what_neighbours_share(spark):
     assert all(found[k] == f"Story {k} begins. It ends.{k}" for k in range(5))
 
 
+def test_neighbours_decide_for_lines_beside_marked_articles(spark):
+    def page(k):
+        return (f"<div>Welcome</div><div>Headline {k}</div><article><p>Story {k}.</p><p>Quoted.</p></article>"
+                "<div>Contact us</div>")
+    rows = [(k, f"http://x.test/a/{k}", page(k)) for k in range(5)] * 2 + [
+        (None, "http://y.test/1", page(6)), (None, "http://y.test/1", page(7)), (8, "http://z.test/", page(8))]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted(
+        [f"Headline {k} Story {k}. Quoted." for k in (*range(5), *range(5), 6, 7)] + ["Story 8. Quoted."])
+
+
 # Made-up pages whose names mislead, each with the one word that is its text.
 @pytest.mark.parametrize("page", [
     "<div class='layout menu-left'><main>Text</main></div>",
