@@ -43,6 +43,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: it passes them on, and pairs in a slice.
 REMEMBERED, CHARACTERS, COUNTED, SLICE = 800_000, 2_000_000, 6_000_000, 16_777_216
 _SEGMENT = re.compile(r"(?<=\S)(?= )")
+_NOT_PLAIN = re.compile(r"\s |\0")
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
@@ -159,6 +160,19 @@ def _memory(run: str) -> dict:
     return {}
 
 
+def _split(text: str) -> list[str]:
+    """The segments of a text, with a space put before it."""
+    text = " " + text
+    # Where every space follows a character that isn't white space, cutting at spaces does it.
+    return _SEGMENT.split(text) if _NOT_PLAIN.search(text) else text.replace(" ", "\0 ").split("\0")[1:]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for whole numbers, sorting is faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[list[str]]]]:
     """Row numbers and segments of texts, some at a time; null and empty texts have none."""
     rows, found, size = [], [], 0
@@ -166,7 +180,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[li
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             text = text.as_py()
             rows.append(row)
-            found.append(_SEGMENT.split(" " + text) if text else [])
+            found.append(_split(text) if text else [])
             size += len(text or "")
             if size > CHARACTERS:
                 yield rows, found
@@ -212,10 +226,10 @@ def count_pairs(texts: DataFrame, folder: str, files: tuple[str, str] = FILES) -
             text = np.repeat(np.arange(len(texts)), lengths)
             changed = np.bincount(text[used == 0], minlength=len(texts)) > 0
             # Distinct segments of each text, then the distinct pairs of these.
-            text, used = np.divmod(np.unique((text * len(sizes) + used)[~changed[text]]), len(sizes))
+            text, used = np.divmod(_distinct((text * len(sizes) + used)[~changed[text]]), len(sizes))
             first, n = (np.cumsum(sizes) - sizes)[used], sizes[used]
             place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)
-            keys, n = np.unique(np.unique(np.repeat(text, n) * pairs + links[place]) % pairs, return_counts=True)
+            keys, n = np.unique(_distinct(np.repeat(text, n) * pairs + links[place]) % pairs, return_counts=True)
             found.append(keys)
             seen.append(n)
             if sum(map(len, found)) > COUNTED:
@@ -234,31 +248,34 @@ def look_up_pairs(texts: DataFrame, counts: pc.PairCounts, folder: str, files: t
     known, run = texts.sparkSession.sparkContext.broadcast(counts), uuid4().hex
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, seen, last = _tokenizers(folder, files), _memory(run), len(known.value.highest) - 1
+        tokenizers, memory, last = _tokenizers(folder, files), _memory(run), len(known.value.highest) - 1
+        # Segments by number, with their figures and groups; number 0 marks changed ones.
+        numbers, figures, groups = memory.pop("figures", ({}, np.zeros((len(_NUMBERS), 1), np.int64), [""]))
         for rows, texts in _segments(batches):
-            if len(seen) > REMEMBERED:
-                seen.clear()
-            new = list(set().union(*texts) - seen.keys())
+            if len(numbers) > REMEMBERED:
+                numbers, figures, groups = {}, figures[:, :1], groups[:1]
+            new = list(set().union(*texts) - numbers.keys())
             made = tokenizers.align(new)
             keys = made.links // len(tokenizers.b_bytes) << 32 | made.links % len(tokenizers.b_bytes)
             counts = known.value.look_up(keys)
             best = (counts > 0) & (counts == known.value.highest[np.minimum(keys >> 32, last)])
             ends = np.cumsum(made.n_links)
             sums = [np.diff(np.append(0, np.cumsum(c))[ends], prepend=0) for c in (best, counts)]
-            found = dict.fromkeys(new)
-            found.update(zip(made.segments, zip(*[n.tolist() for n in (
-                made.n_a, made.n_b, made.n_groups, made.n_links, *sums)], made.groups)))
-            seen.update(found)
-            columns = [[] for _ in range(len(_NUMBERS) + 1)]
-            for segments in texts:
-                parts = [seen[s] for s in segments]
-                *numbers, groups = zip(*parts) if parts and None not in parts else [()] * len(columns)
-                for column, values in zip(columns, numbers):
-                    column.append(sum(values))
-                columns[-1].append(sha256("".join(groups)[:-1].encode()).hexdigest() if groups else "")
+            numbers.update(dict.fromkeys(new, 0))
+            numbers.update(zip(made.segments, range(len(groups), len(groups) + len(made.segments))))
+            figures = np.hstack([figures, [made.n_a, made.n_b, made.n_groups, made.n_links, *sums]])
+            groups += made.groups
+            stops = np.append(0, np.cumsum([len(t) for t in texts]))
+            used = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, stops[-1])
+            whole = np.diff(np.append(0, np.cumsum(used == 0))[stops]) == 0
+            columns = [np.diff(np.append(0, np.cumsum(row[used]))[stops]) * whole for row in figures]
+            parts = list(map(groups.__getitem__, used.tolist()))
+            digests = [sha256("".join(parts[start:stop])[:-1].encode()).hexdigest() if kept and stop > start else ""
+                       for start, stop, kept in zip(stops.tolist(), stops[1:].tolist(), whole.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), *[pa.array(c, pa.int64()) for c in columns[:-1]],
-                 pa.array(columns[-1], pa.string())], ["row", *_NUMBERS, "groups_sha256"])
+                [pa.array(rows), *[pa.array(c, pa.int64()) for c in columns],
+                 pa.array(digests, pa.string())], ["row", *_NUMBERS, "groups_sha256"])
+        memory["figures"] = numbers, figures, groups
 
     numbers = ", ".join(f"{n} long" for n in _NUMBERS)
     return texts.mapInArrow(tidy(aligned), f"row {dict(texts.dtypes)['row']}, {numbers}, groups_sha256 string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter
 from hashlib import sha256
 
@@ -101,3 +102,11 @@ def test_later_tasks_of_a_worker_do_not_encode_known_segments_again(monkeypatch)
     batch = pa.RecordBatch.from_pydict({"row": [1, 2], "text": ["one two three", "two\n"]})
     first, second = ([b.to_pydict() for b in task(iter([batch]))] for _ in range(2))
     assert first == second and encoded == [4, 0]
+
+
+def test_segments_start_at_spaces_after_other_characters():
+    rng = random.Random(2)
+    for text in ["", *("".join(rng.choices("ab  \n\0é", k=rng.randrange(1, 9))) for _ in range(2000))]:
+        starts = [k for k in range(1, len(text) + 1) if (" " + text)[k] == " " and not (" " + text)[k - 1].isspace()]
+        cuts = [0, *starts, len(text) + 1]
+        assert ta._split(text) == [(" " + text)[i:j] for i, j in zip(cuts, cuts[1:])]
